@@ -34,13 +34,16 @@ def date_from_age(age: Column, seen_at: Column) -> Column:
     Years and months are calendar steps that stop at the month's last day. Text that states no age, such as
     ``today`` or ``Edited 2 years ago``, gives the date of ``seen_at``. Dates before year 1 are null.
     """
-    text = F.regexp_replace(F.lower(age), rf"\A{SPACE}*+yesterday{SPACE}*+\z", "1 day")
-    stated = F.regexp_extract(text, rf"\A{SPACE}*+((?:an?|[0-9]++){SPACE}++[a-z]++)", 1)
-    amount = F.coalesce(F.regexp_substr(stated, F.lit(r"\A[0-9]++")).cast("double"), F.lit(1.0))
-    unit = F.array_position(F.array(*[stated.contains(name) for name in AGE_UNITS]), True).cast("int")
-    months_each, minutes_each = (F.lit([0, *lengths])[unit] for lengths in zip(*AGE_UNITS.values()))
-
-    amount = F.least(amount, F.lit(float(LONGEST_AGE_YEARS * 366 * MINUTES_PER_DAY)))
+    # "yesterday" has no number and contains "day", so it reads like "a day".
+    pattern = rf"\A{SPACE}*+((?:an?|[0-9]++){SPACE}++[a-z]++|yesterday{SPACE}*+\z)"
+    stated = F.regexp_extract(F.lower(age), pattern, 1)
+    units = [(stated.contains(name), lengths) for name, lengths in AGE_UNITS.items()]
+    months_each = first_case([(found, months) for found, (months, _) in units], 0)
+    minutes_each = first_case([(found, minutes) for found, (_, minutes) in units], 0)
+    has_number = F.substring(stated, 1, 1).between("0", "9")
+    number = F.when(has_number, F.regexp_extract(stated, "[0-9]++", 0).cast("double")).otherwise(1.0)
+
+    amount = F.least(number, F.lit(float(LONGEST_AGE_YEARS * 366 * MINUTES_PER_DAY)))
     months = F.least(amount * months_each, F.lit(LONGEST_AGE_YEARS * 12))
     before_midnight = amount * minutes_each - (F.hour(seen_at) * 60 + F.minute(seen_at))
     days = F.least(F.ceil(before_midnight / MINUTES_PER_DAY), F.lit(LONGEST_AGE_YEARS * 366))

@@ -23,7 +23,7 @@ def local_table(spark: SparkSession, records: Sequence[Mapping[str, Any]], schem
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often the body uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def first_case(cases: Iterable[tuple[Column, Any]], default: Any = None) -> Column:

@@ -14,8 +14,9 @@ STANDARD_NAME = rf"\A(final|progress)_bank_(?:branches|reviews)_({RUN_ID})\.csv\
 HEADER = r'\A(?:bank_name|"bank_name"),'
 
 
-def final_file_name(dataset: str, run_id: str) -> str:
-    return f"final_bank_{dataset}_{run_id}.csv"
+def final_file(records: DataFrame, dataset: str, run_id: str) -> DataFrame:
+    """The records of the file that a run wrote for ``dataset`` when it ended."""
+    return records.where(F.col("file_name") == f"final_bank_{dataset}_{run_id}.csv")
 
 
 def dataset_of(file_name: Column) -> Column:
@@ -25,17 +26,15 @@ def dataset_of(file_name: Column) -> Column:
 
 
 def parse_records(records: DataFrame, dataset: str) -> DataFrame:
-    """The well-formed records of ``dataset``, headers aside, with typed fields."""
+    """The well-formed records of ``dataset``, headers aside. Missing and unreadable values become null."""
     fields, text = DATASETS[dataset], F.col("csv_text")
-    readable = _of_dataset(records, dataset).where(csv_fields.is_record(text, len(fields)) & ~text.rlike(HEADER))
-    split = readable.select("record_id", "file_name", csv_fields.split_record(text).alias("fields"))
+    readable = csv_fields.is_record(text, len(fields)) & ~text.rlike(HEADER)
+    # Exploding zero or one item keeps later filters from each splitting the record again for themselves.
+    parts = F.explode(F.when(readable, F.array(csv_fields.split_record(text)))).alias("fields")
+    split = _of_dataset(records, dataset).select("record_id", "file_name", parts)
     named = split.withColumns({name: csv_fields.unquote(F.col("fields")[at]) for at, name in enumerate(fields)})
-    return type_fields(named.drop("fields"), fields)
-
-
-def type_fields(rows: DataFrame, fields: schemas.Schema) -> DataFrame:
-    """Turn the text columns ``fields`` into their declared types. Missing and unreadable values become null."""
-    return rows.withColumns({name: csv_fields.lenient_cast(F.col(name), kind) for name, kind in fields.items()})
+    typed = {name: csv_fields.lenient_cast(F.col(name), kind) for name, kind in fields.items()}
+    return named.withColumns(typed).drop("fields")
 
 
 def parse_branches(records: DataFrame) -> DataFrame:

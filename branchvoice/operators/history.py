@@ -25,7 +25,12 @@ REVIEW_HISTORY = {
     "last": "struct<run_id string, review_id bigint, rating double, review_text string>",
     "run_ids": "array<string>",
 }
-CURRENT_BRANCHES = {"branch_key": "bigint", **schemas.BRANCH_FIELDS, "created_run_id": "string", "last_run_id": "string"}
+CURRENT_BRANCHES = {
+    "branch_key": "bigint",
+    **schemas.BRANCH_FIELDS,
+    "created_run_id": "string",
+    "last_run_id": "string",
+}
 BRANCH_VERSIONS = {
     **schemas.BRANCH_FIELDS,
     "version_no": "int",
@@ -97,7 +102,7 @@ def branch_version_changes(versions: DataFrame, branches: DataFrame) -> DataFram
 
     A branch's window holds its current version and one row per new run, however often it was listed.
     """
-    current = versions.where("is_current").select(*BRANCH, *BRANCH_VALUES, "from_run_id", F.col("version_no").alias("stored_no"))
+    current = versions.where("is_current").drop("to_run_id", "is_current").withColumnRenamed("version_no", "stored_no")
     arrived = _listing_per_run(branches).select(*BRANCH, *BRANCH_VALUES, F.col("run_id").alias("from_run_id"))
     in_order = Window.partitionBy(*BRANCH).orderBy("from_run_id", "stored_no")
     whole_branch = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -137,9 +142,8 @@ def changes_between_visits(reviews: DataFrame) -> DataFrame:
     kept = first_per_key(sightings, [*BRANCH, "reviewer_name", "run_id"], ["review_id"])
 
     own_reviews = Window.partitionBy(*BRANCH, "reviewer_name").orderBy("run_id")
-    compared = kept.withColumns(
-        {"last_seen": F.lag("run_id").over(own_reviews), "edited": F.lag("content").over(own_reviews) != F.col("content")}
-    )
+    differs = F.lag("content").over(own_reviews) != F.col("content")
+    compared = kept.withColumns({"last_seen": F.lag("run_id").over(own_reviews), "edited": differs})
     by_last_seen = compared.groupBy(*BRANCH, "run_id", "last_seen").agg(
         F.count("*").alias("reviewers"), F.count_if("edited").alias("edited")
     )

@@ -15,7 +15,10 @@ from branchvoice.functions.values import constant
 SALT = "_salt"
 # A key beyond the thousand most frequent has under a thousandth of the rows; adaptive execution copes with those.
 MAX_HOT_KEYS = 1000
-SLICES_PER_PARTITION = 4
+HOT_SHARE_OF_PARTITION = 0.25
+# Slices land on partitions at random, so an even load takes many more slices than partitions.
+SLICES_PER_PARTITION = 16
+MIN_SLICES = 1024
 MIN_BYTES_PER_TASK = 128 << 10
 
 
@@ -59,9 +62,10 @@ class Salting:
         """Count the rows per key, and slice every key that would fill a good part of a shuffle partition."""
         counts = rows.select(F.xxhash64(*key).alias("hash")).rollup("hash").count()
         largest = dict(counts.orderBy(F.desc("count"), "hash").limit(MAX_HOT_KEYS + 1).collect())
-        total = largest.pop(None, 0)
-        slice_rows = max(1, total // (SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)))
-        return cls(key, {hashed: math.ceil(n / slice_rows) for hashed, n in largest.items() if n > slice_rows})
+        total, partitions = largest.pop(None, 0), shuffle_partitions(rows.sparkSession)
+        slice_rows = max(1.0, total / max(SLICES_PER_PARTITION * partitions, MIN_SLICES))
+        hot_above = max(1.0, HOT_SHARE_OF_PARTITION * total / partitions)
+        return cls(key, {hashed: math.ceil(n / slice_rows) for hashed, n in largest.items() if n > hot_above})
 
     @property
     def join_key(self) -> list[str]:

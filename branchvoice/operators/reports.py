@@ -91,9 +91,9 @@ def rank_branches(branch_dimension: DataFrame, top: int = 10, min_reviews: int =
     """The best and the worst rated branches of each city. A branch is represented by its most reviewed listing."""
     weightiest_first = [F.desc("actual_review_count"), "branch_id"]
     reviewed = branch_dimension.where(F.col("actual_review_count") >= min_reviews)
-    branches = top_per_key(reviewed, ["bank_name", "branch_url"], weightiest_first, 1).dropna(subset="avg_review_rating")
+    branches = top_per_key(reviewed, ["bank_name", "branch_url"], weightiest_first, 1)
 
-    entries = branches.withColumn("list_name", F.explode(F.lit(["best", "worst"])))
+    entries = branches.dropna(subset="avg_review_rating").withColumn("list_name", F.explode(F.lit(["best", "worst"])))
     merit = F.when(F.col("list_name") == "best", -1).otherwise(1) * F.col("avg_review_rating")
     return top_per_key(entries, ["city", "list_name"], [merit, *weightiest_first], top).select(
         "city",
@@ -127,12 +127,12 @@ def rating_declines(dated: DataFrame, run_time: datetime, min_reviews: int = 5,
 
 
 def bank_scorecard(banks: DataFrame, branches: DataFrame, facts: DataFrame) -> DataFrame:
-    """The bank dimension's main figures, with how many ``branches`` have a known city and how ``facts`` are labelled."""
+    """Each bank's main figures, with how many ``branches`` have a known city and how ``facts`` are labelled."""
     located = branches.groupBy("bank_name").agg(F.count_if(F.col("city") != UNKNOWN_CITY).alias("located_branches"))
     labelled = facts.groupBy("bank_name").agg(
         F.count("*").alias("fact_rows"),
         count_label(POSITIVE).alias("positive_rows"),
         count_label(NEGATIVE).alias("negative_rows"),
     )
-    figures = banks.select("bank_name", "bank_id", "total_branches", "unique_locations", "total_reviews", "avg_review_rating")
-    return figures.join(located, "bank_name", "left").join(labelled, "bank_name", "left").fillna(0)
+    figures = ["bank_name", "bank_id", "total_branches", "unique_locations", "total_reviews", "avg_review_rating"]
+    return banks.select(figures).join(located, "bank_name", "left").join(labelled, "bank_name", "left").fillna(0)

@@ -47,16 +47,20 @@ def adjusted_ratings(reviews: DataFrame, sweeps: int = SWEEPS, shrinkage: float
     turn (Koren, "Factor in the Neighbors", TKDD 2010). A reviewer's latest rating of a branch is the one that counts.
     """
     pairs = _named_ratings(reviews).where(F.col("branch_url").isNotNull()).groupBy("branch_url", "reviewer_name")
-    ratings = scratch.stored(pairs.agg(F.max_by("rating", "review_id").alias("rating")))
+    # URLs are long, so the sweeps shuffle a digest in their place.
+    digest = F.unhex(F.md5("branch_url")).alias("branch")
+    ratings = scratch.stored(pairs.agg(digest, F.max_by("rating", "review_id").alias("rating")))
     overall = ratings.agg(F.avg("rating")).first()[0] or 0.0
-    offset = (F.sum(F.col("rating") - overall - F.col("offset")) / (F.count("*") + shrinkage)).alias("offset")
+    offset = F.sum(F.col("rating") - overall - F.col("offset")) / (F.count("*") + shrinkage)
 
-    by_branch, by_reviewer = _joiner(ratings, "branch_url", "reviewer_name"), _joiner(ratings, "reviewer_name", "branch_url")
-    with by_branch as with_effects, by_reviewer as with_biases:
+    with (
+        _joiner(ratings.drop("branch_url"), "branch", "reviewer_name") as with_effects,
+        _joiner(ratings, "reviewer_name", "branch") as with_biases,
+    ):
         biased = ratings.withColumn("offset", F.lit(0.0))
         for sweep in range(1, sweeps):
-            effects = biased.groupBy("branch_url").agg(offset)
-            biases = with_effects(effects).groupBy("reviewer_name").agg(offset)
+            effects = biased.groupBy("branch").agg(offset.alias("offset"))
+            biases = with_effects(effects).groupBy("reviewer_name").agg(offset.alias("offset"))
             biased = with_biases(biases if sweep % SWEEPS_PER_CHECKPOINT else scratch.checkpoint(biases))
         branches = biased.groupBy("branch_url").agg(
             F.count("*").alias("ratings"),

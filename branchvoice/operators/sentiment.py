@@ -32,7 +32,8 @@ def score_text(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     An intensifier scales the word after it. A negator before the word, or before its intensifier, turns the
     polarity around and halves it.
     """
-    scaled = [(F.col(name) * THOUSANDTHS).cast("bigint").alias(name) for name in ("polarity", "subjectivity", "intensity")]
+    numbers = ("polarity", "subjectivity", "intensity")
+    scaled = [(F.col(name) * THOUSANDTHS).cast("bigint").alias(name) for name in numbers]
     table = lexicon.select("word", F.struct(*scaled, "is_negator").alias("entry"))
     looked_up = map_words(reviews, tokenize(F.col("review_text")), table, "_entries", lambda _, entry: entry)
     scored = looked_up.withColumn("_score", _mean_scores(bind(F.col("_entries"), _hit_scores)))
@@ -40,17 +41,17 @@ def score_text(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def _hit_scores(entries: Column) -> Column:
-    def score(entry: Column, position: Column) -> Column:
-        before, two_before = F.get(entries, position - 1), F.get(entries, position - 2)
+    def score(position: Column) -> Column:
+        entry, before, two_before = (F.get(entries, position - back) for back in range(3))
         intensity = F.coalesce(before["intensity"], F.lit(THOUSANDTHS))
         negated = before["is_negator"] | (before["intensity"].isNotNull() & two_before["is_negator"])
         sign = F.when(negated, round(NEGATION_FACTOR * TENTHS)).otherwise(TENTHS)
         polarity = _clamp(entry["polarity"] * intensity, -FULL_SCORE) * sign
         subjectivity = _clamp(F.zeroifnull(entry["subjectivity"]) * intensity, 0) * TENTHS
-        scores = F.struct(polarity.alias("polarity"), subjectivity.alias("subjectivity"))
-        return F.when(entry["polarity"].isNotNull(), scores)
+        return F.struct(polarity.alias("polarity"), subjectivity.alias("subjectivity"))
 
-    return F.array_compact(F.transform(entries, score))
+    positions = F.sequence(F.lit(0), F.size(entries))
+    return F.transform(F.filter(positions, lambda at: F.get(entries, at)["polarity"].isNotNull()), score)
 
 
 def _clamp(score: Column, least: int) -> Column:
@@ -76,8 +77,8 @@ def text_label(polarity: Column) -> Column:
 def settle_by_rating(label: Column, rating: Column) -> Column:
     """``label``, unless it is neutral and the stars are clearly good or bad."""
     stars = without_nan(rating)
-    cases = [(label != NEUTRAL, label), (stars >= LEAST_GOOD_RATING, POSITIVE), (stars <= GREATEST_BAD_RATING, NEGATIVE)]
-    return first_case(cases, NEUTRAL)
+    by_stars = first_case([(stars >= LEAST_GOOD_RATING, POSITIVE), (stars <= GREATEST_BAD_RATING, NEGATIVE)], NEUTRAL)
+    return F.when(label == NEUTRAL, by_stars).otherwise(label)
 
 
 def is_scorable() -> Column:

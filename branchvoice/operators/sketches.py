@@ -57,6 +57,10 @@ def frequent_terms(corpus: DataFrame, min_share: float = 0.001) -> DataFrame:
     occurrences = corpus.select(F.explode(all_terms()).alias("term"))
     groups = occurrences.withColumn("group", F.spark_partition_id() % MERGE_GROUPS).groupBy("group")
     partial = groups.agg(F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"), F.count("*").alias("n"))
-    whole = partial.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n").alias("total_terms"))
+    # Combining no sketches at all is an error in Spark. With a grouping key, no input gives no row instead.
+    whole = partial.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n").alias("total_terms")
+    )
     estimates = F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * reported})")).alias("term", "occurrences")
-    return whole.select(estimates, "total_terms").where(F.col("occurrences") >= F.floor(F.col("total_terms") * min_share))
+    is_frequent = F.col("occurrences") >= F.floor(F.col("total_terms") * min_share)
+    return whole.select(estimates, "total_terms").where(is_frequent)

@@ -11,7 +11,7 @@ from branchvoice.functions.numbers import exact_mean, round_cents
 from branchvoice.functions.values import first_case
 from branchvoice.operators.numbering import number_rows
 from branchvoice.operators.partitioning import join_lookup
-from branchvoice.operators.sentiment import join_sentiment
+from branchvoice.operators.sentiment import NEUTRAL, join_sentiment
 from branchvoice.schemas import BRANCH_KEY
 
 # What tells two rows of dim_branch apart, in the order in which they are numbered.
@@ -65,8 +65,8 @@ def branch_review_stats(reviews: DataFrame) -> DataFrame:
 
 def dim_branch(branches: DataFrame, reviews: DataFrame, run_time: datetime) -> DataFrame:
     """One row per distinct listing, with its location and the figures of the reviews collected for it."""
-    listings = distinct_listings(branches)
-    joined = join_lookup(number_rows(listings, LISTING, "branch_id"), branch_review_stats(reviews), BRANCH_KEY, "left", ["branch_id"])
+    listings = number_rows(distinct_listings(branches), LISTING, "branch_id")
+    joined = join_lookup(listings, branch_review_stats(reviews), BRANCH_KEY, "left", ["branch_id"])
     figures = {
         "actual_review_count": F.zeroifnull("review_count"),
         "avg_review_rating": F.coalesce(round_cents(F.col("avg_rating")), round_cents(F.col("listed_rating"))),
@@ -109,8 +109,7 @@ def fact_reviews(
     ``banks``, ``branches`` and ``labels`` are the dimensions. The two joins on ``review_id`` come first: they share
     one shuffle, which also spreads the reviews of a large branch before its listings multiply them.
     """
-    analyzed = join_sentiment(reviews, sentiment).join(review_topics, "review_id", "left")
-    facts = analyzed
+    facts = join_sentiment(reviews, sentiment).join(review_topics, "review_id", "left")
     for dimension, key, surrogate, how, keys_from in (
         (labels, ["sentiment_label"], "sentiment_id", "left", sentiment),
         (banks, ["bank_name"], "bank_id", "inner", reviews),
@@ -141,7 +140,7 @@ def describe_facts(facts: DataFrame, branches: DataFrame, labels: DataFrame, cal
         (branches, "branch_id", ["bank_name", "city"]),
     ):
         described = join_lookup(described, dimension.select(key, *attributes), [key], "left", ["review_id"], facts)
-    return described.fillna({"sentiment_label": "neutral"})
+    return described.fillna({"sentiment_label": NEUTRAL})
 
 
 def _audit(run_time: datetime) -> dict[str, Column]:

@@ -22,10 +22,12 @@ def has_enough_text() -> Column:
 
 
 def preprocess(reviews: DataFrame, lemmas: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """The corpus: reviews long enough to have a topic, with ``processed_text`` and its ``token_count``.
+    """The corpus: the reviews that are long enough to have a topic, with their processed text."""
+    return with_processed_text(reviews.where(has_enough_text()), lemmas, stop_words)
 
-    Short tokens and stop words are dropped, and the others reduced to their lemmas.
-    """
+
+def with_processed_text(reviews: DataFrame, lemmas: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Add ``processed_text`` and its ``token_count``: the lemmas of all tokens but the short ones and stop words."""
     # Both word lists become one table of replacements, so that each token is looked up once.
     dropped = stop_words.select("word", F.array().cast("array<string>").alias("entry"))
     replaced = lemmas.select(F.col("form").alias("word"), F.array("lemma").alias("entry"))
@@ -35,7 +37,7 @@ def preprocess(reviews: DataFrame, lemmas: DataFrame, stop_words: DataFrame) ->
         return F.coalesce(replacement, F.array(token))
 
     tokens = F.filter(text.tokenize(F.col("review_text")), lambda token: F.length(token) > LONGEST_SKIPPED_TOKEN)
-    mapped = map_words(reviews.where(has_enough_text()), tokens, replacements, "_tokens", replace)
+    mapped = map_words(reviews, tokens, replacements, "_tokens", replace)
     result = {"processed_text": F.array_join("_tokens", " "), "token_count": F.size("_tokens")}
     return mapped.withColumn("_tokens", F.flatten("_tokens")).withColumns(result).drop("_tokens")
 
@@ -57,17 +59,12 @@ def choose_vocabulary(corpus: DataFrame, size: int = VOCABULARY_SIZE) -> list[st
 
 def vocabulary_table(corpus: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
     """The terms of :func:`choose_vocabulary` with their index, their occurrences and the reviews that hold them."""
-
-    def mark_first(ordered: Column) -> Column:
-        def mark(term: Column, at: Column) -> Column:
-            return F.struct(term.alias("term"), (~term.eqNullSafe(F.get(ordered, at - 1))).alias("first_in_review"))
-
-        return F.transform(ordered, mark)
-
-    occurrences = corpus.select(F.inline(bind(F.sort_array(all_terms()), mark_first)))
-    counts = occurrences.groupBy("term").agg(
-        F.count("*").alias("occurrences"), F.count_if("first_in_review").alias("reviews")
-    )
+    # Each review lists its distinct terms and then all of them, so one aggregation counts both.
+    lists = corpus.select(all_terms().alias("terms")).withColumn("held", F.array_distinct("terms"))
+    both = F.posexplode(F.concat("held", "terms")).alias("at", "term")
+    listed = lists.select(F.size("held").alias("held_count"), both)
+    is_held = F.col("at") < F.col("held_count")
+    counts = listed.groupBy("term").agg(F.count_if(~is_held).alias("occurrences"), F.count_if(is_held).alias("reviews"))
     term_index = (F.row_number().over(Window.orderBy("term")) - 1).alias("term_index")
     return _most_frequent(counts, size).select("term", term_index, "occurrences", "reviews")
 

@@ -70,7 +70,9 @@ NORMALIZE_REVIEW_DATES_SQL = (
     f"SELECT review_id, review_date_normalized, review_year, review_month FROM ({DATED_REVIEWS_SQL})"
 )
 
-LAST_LOOKUPS_SQL = "SELECT * FROM place_details QUALIFY row_number() OVER (PARTITION BY url ORDER BY lookup_id DESC) = 1"
+LAST_LOOKUPS_SQL = """
+SELECT * FROM place_details QUALIFY row_number() OVER (PARTITION BY url ORDER BY lookup_id DESC) = 1
+"""
 
 
 def enrich_branches(spark: SparkSession, data_dir: str) -> DataFrame:

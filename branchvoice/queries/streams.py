@@ -21,9 +21,8 @@ def stream_ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each arriving review: accepted with its cleaned values, or set aside."""
-    tables = Views(spark, data_dir)
-    addresses = scratch.stored(tables.addresses())
-    judged = reviews.clean_reviews(tables.stream("raw_reviews"), addresses, scratch.new_folder(spark, "stream")).finish()
+    tables, folder = Views(spark, data_dir), scratch.new_folder(spark, "stream")
+    judged = reviews.clean_reviews(tables.stream("raw_reviews"), scratch.stored(tables.addresses()), folder).finish()
     values = ("branch_address", "reviewer_name", "rating", "review_date_normalized")
     accepted = F.col("outcome") == "accepted"
     return judged.select("review_id", "outcome", *[F.when(accepted, F.col(name)).alias(name) for name in values])

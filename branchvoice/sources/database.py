@@ -26,8 +26,8 @@ class Database:
 
         Without a ``url``, a session on one machine gets a new embedded Derby, which only its own process can see.
         """
-        settings = spark.conf.getAll.items()
-        options = {key.removeprefix(SETTINGS_PREFIX): value for key, value in settings if key.startswith(SETTINGS_PREFIX)}
+        settings = {key: value for key, value in spark.conf.getAll.items() if key.startswith(SETTINGS_PREFIX)}
+        options = {key.removeprefix(SETTINGS_PREFIX): value for key, value in settings.items()}
         if "url" in options:
             return cls(spark, options)
         if not runs_on_one_machine(spark):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from branchvoice import schemas
 from branchvoice.functions.values import local_table
-from branchvoice.sources import files
+from branchvoice.sources import files, scratch
 
 
 @dataclass(frozen=True)
@@ -66,7 +66,10 @@ class KeyedTable(AppendTable):
         return self._before(self.batch_count())
 
     def _content(self, rows: DataFrame, batch: int) -> DataFrame:
-        return self._overlay(self._before(batch), rows) if batch and batch % self.full_every == 0 else rows
+        if batch == 0 or batch % self.full_every:
+            return rows
+        # The changes are used twice, and a stream's batch must be computed only once.
+        return self._overlay(self._before(batch), scratch.checkpoint(rows))
 
     def _before(self, batch: int) -> DataFrame:
         needed = range(max(batch - 1, 0) // self.full_every * self.full_every, batch)

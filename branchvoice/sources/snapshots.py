@@ -30,11 +30,6 @@ OPTIONS = {
 }
 
 
-def export(rows: DataFrame, path: str, file_format: str) -> None:
-    """Replace the folder ``path`` by ``rows`` as ``csv`` with a header, or as ``json`` with one object per line."""
-    rows.write.mode("overwrite").options(**OPTIONS[file_format]).save(path, file_format)
-
-
 @dataclass(frozen=True)
 class Snapshots:
     """One dataset's snapshots, at ``<folder>/<dataset>_<format>/run_id=<run>/status=<final or progress>``."""
