@@ -52,3 +52,7 @@ def assert_same_rows(actual: DataFrame | pa.Table | list[dict], expected: DataFr
         differing = {name: (found[name], wanted[name]) for name in found if not _same_value(found[name], wanted[name])}
         assert not differing, f"(found, wanted) {differing} in {found}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
