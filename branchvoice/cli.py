@@ -5,19 +5,21 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from branchvoice.functions.text import ANY_LETTERS, ASCII_LETTERS
 from branchvoice.operators.exports import DATASETS
-from branchvoice.plans import analyze, clean, ingest, load, merge, model, refresh
+from branchvoice.plans import analyze, clean, ingest, load, merge, model, publish, refresh
 from branchvoice.queries.catalog import all_queries
 from branchvoice.session import build_session
+from branchvoice.sources import scratch
 from branchvoice.sources.cleaned import CleanedFolder, read_address_object
 from branchvoice.sources.database import Database
 from branchvoice.sources.export_folder import read_export_folder
 from branchvoice.sources.files import MissingInput
 from branchvoice.sources.inputs import InputTables
 from branchvoice.sources.warehouse import Warehouse
+from branchvoice.sources.word_lists import WordLists
 
 OPTIONS = {
     "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "a name from the command 'queries'"},
@@ -33,6 +35,7 @@ OPTIONS = {
     "--address-map": {"help": "skip enrichment and use this JSON object from URL to address"},
     "--limit": {"type": int, "help": "enrich only the first LIMIT listings"},
     "--any-script": {"action": "store_true", "help": "also keep reviews without Latin letters"},
+    "--starter-words": {"action": "store_true", "help": "use the built-in word lists instead of the input tables"},
     "--save": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
 }
 
@@ -41,24 +44,29 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.output, args.prefix)
 
 
-def _collected(spark: SparkSession, args: argparse.Namespace) -> ingest.Collected:
-    tables = InputTables(spark, args.input)
+def _words(spark: SparkSession, args: argparse.Namespace) -> WordLists:
+    return WordLists.starter(spark) if args.starter_words else InputTables(spark, args.input).word_lists()
+
+
+def _raw_rows(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
+    """The raw branches and reviews."""
     if not args.exports:
-        return ingest.Collected.from_tables(tables)
-    export = ingest.ExportedRun.choose(read_export_folder(spark, args.exports), args.export_run)
+        tables = InputTables(spark, args.input)
+        return tables.read("raw_branches"), tables.read("raw_reviews")
+    export = ingest.ExportedRun.choose(scratch.stored(read_export_folder(spark, args.exports)), args.export_run)
     for dataset in DATASETS:
         CleanedFolder.under(spark, args.output).quarantine(dataset, export.malformed(dataset))
-    return ingest.Collected(export.branches(), export.reviews(), tables.read("place_details"))
+    return export.branches(), export.reviews()
 
 
 def run_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run all stages: clean, load, analyze, model and check."""
     tables = InputTables(spark, args.input)
-    job = refresh.Refresh(_warehouse(spark, args), tables.word_lists(), args.run_time)
+    job = refresh.Refresh(_warehouse(spark, args), _words(spark, args), args.run_time)
     if args.from_pages:
         job.from_pages(tables.read("saved_pages"), args.resume)
     else:
-        job.from_collected(_collected(spark, args), args.resume)
+        job.from_collected(ingest.Collected(*_raw_rows(spark, args), tables.read("place_details")), args.resume)
 
 
 def run_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -68,12 +76,13 @@ def run_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run_clean(spark: SparkSession, args: argparse.Namespace) -> None:
     """Enrich the branches and clean the reviews."""
-    collected, folder = _collected(spark, args), CleanedFolder.under(spark, args.output)
+    branches, reviews = _raw_rows(spark, args)
+    folder = CleanedFolder.under(spark, args.output)
     if args.address_map:
         folder.save_address_map(read_address_object(spark, args.address_map))
     elif not args.skip_enrichment:
-        clean.enrich(collected.branches, collected.places, folder, args.limit)
-    clean.clean(collected.reviews, folder, ANY_LETTERS if args.any_script else ASCII_LETTERS)
+        clean.enrich(branches, InputTables(spark, args.input).read("place_details"), folder, args.limit)
+    clean.clean(reviews, folder, ANY_LETTERS if args.any_script else ASCII_LETTERS)
 
 
 def run_load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -82,14 +91,13 @@ def run_load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def run_publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy the staging tables to the database that the settings spark.branchvoice.jdbc.* name."""
-    staged = map(Warehouse(spark, args.output).read, ("stg_branches", "stg_reviews"))
-    load.publish_staging(*staged, Database.from_session(spark)).groupBy("table_name").sum("row_count").show()
+    """Copy the stored tables to the database that the settings spark.branchvoice.jdbc.* name."""
+    publish.publish_warehouse(Warehouse(spark, args.output), Database.from_session(spark))
 
 
 def run_analyze(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the staged reviews and learn their topics."""
-    analyze.analyze_staged(InputTables(spark, args.input).word_lists(), _warehouse(spark, args), args.run_time)
+    analyze.analyze_staged(_words(spark, args), _warehouse(spark, args), args.run_time)
 
 
 def run_model(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -123,12 +131,12 @@ STAGE_OPTIONS = ("--output", "--prefix", "--run-time")
 SOURCE_OPTIONS = ("--input", "--exports", "--export-run")
 CLEANING_OPTIONS = ("--skip-enrichment", "--address-map", "--limit", "--any-script")
 COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], tuple[str, ...]]] = {
-    "refresh": (run_refresh, (*SOURCE_OPTIONS, "--from-pages", *STAGE_OPTIONS, "--resume")),
+    "refresh": (run_refresh, (*SOURCE_OPTIONS, "--from-pages", *STAGE_OPTIONS, "--starter-words", "--resume")),
     "ingest": (run_ingest, ("--input", "--output")),
     "clean": (run_clean, (*SOURCE_OPTIONS, "--output", *CLEANING_OPTIONS)),
     "load": (run_load, STAGE_OPTIONS),
     "publish": (run_publish, ("--output",)),
-    "analyze": (run_analyze, ("--input", *STAGE_OPTIONS)),
+    "analyze": (run_analyze, ("--input", *STAGE_OPTIONS, "--starter-words")),
     "model": (run_model, STAGE_OPTIONS),
     "check": (run_check, ("--output", "--run-time")),
     "merge": (run_merge, ("--input", "--output")),

@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from branchvoice.functions.text import SPACE
+from branchvoice.functions.text import SPACE, strip_space
 from branchvoice.functions.values import first_case
 
 # Units of an age, in the order in which they are looked for, with their length in months and in minutes.
@@ -28,15 +28,23 @@ CALENDAR_START = date(2013, 1, 1)
 FISCAL_QUARTERS = {"Q1": (1, 2), "Q2": (3, 4, 5), "Q3": (6, 7, 8), "Q4": (9, 10, 11, 12)}
 
 
+def _stated_age(age: Column) -> Column:
+    """The amount and the word that an age starts with, else empty. "yesterday" contains "day", so it reads as one."""
+    return F.regexp_extract(F.lower(age), rf"\A{SPACE}*+((?:an?|[0-9]++){SPACE}++[a-z]++|yesterday{SPACE}*+\z)", 1)
+
+
+def is_readable_age(age: Column) -> Column:
+    """Whether :func:`date_from_age` understands ``age``, rather than falling back on the day it was seen."""
+    return _stated_age(age).rlike("|".join(AGE_UNITS)) | strip_space(F.lower(age)).isin("today", "now")
+
+
 def date_from_age(age: Column, seen_at: Column) -> Column:
     """The date that an age such as ``3 months ago`` stood for at the time ``seen_at``.
 
     Years and months are calendar steps that stop at the month's last day. Text that states no age, such as
     ``today`` or ``Edited 2 years ago``, gives the date of ``seen_at``. Dates before year 1 are null.
     """
-    # "yesterday" has no number and contains "day", so it reads like "a day".
-    pattern = rf"\A{SPACE}*+((?:an?|[0-9]++){SPACE}++[a-z]++|yesterday{SPACE}*+\z)"
-    stated = F.regexp_extract(F.lower(age), pattern, 1)
+    stated = _stated_age(age)
     units = [(stated.contains(name), lengths) for name, lengths in AGE_UNITS.items()]
     months_each = first_case([(found, months) for found, (months, _) in units], 0)
     minutes_each = first_case([(found, minutes) for found, (_, minutes) in units], 0)

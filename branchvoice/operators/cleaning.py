@@ -23,8 +23,9 @@ def with_review_dates(reviews: DataFrame) -> DataFrame:
 
 def clean_reviews(reviews: DataFrame, addresses: DataFrame | None = None, letters: str = ASCII_LETTERS) -> DataFrame:
     """The usable reviews with dates, and with corrected addresses if an address map is given."""
-    usable = keep_usable_text(reviews, letters).withColumn("rating", without_nan(F.col("rating")))
-    return with_review_dates(usable if addresses is None else correct_addresses(usable, addresses))
+    # Written after the join, the filter still runs before it, but the search for hot URLs need not read any text.
+    corrected = reviews if addresses is None else correct_addresses(reviews, addresses)
+    return with_review_dates(keep_usable_text(corrected, letters).withColumn("rating", without_nan(F.col("rating"))))
 
 
 def summarize(cleaned: DataFrame) -> DataFrame:

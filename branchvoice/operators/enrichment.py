@@ -33,11 +33,13 @@ def enrich_branches(branches: DataFrame, places: DataFrame) -> DataFrame:
     return enriched.withColumns(own).select(*schemas.ENRICHED_BRANCHES)
 
 
-def address_map(enriched: DataFrame) -> DataFrame:
+def address_map(branches: DataFrame, places: DataFrame) -> DataFrame:
     """The best known address of each listed URL: that of its last lookup, or else that of its last listing."""
-    best = F.coalesce(F.nullif("enriched_address", F.lit("")), "original_address")
-    per_url = enriched.where(F.col("branch_url").isNotNull()).groupBy("branch_url")
-    return per_url.agg(F.max_by(best, "listing_id").alias("address"))
+    per_url = branches.where(F.col("branch_url").isNotNull()).groupBy("branch_url")
+    listed = per_url.agg(F.max_by("address", "listing_id").alias("listed"))
+    found = places.groupBy(F.col("url").alias("branch_url")).agg(F.max_by("address", "lookup_id").alias("found"))
+    best = F.coalesce(F.nullif("found", F.lit("")), "listed")
+    return listed.join(found, "branch_url", "left").select("branch_url", best.alias("address"))
 
 
 def correct_addresses(reviews: DataFrame, addresses: DataFrame) -> DataFrame:

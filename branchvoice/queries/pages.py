@@ -39,6 +39,11 @@ def ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews
 
 
+def extraction_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many pages of each run and kind gave nothing or only part of a record, to notice a changed layout."""
+    return pages.extraction_health(InputTables(spark, data_dir).read("saved_pages"))
+
+
 def search_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The searches of a collection run in order, with the pages saved for each, to spot those that were missed."""
     tables = InputTables(spark, data_dir)

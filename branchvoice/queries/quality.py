@@ -46,6 +46,24 @@ GROUP BY run_id, bank_name, branch_url, listing_id, review_count
 """
 
 
+def contested_branch_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The branches found under several banks, whose reviews therefore count for each, and their likely owner."""
+    tables = Views(spark, data_dir)
+    return collection.contested_urls(tables.read("raw_branches"), tables.read("raw_reviews"))
+
+
+CONTESTED_BRANCH_URLS_SQL = """
+SELECT branch_url, bank_name, count(*) AS listings,
+       count(*) FILTER (contains(lower(branch_name), lower(bank_name))) AS named_listings,
+       count(*) OVER (PARTITION BY branch_url) AS banks,
+       row_number() OVER (PARTITION BY branch_url ORDER BY named_listings DESC, listings DESC, bank_name) = 1
+           AS likely_owner,
+       (SELECT count(*) FROM raw_reviews r WHERE r.branch_url = b.branch_url AND r.bank_name = b.bank_name) AS reviews
+FROM raw_branches b WHERE branch_url IS NOT NULL AND bank_name IS NOT NULL
+GROUP BY branch_url, bank_name QUALIFY banks > 1
+"""
+
+
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many collected rows would break each constraint of the staging tables, and the first that does."""
     tables = Views(spark, data_dir)
@@ -99,6 +117,21 @@ FROM (SELECT *, coalesce({HAS_LETTERS_SQL}, false) AS usable FROM raw_reviews) G
 """
 
 
+def unreadable_review_ages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wordings of age that are not understood, so that their reviews are dated to the day of collection."""
+    return quality.unreadable_ages(Views(spark, data_dir).read("raw_reviews"))
+
+
+UNREADABLE_REVIEW_AGES_SQL = f"""
+SELECT regexp_replace(age, '[0-9]+', '#', 'g') AS wording, count(*) AS reviews, min(review_id) AS example_review_id,
+       min(run_id) AS first_run_id, max(run_id) AS last_run_id
+FROM (SELECT *, trim(regexp_replace(lower(review_date), '{WHITE_SPACE_SQL}+', ' ', 'g')) AS age FROM raw_reviews)
+WHERE age NOT IN ('', 'today', 'now', 'yesterday')
+  AND NOT regexp_matches(age, '^(a|an|[0-9]+) [a-z]*(year|month|week|day|hour|minute)')
+GROUP BY wording
+"""
+
+
 def address_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bank, how many review addresses the address map corrects and how many stay missing."""
     tables = Views(spark, data_dir)

@@ -19,7 +19,7 @@ class Views(InputTables):
         return enrichment.enrich_branches(self.read("raw_branches"), self.read("place_details"))
 
     def addresses(self) -> DataFrame:
-        return enrichment.address_map(self.enriched_branches())
+        return enrichment.address_map(self.read("raw_branches"), self.read("place_details"))
 
     def staged_branches(self) -> DataFrame:
         return staging.accept_branches(self.enriched_branches())

@@ -55,10 +55,10 @@ class Database:
     def append(self, table: str, rows: DataFrame) -> None:
         rows.write.format("jdbc").options(**self._options(table)).mode("append").save()
 
-    def read(self, table: str, expected_rows: int) -> DataFrame:
-        """All of ``table``, in parallel ranges of ``id``. ``expected_rows`` only places the cuts between the ranges."""
-        ranges = {"partitionColumn": "id", "lowerBound": 1, "upperBound": expected_rows + 1, "preferTimestampNTZ": True}
-        return self.spark.read.format("jdbc").options(**self._options(table), **ranges).load()
+    def read(self, table: str, column: str, least: int, greatest: int) -> DataFrame:
+        """All of ``table``, in parallel ranges of an integer ``column``. The bounds only place the cuts."""
+        ranges = {"partitionColumn": column, "lowerBound": least, "upperBound": greatest}
+        return self.spark.read.format("jdbc").options(**self._options(table), **ranges, preferTimestampNTZ=True).load()
 
     def _options(self, table: str) -> dict[str, str]:
         return {**DEFAULT_OPTIONS, **self.options, "dbtable": table}

@@ -1,4 +1,4 @@
-"""Reading a folder of raw CSV exports, as the collector leaves them."""
+"""Reading a folder of raw exports, as the collector leaves them."""
 
 from functools import reduce
 
@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchvoice import schemas
+from branchvoice.functions.dates import RUN_ID
 from branchvoice.operators.exports import DATASETS, dataset_of
 from branchvoice.sources import files
+from branchvoice.sources.snapshots import DOUBLED_QUOTES
 
 
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,9 +30,21 @@ def _read_dataset(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
         columnNameOfCorruptRecord="unreadable",
         pathGlobFilter="*.csv",
         multiLine=True,
-        escape='"',
+        **DOUBLED_QUOTES,
     )
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     escaped = [F.replace(F.coalesce(name, F.lit("")), F.lit('"'), F.lit('""')) for name in fields]
     text = F.coalesce("unreadable", F.concat(F.lit('"'), F.concat_ws('","', *escaped), F.lit('"')))
     return rows.where(dataset_of(file_name) == dataset).select(file_name.alias("file_name"), text.alias("csv_text"))
+
+
+def read_json_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The reviews of the final JSON exports in ``folder``, each of which holds one array, with their ``run_id``."""
+    reviews = spark.read.json(
+        files.require(spark, folder, "export folder"),
+        schema=schemas.ddl(schemas.REVIEW_FIELDS),
+        pathGlobFilter="final_bank_reviews_*.json",
+        multiLine=True,
+        mode="FAILFAST",
+    )
+    return reviews.select(F.regexp_substr("_metadata.file_name", F.lit(RUN_ID)).alias("run_id"), *schemas.REVIEW_FIELDS)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from branchvoice import schemas
 from branchvoice.sources import files
+from branchvoice.sources.word_lists import WordLists
 
 TABLES = {
     "raw_branches": schemas.RAW_BRANCHES,
@@ -23,15 +24,6 @@ TABLES = {
 STREAM_BYTES_PER_CORE = 512 << 20
 
 
-@dataclass(frozen=True)
-class WordLists:
-    """The tables that tell text analysis what words mean."""
-
-    lexicon: DataFrame
-    lemmas: DataFrame
-    stop_words: DataFrame
-
-
 @dataclass(frozen=True)
 class InputTables:
     """A folder with one Parquet file or directory per table, named ``<table>.parquet``."""

@@ -16,13 +16,15 @@ TAGS = ("run_id", "status")
 
 # Spark's defaults would cut times to milliseconds, trim text, escape with backslashes and leave out null fields.
 TIME_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+# Without the second option, the reader takes a NUL character next to a quote for an escape and drops it.
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 OPTIONS = {
     "csv": {
         **TIME_FORMAT,
+        **DOUBLED_QUOTES,
         "header": True,
         "multiLine": True,
         "lineSep": "\n",
-        "escape": '"',
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
     },

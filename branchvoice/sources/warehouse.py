@@ -53,14 +53,15 @@ class Warehouse:
         return cls(spark, location, prefix=location.rpartition("/")[2] + "_")
 
     def path(self, table: str) -> str:
-        return f"{self.location}/{TABLES[table].layer}/{table}"
+        """Always absolute, because the catalog would resolve a relative path against its own folder."""
+        return files.absolute(self.spark, f"{self.location}/{TABLES[table].layer}/{table}")
 
     def sql_name(self, table: str) -> str:
         return f"{self.prefix}{TABLES[table].layer}.{table}"
 
     def create_namespaces(self, layers: tuple[str, ...] = LAYERS) -> None:
         for layer in layers:
-            location = f"{self.location}/{layer}".replace("\\", "\\\\").replace("'", "\\'")
+            location = files.absolute(self.spark, f"{self.location}/{layer}").replace("\\", "\\\\").replace("'", "\\'")
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} LOCATION '{location}'")
 
     def exists(self, table: str) -> bool:

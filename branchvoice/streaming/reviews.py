@@ -68,8 +68,9 @@ def dedup_reviews(reviews: DataFrame, folder: str, every: str | None = None) ->
     digest of each review's identity instead of its text.
     """
     table = AppendTable(reviews.sparkSession, f"{folder}/reviews", DISTINCT_REVIEWS)
+    # Adding zero turns -0.0 into 0.0, which would otherwise get another digest.
     meaningful = reviews.where(dedup.is_meaningful()).withColumn("rating", without_nan(F.col("rating")) + 0.0)
-    identity = F.to_json(F.struct(*dedup.VISIT_KEY, *dedup.review_identity()))
+    identity = F.to_json(F.struct(*dedup.VISIT_KEY, *dedup.review_identity()), {"ignoreNullFields": "true"})
     marks = {
         "text_start": text_start(F.col("review_text")),
         "digest": F.unhex(F.sha2(identity, 224)),

@@ -10,7 +10,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from branchvoice import schemas
-from branchvoice.sources.inputs import TABLES, WordLists
+from branchvoice.sources.inputs import TABLES
+from branchvoice.sources.word_lists import WordLists
 
 RUN_TIME = datetime(2025, 6, 4, 12)
 RUNS = ("20250302_000020", "20250309_000237", "20250316_000454", "20250323_000031")

@@ -1,4 +1,5 @@
 import csv
+import itertools
 import json
 from pathlib import Path
 
@@ -9,7 +10,7 @@ from branchvoice.operators import exports
 from branchvoice.plans import clean
 from branchvoice.sources import scratch
 from branchvoice.sources.cleaned import CleanedFolder, read_address_object
-from branchvoice.sources.export_folder import read_export_folder
+from branchvoice.sources.export_folder import read_export_folder, read_json_exports
 from branchvoice.sources.files import MissingInput
 from branchvoice.sources.inputs import InputTables
 from branchvoice.sources.snapshots import Snapshots
@@ -36,6 +37,16 @@ def test_an_unknown_status_is_refused(spark, tmp_path):
         Snapshots(spark, str(tmp_path), "reviews", "csv").save(table(spark, "raw_reviews", []), "draft")
 
 
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_every_short_mix_of_special_characters_survives(spark, tmp_path, file_format):
+    characters = ['"', ",", "\\", "\n", "\r", " ", "\x00", "\ufeff", "\uffff", "a"]
+    texts = ["".join(mix) for length in range(1, 5) for mix in itertools.product(characters, repeat=length)]
+    reviews = table(spark, "raw_reviews", [review(n, review_text=text) for n, text in enumerate(texts)])
+    snapshots = Snapshots(spark, str(tmp_path), "reviews", file_format)
+    snapshots.save(reviews)
+    assert_same_rows(snapshots.read(schemas.RAW_REVIEWS).drop("status"), reviews)
+
+
 def test_other_tools_can_read_the_snapshots(spark, tmp_path):
     text = ' Très "bien",\r\nخدمة \\ '
     reviews = table(spark, "raw_reviews", [review(1, review_text=text)])
@@ -68,6 +79,14 @@ def test_export_files_are_read_from_a_folder(spark, tmp_path):
     ]
 
 
+def test_json_exports_are_read_from_a_folder(spark, tmp_path):
+    reviews = [{name: review(n, review_text="Très\nbien")[name] for name in schemas.REVIEW_FIELDS} for n in range(2)]
+    for status in ("final", "progress"):
+        array = json.dumps(reviews, indent=2, default=lambda time: time.isoformat())
+        (tmp_path / f"{status}_bank_reviews_{RUNS[1]}.json").write_text(array)
+    assert_same_rows(read_json_exports(spark, str(tmp_path)), [{"run_id": RUNS[1], **row} for row in reviews])
+
+
 def test_a_named_export_is_cleaned_and_its_broken_records_are_kept(spark, awkward_dir, tmp_path):
     folder = CleanedFolder(spark, str(tmp_path))
     clean.clean_export(InputTables(spark, awkward_dir).read("export_records"), folder, "20250202_000020")

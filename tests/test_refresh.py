@@ -103,7 +103,7 @@ def test_refreshing_from_pages_equals_refreshing_their_rows(spark, awkward_dir,
     assert_same_rows(queries.refresh_from_pages(spark, awkward_dir), expected)
 
 
-def test_the_stages_run_one_by_one_from_the_command_line(spark, tmp_path, capsys):
+def test_the_stages_run_one_by_one_from_the_command_line(spark, tmp_path, caplog):
     for name in ("tables", "exports"):
         (tmp_path / name).mkdir()
     reviews = [review(n, review_text="slow queues") for n in range(3)]
@@ -122,7 +122,7 @@ def test_the_stages_run_one_by_one_from_the_command_line(spark, tmp_path, capsys
     star = "command_line_warehouse.fact_reviews JOIN command_line_warehouse.dim_branch USING (branch_id)"
     cities = spark.sql(f"SELECT city, count(*), max(polarity_score) FROM {star} GROUP BY city")
     assert cities.collect() == [("Rabat", 3, -0.3)]
-    assert "stg_reviews" in capsys.readouterr().out
+    assert "Published 3 rows to fact_reviews" in caplog.text
     assert Path(tmp_path, "out/history/reviews").exists()
 
 

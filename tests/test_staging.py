@@ -1,7 +1,7 @@
 import pytest
 
 from branchvoice.operators import cleaning, enrichment, staging
-from branchvoice.plans import load
+from branchvoice.plans import load, publish
 from branchvoice.sources import scratch
 from branchvoice.sources.cleaned import CleanedFolder
 from branchvoice.sources.database import Database
@@ -58,7 +58,23 @@ def test_staged_rows_survive_a_database(spark, tmp_path):
     database.replace("stg_reviews", staged)
     database.replace("stg_reviews", staged.where("id < 3"), {"bank_name": 255, "branch_name": 255})
     database.append("stg_reviews", staged.where("id = 3"))
-    assert_same_rows(database.read("stg_reviews", expected_rows=2), staged)
+    assert_same_rows(database.read("stg_reviews", "id", 0, 2), staged)
+
+
+def test_a_table_that_was_inserted_twice_is_published_again(spark, tmp_path, monkeypatch):
+    database, replace, calls = Database.embedded(spark, str(tmp_path / "database")), Database.replace, []
+
+    def replace_with_a_repeated_task(self, name, rows, max_lengths):
+        replace(self, name, rows, max_lengths)
+        if not calls:
+            self.append(name, rows.limit(1))
+        calls.append(name)
+
+    monkeypatch.setattr(Database, "replace", replace_with_a_repeated_task)
+    weights = spark.range(3).selectExpr("id", "map('queue', 1.5D) AS word_weights")
+    copy = publish.publish({"topics": weights}, database)["topics"]
+    assert sorted(copy.collect()) == [(n, '{"queue":1.5}') for n in range(3)]
+    assert len(calls) == 2
 
 
 def test_connection_options_come_from_the_session(spark, setting):
