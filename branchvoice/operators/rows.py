@@ -12,7 +12,9 @@ def first_per_key(rows: DataFrame, key: Sequence[str | Column], order: Sequence[
     This is an aggregation, so each task passes on one row per key however many copies it read.
     """
     first = F.min_by(F.struct(*rows.columns), F.struct(*order)).alias("first")
-    return rows.groupBy(*key).agg(first, F.count("*").alias("copies")).select("first.*", "copies")
+    # Spark sorts by the key to aggregate whole rows. URLs all start alike, and a leading hash sorts much faster.
+    groups = rows.groupBy(F.xxhash64(*key), *key)
+    return groups.agg(first, F.count("*").alias("copies")).select("first.*", "copies")
 
 
 def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column], count: int) -> DataFrame:

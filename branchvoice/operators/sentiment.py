@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from branchvoice.functions.numbers import without_nan
-from branchvoice.functions.text import tokenize
 from branchvoice.functions.values import bind, first_case
-from branchvoice.operators.word_lookup import map_words
+from branchvoice.operators.word_lookup import map_words, with_tokens
 
 POSITIVE, NEUTRAL, NEGATIVE = "positive", "neutral", "negative"
 
@@ -35,9 +34,9 @@ def score_text(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     numbers = ("polarity", "subjectivity", "intensity")
     scaled = [(F.col(name) * THOUSANDTHS).cast("bigint").alias(name) for name in numbers]
     table = lexicon.select("word", F.struct(*scaled, "is_negator").alias("entry"))
-    looked_up = map_words(reviews, tokenize(F.col("review_text")), table, "_entries", lambda _, entry: entry)
+    looked_up = map_words(with_tokens(reviews), F.col("review_tokens"), table, "_entries", lambda _, entry: entry)
     scored = looked_up.withColumn("_score", _mean_scores(bind(F.col("_entries"), _hit_scores)))
-    return scored.select(*reviews.columns, "_score.*")
+    return scored.select("*", "_score.*").drop("_entries", "_score")
 
 
 def _hit_scores(entries: Column) -> Column:

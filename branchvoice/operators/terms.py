@@ -9,7 +9,7 @@ from branchvoice.functions import text
 from branchvoice.functions.values import bind, constant
 from branchvoice.operators.partitioning import join_lookup
 from branchvoice.operators.rows import top_per_key
-from branchvoice.operators.word_lookup import map_words
+from branchvoice.operators.word_lookup import map_words, with_tokens
 from branchvoice.sources import scratch
 
 LONGEST_SKIPPED_TEXT = 20
@@ -36,8 +36,8 @@ def with_processed_text(reviews: DataFrame, lemmas: DataFrame, stop_words: DataF
     def replace(token: Column, replacement: Column) -> Column:
         return F.coalesce(replacement, F.array(token))
 
-    tokens = F.filter(text.tokenize(F.col("review_text")), lambda token: F.length(token) > LONGEST_SKIPPED_TOKEN)
-    mapped = map_words(reviews, tokens, replacements, "_tokens", replace)
+    tokens = F.filter("review_tokens", lambda token: F.length(token) > LONGEST_SKIPPED_TOKEN)
+    mapped = map_words(with_tokens(reviews), tokens, replacements, "_tokens", replace)
     result = {"processed_text": F.array_join("_tokens", " "), "token_count": F.size("_tokens")}
     return mapped.withColumn("_tokens", F.flatten("_tokens")).withColumns(result).drop("_tokens")
 

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from branchvoice.functions.text import tokenize
 from branchvoice.functions.values import constant
 from branchvoice.operators.partitioning import join_lookup
 
@@ -13,6 +14,13 @@ INLINE_WORDS_SETTING = "spark.branchvoice.maxInlineWords"
 DEFAULT_INLINE_WORDS = 20_000
 
 
+def with_tokens(reviews: DataFrame) -> DataFrame:
+    """Add ``review_tokens`` unless an earlier step has, so that a chain of steps tokenizes each text once."""
+    if "review_tokens" in reviews.columns:
+        return reviews
+    return reviews.withColumn("review_tokens", tokenize(F.col("review_text")))
+
+
 def map_words(
     reviews: DataFrame, words: Column, table: DataFrame, name: str, pick: Callable[[Column, Column], Column]
 ) -> DataFrame:

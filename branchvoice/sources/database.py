@@ -30,9 +30,11 @@ class Database:
         options = {key.removeprefix(SETTINGS_PREFIX): value for key, value in settings.items()}
         if "url" in options:
             return cls(spark, options)
-        if not runs_on_one_machine(spark):
-            raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that every executor can reach")
-        return cls.embedded(spark, urlparse(scratch.new_folder(spark, "database")).path)
+        if runs_on_one_machine(spark):
+            folder = urlparse(scratch.new_folder(spark, "database"))
+            if folder.scheme in ("", "file"):
+                return cls.embedded(spark, folder.path)
+        raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that every executor can reach")
 
     @classmethod
     def embedded(cls, spark: SparkSession, folder: str) -> "Database":

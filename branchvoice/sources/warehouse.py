@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from branchvoice import schemas
 from branchvoice.functions.values import local_table
@@ -61,8 +62,8 @@ class Warehouse:
 
     def create_namespaces(self, layers: tuple[str, ...] = LAYERS) -> None:
         for layer in layers:
-            location = files.absolute(self.spark, f"{self.location}/{layer}").replace("\\", "\\\\").replace("'", "\\'")
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} LOCATION '{location}'")
+            location = _quoted(files.absolute(self.spark, f"{self.location}/{layer}"))
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} LOCATION {location}")
 
     def exists(self, table: str) -> bool:
         return files.exists(self.spark, self.path(table))
@@ -83,15 +84,29 @@ class Warehouse:
 
     def append(self, table: str, rows: DataFrame, part: str) -> None:
         """Add ``rows`` under the name ``part``. Adding the same part again replaces it, so a retry doubles nothing."""
-        self.create_namespaces((TABLES[table].layer,))
-        rows = _laid_out(table, rows)
-        rows.write.mode("overwrite").parquet(f"{self.path(table)}/{part}")
+        _laid_out(table, rows).write.mode("overwrite").parquet(f"{self.path(table)}/{part}")
+        self._register(table)
+
+    def register(self) -> None:
+        """Make all stored tables known to SQL, for a session whose catalog has not seen them written."""
+        for table in filter(self.exists, TABLES):
+            self._register(table)
+
+    def _register(self, table: str) -> None:
         catalog, name = self.spark.catalog, self.sql_name(table)
-        if not catalog.tableExists(name):
-            catalog.createTable(name, self.path(table), "parquet", rows.schema, recursiveFileLookup="true")
+        self.create_namespaces((TABLES[table].layer,))
+        if catalog.tableExists(name):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(self.path(table))}")
+        else:
+            schema = StructType.fromDDL(schemas.ddl(TABLES[table].schema))
+            catalog.createTable(name, self.path(table), "parquet", schema, recursiveFileLookup="true")
         catalog.refreshTable(name)
 
 
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _laid_out(table: str, rows: DataFrame) -> DataFrame:
     layout = TABLES[table]
     rows = schemas.conform(rows, layout.schema)

@@ -1,9 +1,10 @@
-"""Starting a stream so that every batch reaches its table exactly once."""
+"""Running a stream so that every row reaches its table exactly once."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -31,3 +32,13 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/checkpoint")
     return writer.trigger(**trigger).foreachBatch(store).start()
+
+
+def drop_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """One row of the stream for each ``key``, across batches and restarts.
+
+    A stream deduplicates only after its shuffle, so a flood of copies would all go to one task. They are therefore
+    first thinned out to one per input partition.
+    """
+    thinned = rows.withColumn("_origin", F.spark_partition_id()).dropDuplicates([key, "_origin"])
+    return thinned.drop("_origin").dropDuplicates([key])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from branchvoice.functions.dates import run_start
 from branchvoice.operators.enrichment import latest_lookups
 from branchvoice.sources.increments import AppendTable, KeyedTable
-from branchvoice.streaming.job import StreamJob, start
+from branchvoice.streaming.job import StreamJob, drop_repeats, start
 
 MATCH_DAYS = 7
 URL_SLICES = 4
@@ -37,7 +37,7 @@ def match_lookups(
     )
 
     timed = lookups.selectExpr("lookup_id", "url AS branch_url", "scraped_at AS looked_up_at", "address", "phone")
-    made = timed.dropna(subset=["branch_url", "looked_up_at"]).dropDuplicates(["lookup_id"])
+    made = drop_repeats(timed.dropna(subset=["branch_url", "looked_up_at"]), "lookup_id")
     offered = made.select(
         "*", _week(F.col("looked_up_at")).alias("week"), F.explode(F.lit(list(range(slices)))).alias("slice")
     )

@@ -11,11 +11,10 @@ from branchvoice.operators import pages as extraction
 from branchvoice.session import run_together
 from branchvoice.sources import scratch
 from branchvoice.sources.increments import AppendTable
-from branchvoice.streaming.job import StreamJob, start
+from branchvoice.streaming.job import StreamJob, drop_repeats, start
 
 REJECTED_REVIEWS = {**schemas.RAW_REVIEWS, "outcome": "string", "reason": "string"}
 DISTINCT_REVIEWS = {**schemas.RAW_REVIEWS, "text_start": "string"}
-COPY_SLICES = 64
 
 
 def ingest_reviews(pages: DataFrame, branches: DataFrame, folder: str, every: str | None = None) -> StreamJob:
@@ -29,7 +28,7 @@ def ingest_reviews(pages: DataFrame, branches: DataFrame, folder: str, every: st
         with scratch.cached(batch):
             table.write(extraction.collect_reviews(batch, branches), number)
 
-    unseen = pages.where(F.col("kind") == "reviews").dropDuplicates(["page_id"])
+    unseen = drop_repeats(pages.where(F.col("kind") == "reviews"), "page_id")
     return StreamJob(start(unseen, folder, store, "append", every), table.read)
 
 
@@ -64,17 +63,12 @@ def clean_reviews(reviews: DataFrame, addresses: DataFrame, folder: str, every:
 def dedup_reviews(reviews: DataFrame, folder: str, every: str | None = None) -> StreamJob:
     """Append each meaningful review of a visit once, whichever of its copies comes first.
 
-    Streams deduplicate after the shuffle, so a flood of copies is first thinned out in slices. The state holds a
-    digest of each review's identity instead of its text.
+    The state holds a digest of each review's identity instead of its text.
     """
     table = AppendTable(reviews.sparkSession, f"{folder}/reviews", DISTINCT_REVIEWS)
     # Adding zero turns -0.0 into 0.0, which would otherwise get another digest.
     meaningful = reviews.where(dedup.is_meaningful()).withColumn("rating", without_nan(F.col("rating")) + 0.0)
     identity = F.to_json(F.struct(*dedup.VISIT_KEY, *dedup.review_identity()), {"ignoreNullFields": "true"})
-    marks = {
-        "text_start": text_start(F.col("review_text")),
-        "digest": F.unhex(F.sha2(identity, 224)),
-        "slice": F.pmod(F.hash("review_id"), F.lit(COPY_SLICES)),
-    }
-    distinct = meaningful.withColumns(marks).dropDuplicates(["digest", "slice"]).dropDuplicates(["digest"])
+    marks = {"text_start": text_start(F.col("review_text")), "digest": F.unhex(F.sha2(identity, 224))}
+    distinct = drop_repeats(meaningful.withColumns(marks), "digest")
     return StreamJob(start(distinct, folder, table.write, "append", every), table.read)

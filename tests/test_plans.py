@@ -5,6 +5,7 @@ import re
 import pytest
 
 from branchvoice.queries.catalog import all_queries
+from branchvoice.queries.views import Views
 from tests.compare import physical_plan
 
 SHUFFLES = {
@@ -46,6 +47,12 @@ def test_text_is_tokenized_once(plan_of, name):
     assert plan_of(name).count("regexp_extract_all(lower(") == 1
 
 
+def test_sentiment_and_preprocessing_share_their_tokens(spark, small_dir):
+    tables = Views(spark, small_dir)
+    both = tables.corpus(tables.analyzed_reviews()).select("sentiment_label", "processed_text")
+    assert physical_plan(both).count("regexp_extract_all(lower(") == 1
+
+
 def test_pages_are_filtered_in_the_scan_and_parsed_once(plan_of):
     plan = plan_of("resolve_review_fields")
     assert "EqualTo(kind,reviews)" in plan

@@ -14,7 +14,7 @@ from branchvoice.sources.inputs import InputTables
 from branchvoice.sources.warehouse import Warehouse
 from tests import awkward
 from tests.compare import assert_same_rows, records, run_sql
-from tests.tables import RUN_TIME, RUNS, WORD_LISTS, listing, lookup, review, write_export, write_tables
+from tests.tables import RUN_TIME, RUNS, WORD_LISTS, frame, listing, lookup, review, write_export, write_tables
 
 SCORECARD_SQL = f"""
 WITH facts AS ({queries.DESCRIBED_FACTS_SQL}), listings AS ({queries.LISTINGS_SQL})
@@ -67,6 +67,17 @@ def test_a_resumed_refresh_stores_no_topic_twice(resumed):
     assert sorted(row.id for row in resumed.read("topics").collect()) == list(range(1, 36))
 
 
+def test_tables_of_skipped_stages_are_in_the_new_catalog(spark, resumed):
+    assert spark.table(resumed.sql_name("stg_reviews")).count() == resumed.read("stg_reviews").count() > 0
+
+
+def test_the_catalog_follows_a_warehouse_to_another_location(spark, warehouse, tmp_path):
+    moved = Warehouse(spark, str(tmp_path / "it's moved"), warehouse.prefix)
+    for count, place in enumerate((warehouse, moved), 1):
+        place.append("review_topics", frame(spark, [{"review_id": 1}] * count, schemas.REVIEW_TOPICS), "part")
+        assert spark.table(warehouse.sql_name("review_topics")).count() == count
+
+
 def test_reports_run_on_the_stored_star_schema(resumed, awkward_dir):
     facts = model.described_facts(resumed)
     assert_same_rows(reports.bank_city_cube(facts, RUN_TIME), run_sql(report_queries.BANK_CITY_CUBE_SQL, awkward_dir))
