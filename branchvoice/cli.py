@@ -1,4 +1,4 @@
-"""Run the weekly refresh, one of its stages or a ready-made query. Spark settings come from spark-submit."""
+"""Run the weekly refresh, one of its stages, a stream or a ready-made query. Spark settings come from spark-submit."""
 
 import argparse
 import logging
@@ -20,9 +20,12 @@ from branchvoice.sources.files import MissingInput
 from branchvoice.sources.inputs import InputTables
 from branchvoice.sources.warehouse import Warehouse
 from branchvoice.sources.word_lists import WordLists
+from branchvoice.streaming.catalog import STREAMS
 
 OPTIONS = {
     "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "a name from the command 'queries'"},
+    "stream": {"choices": list(STREAMS), "help": "the streaming job"},
+    "--every": {"help": "keep running, with a batch at this interval (default: take what has arrived and stop)"},
     "--input": {"required": True, "help": "folder of the input tables"},
     "--output": {"required": True, "help": "folder of the warehouse and its files"},
     "--prefix": {"default": "", "help": "put before the namespaces staging, analytics and warehouse"},
@@ -118,6 +121,11 @@ def run_merge(spark: SparkSession, args: argparse.Namespace) -> None:
     merge.branch_versions(spark, f"{folder}/branch_versions").merge(tables.read("raw_branches"))
 
 
+def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a streaming job over the files that have arrived since it last ran."""
+    STREAMS[args.stream](InputTables(spark, args.input), f"{args.output}/streams/{args.stream}", args.every).finish()
+
+
 def run_query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query."""
     result = all_queries()[args.name].run(spark, args.input)
@@ -140,6 +148,7 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], tu
     "model": (run_model, STAGE_OPTIONS),
     "check": (run_check, ("--output", "--run-time")),
     "merge": (run_merge, ("--input", "--output")),
+    "stream": (run_stream, ("stream", "--input", "--output", "--every")),
     "query": (run_query, ("name", "--input", "--save")),
 }
 

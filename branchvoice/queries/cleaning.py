@@ -32,7 +32,10 @@ DATED_REVIEWS_SQL = f"WITH undated AS ({COLLECTED_REVIEWS_SQL}) {WITH_REVIEW_DAT
 
 
 def dedup_branches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first listing of each URL within a bank and run, and how many copies it had."""
+    """The first listing of each URL within a bank and run, and how many copies it had.
+
+    A URL that was found under two banks, or in two runs, stays in each.
+    """
     return dedup.first_listings(Views(spark, data_dir).read("raw_branches"))
 
 
@@ -44,7 +47,10 @@ QUALIFY listing_id = min(listing_id) OVER same
 
 
 def dedup_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first sighting of each review that has stars or text within a visit, and how many copies it had."""
+    """The first sighting of each review that has stars or text within a visit, and how many copies it had.
+
+    Sightings are one review if they agree in reviewer, rating, age and the first fifty characters of their text.
+    """
     columns = ["review_id", *dedup.VISIT_KEY, "reviewer_name", "rating", "review_text", "review_date"]
     return dedup.first_reviews(Views(spark, data_dir).read("raw_reviews").select(*columns))
 
@@ -61,7 +67,10 @@ QUALIFY review_id = min(review_id) OVER same
 
 
 def normalize_review_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calendar date behind every review's relative age, such as "3 months ago"."""
+    """The calendar date behind every review's relative age, such as "3 months ago".
+
+    Ages count back from ``scraped_at``. One that isn't understood gives that day itself.
+    """
     dated = cleaning.with_review_dates(Views(spark, data_dir).read("raw_reviews"))
     return dated.select("review_id", *schemas.REVIEW_DATES)
 
@@ -76,7 +85,10 @@ SELECT * FROM place_details QUALIFY row_number() OVER (PARTITION BY url ORDER BY
 
 
 def enrich_branches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listing with the full address and phone from its place page, stored with the address map."""
+    """Every listing with the full address and phone from its place page, stored with the address map.
+
+    The last lookup of a URL counts even if it failed, and the listing's own address is kept beside it.
+    """
     tables = Views(spark, data_dir)
     return clean.enrich(tables.read("raw_branches"), tables.read("place_details"), CleanedFolder.in_scratch(spark))
 
@@ -89,7 +101,10 @@ FROM ({COLLECTED_BRANCHES_SQL}) b LEFT JOIN ({LAST_LOOKUPS_SQL}) p ON p.url = b.
 
 
 def address_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best known address of every branch URL, as it comes back from the saved JSON."""
+    """The best known address of every branch URL, as it comes back from the saved JSON.
+
+    That is the address of the URL's last lookup or, if it found none, that of its last listing.
+    """
     folder = CleanedFolder.in_scratch(spark)
     folder.save_address_map(Views(spark, data_dir).addresses())
     return folder.load_address_map()
@@ -104,7 +119,10 @@ QUALIFY listing_id = max(listing_id) OVER (PARTITION BY branch_url)
 
 
 def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaning job's reviews: usable text only, with corrected addresses and calendar dates."""
+    """The cleaning job's reviews: usable text only, with corrected addresses and calendar dates.
+
+    Repeats and undated reviews stay. The job also leaves a CSV export and a JSON summary, and logs its counts.
+    """
     tables, folder = Views(spark, data_dir), CleanedFolder.in_scratch(spark)
     reviews = tables.read("raw_reviews")
     folder.save_address_map(tables.addresses())
@@ -120,7 +138,10 @@ WHERE {HAS_LETTERS_SQL}
 
 
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals, mean rating and the counts by year and by rating of the cleaned reviews, also saved as JSON."""
+    """Totals, mean rating and the counts by year and by rating of the cleaned reviews, also saved as JSON.
+
+    Always one row. Branches are counted by name, so those that share one count once.
+    """
     summary = cleaning.summarize(cleaning.clean_reviews(Views(spark, data_dir).read("raw_reviews")))
     return CleanedFolder.in_scratch(spark).save_summary(summary)
 
@@ -136,7 +157,10 @@ FROM cleaned
 
 
 def pending_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The branch URLs that still need a lookup and why, so that the slow enrichment visits no others."""
+    """The branch URLs that still need a lookup and why, so that the slow enrichment visits no others.
+
+    ``reason`` is ``never``, ``failed`` or ``no_address``, going by the last lookup alone.
+    """
     tables = Views(spark, data_dir)
     return enrichment.pending_lookups(tables.read("raw_branches"), tables.read("place_details"))
 
@@ -153,7 +177,10 @@ WHERE reason IS NOT NULL
 
 
 def parse_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The city and postal code in the address of every lookup."""
+    """The city and postal code in the address of every lookup.
+
+    An address that names none of the eight known cities is in ``Other``.
+    """
     lookups = Views(spark, data_dir).read("place_details").select("lookup_id", "address").distinct()
     return star_schema.with_location(lookups)
 
@@ -174,7 +201,10 @@ PARSE_LOCATIONS_SQL = f"SELECT DISTINCT lookup_id, address, {LOCATION_COLUMNS_SQ
 
 
 def link_branch_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The URLs grouped by physical branch, through chains of shared phones and addresses."""
+    """The URLs grouped by physical branch, through chains of shared phones and addresses.
+
+    A relisted branch gets a new URL but keeps one of the two. A value that more than five URLs share links nothing.
+    """
     return linking.link_urls(Views(spark, data_dir).read("place_details"))
 
 

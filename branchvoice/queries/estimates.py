@@ -8,16 +8,26 @@ from branchvoice.sources import scratch
 
 
 def approx_unique_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct reviewers per bank and run, per bank and overall, combined from stored sketches."""
+    """Estimated distinct reviewers per bank and run, per bank and overall, combined from stored sketches.
+
+    A null ``run_id`` or ``bank_name`` stands for all. The standard error is under one percent, and ``reviews`` is
+    exact.
+    """
     stored = scratch.stored(sketches.reviewer_sketches(Views(spark, data_dir).read("raw_reviews")))
     return sketches.unique_reviewers(stored)
 
 
 def approx_review_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and tail of review length for each bank and number of stars."""
+    """The estimated median and tail of review length for each bank and number of stars.
+
+    Each quantile is a length that occurs, at a rank that is off by at most one row in two thousand.
+    """
     return sketches.length_quantiles(Views(spark, data_dir).read("raw_reviews"))
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words and pairs with at least a thousandth of all occurrences, found without counting the rare ones."""
+    """The words and pairs with at least a thousandth of all occurrences, found without counting the rare ones.
+
+    ``total_terms`` is exact. ``occurrences`` may be too high by up to 0.03 percent of it.
+    """
     return sketches.frequent_terms(Views(spark, data_dir).corpus())

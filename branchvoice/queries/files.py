@@ -34,7 +34,10 @@ FROM export_records
 
 
 def read_review_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed records of all review exports. Bad values become null, and broken records are quarantined."""
+    """The typed records of all review exports. Bad values become null, and broken records are quarantined.
+
+    Files are recognised by name. A record must be strict CSV with eleven fields, and words like ``N/A`` mean null.
+    """
     records = InputTables(spark, data_dir).read("export_records")
     CleanedFolder.in_scratch(spark).quarantine("reviews", exports.malformed_records(records, "reviews"))
     return exports.parse_records(use_all_cores(records, "record_id"), "reviews")
@@ -68,7 +71,10 @@ WHERE dataset = 'branches' AND well_formed AND unquoted[1] <> 'bank_name'
 
 
 def export_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each file of the raw folder holds, how many of its records are broken, and which run would be cleaned."""
+    """What each file of the raw folder holds, how many of its records are broken, and which run would be cleaned.
+
+    One row per file. ``selected`` marks the final branch and review files of the latest run that has both.
+    """
     return exports.inventory(InputTables(spark, data_dir).read("export_records"))
 
 
@@ -89,7 +95,10 @@ FROM files
 
 
 def clean_latest_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fast way to clean: the reviews of the latest complete export, without address enrichment."""
+    """The fast way to clean: the reviews of the latest complete export, without address enrichment.
+
+    Raises :class:`branchvoice.sources.files.MissingInput`, before writing anything, if no run is complete.
+    """
     folder = CleanedFolder.in_scratch(spark)
     clean.clean_export(InputTables(spark, data_dir).read("export_records"), folder)
     return folder.read("reviews").withColumnRenamed("review_id", "record_id")
@@ -106,7 +115,10 @@ WITH undated AS (
 
 
 def snapshot_runs_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reviews as they come back from CSV snapshots per run, after the newest run was saved a second time."""
+    """The reviews as they come back from CSV snapshots per run, after the newest run was saved a second time.
+
+    This shows what a reader of the CSV gets: everything but empty texts and words like ``None``, which become null.
+    """
     reviews = InputTables(spark, data_dir).read("raw_reviews")
     snapshots = Snapshots(spark, scratch.new_folder(spark, "raw"), "reviews", "csv")
     snapshots.save(reviews)

@@ -21,7 +21,10 @@ def _merge_all_runs(table: merge.MergedTable, collected: DataFrame) -> DataFrame
 
 
 def merge_review_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The review history after all runs are merged: each review once, in its latest form."""
+    """The review history after all runs are merged: each review once, in its latest form.
+
+    A review is recognised by its branch, its author and the start of its text, and stays after it has left the site.
+    """
     table = merge.review_history(spark, scratch.new_folder(spark, "review_history"))
     return history.flatten_review_history(_merge_all_runs(table, InputTables(spark, data_dir).read("raw_reviews")))
 
@@ -37,7 +40,10 @@ FROM ({DATED_REVIEWS_SQL}) GROUP BY 1, 2, 3, 4
 
 
 def upsert_branches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current branch table after all runs are merged, with keys that never change between refreshes."""
+    """The current branch table after all runs are merged, with keys that never change between refreshes.
+
+    Keys follow the order in which branches were first seen. A branch that later runs miss stays as it was.
+    """
     table = merge.current_branches(spark, scratch.new_folder(spark, "current_branches"))
     return _merge_all_runs(table, InputTables(spark, data_dir).read("raw_branches"))
 
@@ -52,7 +58,10 @@ FROM ({LISTING_PER_RUN_SQL}) GROUP BY bank_name, branch_url
 
 
 def branch_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each branch's name, address, rating and count, with the runs in which it held."""
+    """Every version of each branch's name, address, rating and count, with the runs in which it held.
+
+    A version lasts from ``from_run_id`` until ``to_run_id``, which starts the next. Missing a run ends none.
+    """
     table = merge.branch_versions(spark, scratch.new_folder(spark, "branch_versions"))
     return _merge_all_runs(table, InputTables(spark, data_dir).read("raw_branches"))
 
@@ -70,7 +79,10 @@ FROM starts WINDOW branch AS (PARTITION BY bank_name, branch_url ORDER BY run_id
 
 
 def review_changes_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reviews that appeared, vanished or were edited between two visits to a branch."""
+    """The reviews that appeared, vanished or were edited between two visits to a branch.
+
+    One row per visit but a branch's first. Reviews are matched by their author, so anonymous ones don't count.
+    """
     return history.changes_between_visits(InputTables(spark, data_dir).read("raw_reviews"))
 
 

@@ -9,32 +9,51 @@ from branchvoice.sources.inputs import InputTables
 
 
 def extract_branch_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name, URL, address, rating and review count from every result card of the saved search pages."""
+    """Name, URL, address, rating and review count from every result card of the saved search pages.
+
+    One row per page and ``card_no``. A card without a name takes the bank's, and a count is trusted only beside a
+    readable rating.
+    """
     return pages.branch_cards(InputTables(spark, data_dir).read("saved_pages"))
 
 
 def extract_review_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every review container with all strings that could be its fields, to see what a new page layout offers."""
+    """Every review container with all strings that could be its fields, to see what a new page layout offers.
+
+    One row per page and ``container_no``. Containers nest, so one review can fill several rows.
+    """
     return pages.review_candidates(InputTables(spark, data_dir).read("saved_pages"))
 
 
 def resolve_review_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every review container with the reviewer, rating, text and age chosen for it."""
+    """Every review container with the reviewer, rating, text and age chosen for it.
+
+    Nothing is dropped yet. A container without a name is ``Anonymous``, and one without stars is rated 0.
+    """
     return pages.review_fields(InputTables(spark, data_dir).read("saved_pages"))
 
 
 def extract_place_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full address and phone on every saved place page."""
+    """The full address and phone on every saved place page.
+
+    One row per page. ``failed`` tells a page that could not be saved from one that shows neither value.
+    """
     return pages.place_details(InputTables(spark, data_dir).read("saved_pages"))
 
 
 def ingest_branches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's branches from the search pages, one per bank and URL, also saved as CSV snapshots."""
+    """Each run's branches from the search pages, one per bank and URL, also saved as CSV snapshots.
+
+    Searches for neighbouring cities overlap, so the first card that shows a branch stands for it.
+    """
     return ingest.ingest_branches(InputTables(spark, data_dir).read("saved_pages"), scratch.new_folder(spark, "raw"))
 
 
 def ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's reviews with their branch, also saved as CSV and JSON snapshots with a report per run."""
+    """Each run's reviews with their branch, also saved as CSV and JSON snapshots with a report per run.
+
+    A review needs stars or some text, is kept once per page, and drops if no search of its run found its branch.
+    """
     _, reviews = ingest.ingest_pages(InputTables(spark, data_dir).read("saved_pages"), scratch.new_folder(spark, "raw"))
     return reviews
 
@@ -45,7 +64,10 @@ def extraction_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The searches of a collection run in order, with the pages saved for each, to spot those that were missed."""
+    """The searches of a collection run in order, with the pages saved for each, to spot those that were missed.
+
+    Every bank is searched in every city and then country-wide, where ``city`` is null.
+    """
     tables = InputTables(spark, data_dir)
     targets = collection.search_targets(tables.read("banks"), tables.read("cities"))
     return collection.with_saved_pages(targets, tables.read("saved_pages"))

@@ -15,7 +15,10 @@ from branchvoice.sources import scratch
 
 
 def collection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The branches and reviews that each run collected, per bank and in total, also written as a report per run."""
+    """The branches and reviews that each run collected, per bank and in total, also written as a report per run.
+
+    ``is_total`` tells a run's total from the rows that name no bank.
+    """
     tables, folder = Views(spark, data_dir), scratch.new_folder(spark, "raw")
     return ingest.report_collection(tables.read("raw_branches"), tables.read("raw_reviews"), folder)
 
@@ -30,7 +33,11 @@ SELECT run_id, true, NULL, count(listing_id), count(review_id) FROM collected GR
 
 
 def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each visit's collected reviews against the count that the site lists, to find branches to visit again."""
+    """Each visit's collected reviews against the count that the site lists, to find branches to visit again.
+
+    ``state`` is ``complete``, ``partial`` or ``missed``; ``unknown`` without a listed count; ``unlisted`` without a
+    listing.
+    """
     tables = Views(spark, data_dir)
     return collection.coverage(tables.read("raw_branches"), tables.read("raw_reviews"))
 
@@ -65,7 +72,10 @@ GROUP BY branch_url, bank_name QUALIFY banks > 1
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many collected rows would break each constraint of the staging tables, and the first that does."""
+    """How many collected rows would break each constraint of the staging tables, and the first that does.
+
+    One row per table and rule, also where nothing breaks it. A row can break several rules.
+    """
     tables = Views(spark, data_dir)
 
     def check(table: str, constraints: staging.Constraints, row_id: str) -> DataFrame:
@@ -103,7 +113,10 @@ FROM judged GROUP BY ALL
 
 
 def text_rejection_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many reviews the text filter removes in each run, and why."""
+    """How many reviews the text filter removes in each run, and why.
+
+    ``other_script`` counts real text without Latin letters, such as Arabic, which is lost rather than useless.
+    """
     return quality.rejection_rate(Views(spark, data_dir).read("raw_reviews"))
 
 
@@ -149,7 +162,10 @@ WHERE {HAS_LETTERS_SQL} GROUP BY bank_name
 
 
 def check_review_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the day's load puts more than a thousand rows into the fact table."""
+    """Whether the day's load puts more than a thousand rows into the fact table.
+
+    Always one row. A load that is too small shows in ``status``; nothing is raised.
+    """
     tables = Views(spark, data_dir)
     facts = star_schema.reviews_per_listing(tables.staged_reviews(), tables.staged_branches())
     return quality.check_review_count(facts.withColumn("loaded_at", instant(RUN_TIME)), RUN_TIME)
@@ -159,7 +175,10 @@ CHECK_REVIEW_COUNT_SQL = f"SELECT {RUN_TIME_SQL}::DATE AS check_date, * FROM ({F
 
 
 def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the scored reviews divide among the sentiment labels."""
+    """How the scored reviews divide among the sentiment labels.
+
+    One row per label that occurs. A sudden shift points to a broken lexicon or a changed page layout.
+    """
     return quality.sentiment_distribution(Views(spark, data_dir).analyzed_reviews())
 
 
@@ -171,7 +190,11 @@ FROM (SELECT sentiment_label, count(*) OVER () AS scored FROM ({ANALYZED_REVIEWS
 
 
 def reconcile_fact_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per bank, why the fact table's row count differs from staging, and which dates miss the calendar."""
+    """Per bank, why the fact table's row count differs from staging, and which dates miss the calendar.
+
+    A staged review is either ``matched`` or lost for one of three reasons. ``extra_rows`` are repeats for further
+    listings.
+    """
     tables = Views(spark, data_dir)
     return quality.reconcile_facts(tables.staged_branches(), tables.staged_reviews(), RUN_TIME)
 

@@ -16,7 +16,10 @@ NAMED_RATINGS_SQL = "SELECT * FROM raw_reviews WHERE rating BETWEEN 1 AND 5 AND
 
 
 def bank_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bank's rating and share of negative reviews month by month, with a mean over the trailing year."""
+    """Each bank's rating and share of negative reviews month by month, with a mean over the trailing year.
+
+    Months follow the date of the review, not of its collection. Months without reviews have no row.
+    """
     return reports.monthly_trend(Views(spark, data_dir).labelled_reviews())
 
 
@@ -57,7 +60,10 @@ GROUP BY d
 
 
 def bank_city_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts summed up by every combination of bank, city and year, for dashboards."""
+    """The facts summed up by every combination of bank, city and year, for dashboards.
+
+    ``rollup_level`` adds 4, 2 and 1 where bank, city and year are left out, which tells a total from an unknown year.
+    """
     return reports.bank_city_cube(_described_facts(Views(spark, data_dir)), RUN_TIME)
 
 
@@ -72,7 +78,10 @@ GROUP BY CUBE (bank_name, city, review_year) HAVING count(*) > 0
 
 
 def fiscal_quarter_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The banks ranked by net sentiment in every fiscal quarter, with the change since the year before."""
+    """The banks ranked by net sentiment in every fiscal quarter, with the change since the year before.
+
+    Net sentiment is the share of positive facts less the share of negative ones. Equal banks share a rank.
+    """
     return reports.fiscal_scorecard(_described_facts(Views(spark, data_dir)), RUN_TIME)
 
 
@@ -97,7 +106,10 @@ def _described_facts(tables: Views) -> DataFrame:
 
 
 def branch_ranking_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best and the ten worst rated branches of each city."""
+    """The ten best and the ten worst rated branches of each city.
+
+    A branch needs ten reviews. In a small city it can be on both lists.
+    """
     tables = Views(spark, data_dir)
     return reports.rank_branches(star_schema.dim_branch(tables.staged_branches(), tables.staged_reviews(), RUN_TIME))
 
@@ -120,7 +132,10 @@ FROM entries WHERE actual_review_count >= 10 AND avg_review_rating IS NOT NULL Q
 
 
 def branch_rating_declines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The branches that were rated at least one star worse in the last year than before."""
+    """The branches that were rated at least one star worse in the last year than before.
+
+    Each of the two periods needs five ratings. Reviews without text count too.
+    """
     return reports.rating_declines(cleaning.with_review_dates(Views(spark, data_dir).read("raw_reviews")), RUN_TIME)
 
 
@@ -138,7 +153,11 @@ WHERE NOT e.recent AND r.recent AND e.stars * r.n - r.stars * e.n >= e.n * r.n
 
 
 def shared_reviewers_between_banks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Banks compared head to head by the people who rated both."""
+    """Banks compared head to head by the people who rated both.
+
+    A person's opinion of a bank is their mean rating of it. People are recognised by name, so anonymous ones don't
+    count.
+    """
     return reviewers.compare_banks(Views(spark, data_dir).read("raw_reviews"))
 
 
@@ -156,5 +175,8 @@ FROM opinions a JOIN opinions b ON a.reviewer_name = b.reviewer_name AND a.bank_
 
 
 def reviewer_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each branch's rating after allowing for harsh or lenient reviewers and for small numbers of reviews."""
+    """Each branch's rating after allowing for harsh or lenient reviewers and for small numbers of reviews.
+
+    A branch with few ratings is drawn towards the overall mean.
+    """
     return reviewers.adjusted_ratings(Views(spark, data_dir).read("raw_reviews"))

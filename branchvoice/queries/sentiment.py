@@ -46,7 +46,10 @@ ANALYZED_REVIEWS_SQL = f"SELECT * FROM ({LABELLED_REVIEWS_SQL}) WHERE length(rev
 
 
 def sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The polarity and subjectivity of every collected text, heeding intensifiers and negation."""
+    """The polarity and subjectivity of every collected text, heeding intensifiers and negation.
+
+    Both are means over the text's opinion words, which ``hits`` counts. Polarity runs from -1 to 1.
+    """
     tables = Views(spark, data_dir)
     scored = sentiment.score_text(tables.reviews_for_text_work().dropna(subset="review_text"), tables.read("lexicon"))
     return scored.select("review_id", "hits", "polarity_score", "subjectivity_score")
@@ -56,7 +59,10 @@ SENTIMENT_SCORES_SQL = f"SELECT * EXCLUDE (polarity_sum) FROM ({SCORE_SUMS_SQL})
 
 
 def analyze_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sentiment table: a label for each staged review, from its text or, where that is neutral, its stars."""
+    """The sentiment table: a label for each staged review, from its text or, where that is neutral, its stars.
+
+    Text is neutral with a polarity from -0.1 to 0.1. Texts of ten characters or fewer get no row.
+    """
     tables = Views(spark, data_dir)
     reviews = tables.staged_reviews(for_text_work=True)
     scores = analyze.store_sentiment(reviews, tables.read("lexicon"), Warehouse.in_scratch(spark))
@@ -70,7 +76,10 @@ ANALYZE_SENTIMENT_SQL = (
 
 
 def update_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sentiment table after a first load of the earlier runs and an update that scores only what it lacks."""
+    """The sentiment table after a first load of the earlier runs and an update that scores only what it lacks.
+
+    ``load_no`` tells which of the two loads added a row.
+    """
     tables = Views(spark, data_dir)
     reviews, lexicon = tables.staged_reviews(for_text_work=True), tables.read("lexicon")
     table = analyze.sentiment_loads(spark, scratch.new_folder(spark, "sentiment"))
@@ -87,7 +96,10 @@ FROM ({ANALYZED_REVIEWS_SQL})
 
 
 def rating_sentiment_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stars against the sentiment of the text alone, to see where the lexicon fails."""
+    """Stars against the sentiment of the text alone, to see where the lexicon fails.
+
+    One row per rating and ``text_label``. ``share`` is its part of all reviews with that rating.
+    """
     return sentiment.rating_agreement(Views(spark, data_dir).analyzed_reviews())
 
 
@@ -100,7 +112,10 @@ FROM ({ANALYZED_REVIEWS_SQL}) GROUP BY rating, text_label
 
 
 def learn_word_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Polarities derived from the stars for frequent words that the lexicon lacks, such as French ones."""
+    """Polarities derived from the stars for frequent words that the lexicon lacks, such as French ones.
+
+    A word needs ten rated reviews. The result is a list of candidates for the lexicon.
+    """
     tables = Views(spark, data_dir)
     known = tables.read("lexicon").select("word").unionByName(tables.read("stop_words").select("word"))
     return learned_sentiment.word_polarities(tables.reviews_for_text_work(), known)
@@ -117,7 +132,10 @@ GROUP BY word HAVING count(*) >= 10
 
 
 def classify_review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest run's reviews labelled from their text alone, by a model trained on the stars of earlier runs."""
+    """The newest run's reviews labelled from their text alone, by a model trained on the stars of earlier runs.
+
+    It needs no lexicon, so it also works for the French and Arabic reviews.
+    """
     tables = Views(spark, data_dir)
     is_new = in_newest_run(tables.read("raw_reviews"))
     reviews = tables.reviews_for_text_work().where(sentiment.is_scorable())

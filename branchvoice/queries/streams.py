@@ -1,28 +1,38 @@
 """Queries that run a streaming job over the files of an input table and return what it stored."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchvoice.operators import dedup, pages
+from branchvoice.operators.dedup import VISIT_KEY
 from branchvoice.queries.cleaning import DATED_REVIEWS_SQL, HAS_LETTERS_SQL, LAST_LOOKUPS_SQL
 from branchvoice.queries.sentiment import ANALYZED_REVIEWS_SQL
 from branchvoice.queries.staging import LOAD_STAGING_REVIEWS_SQL
-from branchvoice.queries.views import Views
 from branchvoice.sources import scratch
-from branchvoice.streaming import monitoring, places, reviews
+from branchvoice.sources.inputs import InputTables
+from branchvoice.streaming import catalog
+from branchvoice.streaming.job import StreamJob
+
+
+def _run_to_end(start: Callable[[InputTables, str], StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
+    return start(InputTables(spark, data_dir), scratch.new_folder(spark, "stream")).finish()
 
 
 def stream_ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reviews extracted from pages as they are saved, each appended exactly once."""
-    tables = Views(spark, data_dir)
-    branches = scratch.stored(pages.collect_branches(tables.read("saved_pages")))
-    return reviews.ingest_reviews(tables.stream("saved_pages"), branches, scratch.new_folder(spark, "stream")).finish()
+    """The reviews extracted from pages as they are saved, each appended exactly once.
+
+    The rows are those of the batch job, however the pages are split into batches.
+    """
+    return _run_to_end(catalog.ingest_reviews, spark, data_dir)
 
 
 def stream_clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What became of each arriving review: accepted with its cleaned values, or set aside."""
-    tables, folder = Views(spark, data_dir), scratch.new_folder(spark, "stream")
-    judged = reviews.clean_reviews(tables.stream("raw_reviews"), scratch.stored(tables.addresses()), folder).finish()
+    """What became of each arriving review: accepted with its cleaned values, or set aside.
+
+    ``outcome`` is ``accepted``, ``invalid_text`` or ``constraint``.
+    """
+    judged = _run_to_end(catalog.clean_reviews, spark, data_dir)
     values = ("branch_address", "reviewer_name", "rating", "review_date_normalized")
     accepted = F.col("outcome") == "accepted"
     return judged.select("review_id", "outcome", *[F.when(accepted, F.col(name)).alias(name) for name in values])
@@ -38,15 +48,20 @@ LEFT JOIN ({LOAD_STAGING_REVIEWS_SQL}) USING (review_id)
 
 
 def stream_dedup_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The arriving reviews without empty ones and without repeats, also across batches."""
-    job = reviews.dedup_reviews(Views(spark, data_dir).stream("raw_reviews"), scratch.new_folder(spark, "stream"))
-    return job.finish().select(*dedup.VISIT_KEY, "reviewer_name", "rating", "review_date", "text_start", "review_id")
+    """The arriving reviews without empty ones and without repeats, also across batches.
+
+    ``review_id`` is that of whichever copy came first.
+    """
+    distinct = _run_to_end(catalog.dedup_reviews, spark, data_dir)
+    return distinct.select(*VISIT_KEY, "reviewer_name", "rating", "review_date", "text_start", "review_id")
 
 
 def stream_latest_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest address and phone of every place, kept current from the stream of lookups."""
-    lookups = Views(spark, data_dir).stream("place_details")
-    return places.latest_places(lookups, scratch.new_folder(spark, "stream")).finish()
+    """The latest address and phone of every place, kept current from the stream of lookups.
+
+    A failed lookup replaces the address, so ``last_good_address`` keeps the last one that was found.
+    """
+    return _run_to_end(catalog.latest_places, spark, data_dir)
 
 
 STREAM_LATEST_PLACES_SQL = f"""
@@ -58,9 +73,11 @@ FROM ({LAST_LOOKUPS_SQL}) p WHERE url IS NOT NULL
 
 
 def stream_match_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Arriving listings paired with the lookups made for them in the week after their run began."""
-    tables, folder = Views(spark, data_dir), scratch.new_folder(spark, "stream")
-    return places.match_lookups(tables.stream("raw_branches"), tables.stream("place_details"), folder).finish()
+    """Arriving listings paired with the lookups made for them in the week after their run began.
+
+    Either side may arrive first. Rows without a partner are not returned.
+    """
+    return _run_to_end(catalog.match_lookups, spark, data_dir)
 
 
 STREAM_MATCH_LOOKUPS_SQL = r"""
@@ -73,8 +90,7 @@ WHERE regexp_full_match(run_id, '\d{8}_\d{6}') AND scraped_at >= run_start AND s
 
 def stream_branch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each branch's review count, mean rating and first and last review date, kept current as reviews arrive."""
-    arriving = Views(spark, data_dir).stream("raw_reviews")
-    return monitoring.branch_stats(arriving, scratch.new_folder(spark, "stream")).finish()
+    return _run_to_end(catalog.branch_stats, spark, data_dir)
 
 
 STREAM_BRANCH_STATS_SQL = f"""
@@ -86,8 +102,7 @@ FROM ({DATED_REVIEWS_SQL}) WHERE {HAS_LETTERS_SQL} AND bank_name || branch_name
 
 def stream_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment counts per bank and day of collection, kept current as reviews arrive."""
-    tables, folder = Views(spark, data_dir), scratch.new_folder(spark, "stream")
-    return monitoring.daily_sentiment(tables.stream("raw_reviews"), tables.read("lexicon"), folder).finish()
+    return _run_to_end(catalog.daily_sentiment, spark, data_dir)
 
 
 STREAM_DAILY_SENTIMENT_SQL = f"""
@@ -100,9 +115,11 @@ FROM ({ANALYZED_REVIEWS_SQL}) WHERE scraped_at IS NOT NULL GROUP BY ALL
 
 
 def stream_low_rating_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The branches and fortnights in which most collected reviews have one or two stars."""
-    arriving = Views(spark, data_dir).stream("raw_reviews")
-    return monitoring.low_rating_alerts(arriving, scratch.new_folder(spark, "stream")).finish()
+    """The branches and fortnights in which most collected reviews have one or two stars.
+
+    An alert needs ten ratings, four fifths of them low. Fortnights start on every Sunday, so they overlap.
+    """
+    return _run_to_end(catalog.low_rating_alerts, spark, data_dir)
 
 
 STREAM_LOW_RATING_ALERTS_SQL = """

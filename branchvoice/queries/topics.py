@@ -15,7 +15,10 @@ from branchvoice.sources.warehouse import Warehouse
 
 
 def preprocess_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each review's text as topic models read it: the lemmas of its tokens, without short words and stop words."""
+    """Each review's text as topic models read it: the lemmas of its tokens, without short words and stop words.
+
+    One row per staged review of more than twenty characters.
+    """
     return Views(spark, data_dir).corpus().select("review_id", "processed_text", "token_count")
 
 
@@ -43,7 +46,10 @@ FROM (
 
 
 def topic_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred most frequent words and word pairs, which the topic model is built from."""
+    """The hundred most frequent words and word pairs, which the topic model is built from.
+
+    Words and pairs compete for the same places. ``term_index`` numbers the chosen ones in code point order.
+    """
     return terms.vocabulary_table(Views(spark, data_dir).corpus())
 
 
@@ -69,28 +75,40 @@ FROM ({TERM_OCCURRENCES_SQL}) JOIN ({TOPIC_VOCABULARY_SQL}) USING (term) GROUP B
 
 
 def extract_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fifteen topics learned from all reviews, each described by its ten heaviest terms."""
+    """Fifteen topics learned from all reviews, each described by its ten heaviest terms.
+
+    The fit is seeded, but the topics' numbers have no meaning beyond it.
+    """
     warehouse = Warehouse.in_scratch(spark)
     analyze.extract_topics(Views(spark, data_dir).corpus(), warehouse, RUN_TIME)
     return warehouse.read("topics").select("sentiment_filter", *schemas.TOPIC_DESCRIPTION)
 
 
 def assign_review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each review's most probable topic, with its probability and its top words."""
+    """Each review's most probable topic, with its probability and its top words.
+
+    A review without any vocabulary term fits all topics equally, and gets topic 0.
+    """
     warehouse = Warehouse.in_scratch(spark)
     model = analyze.assign_topics(Views(spark, data_dir).corpus(), warehouse)
     return warehouse.read("review_topics").withColumn("top_words", model.top_words(F.col("primary_topic")))
 
 
 def topics_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly topic job: separate topics for the positive reviews, the negative ones and all of them."""
+    """The weekly topic job: separate topics for the positive reviews, the negative ones and all of them.
+
+    The slices, named in ``sentiment_filter``, have ten, ten and fifteen topics, each over a vocabulary of its own.
+    """
     tables, warehouse = Views(spark, data_dir), Warehouse.in_scratch(spark)
     analyze.weekly_topics(tables.corpus(tables.analyzed_reviews()), warehouse, RUN_TIME)
     return warehouse.read("topics").select("sentiment_filter", *schemas.TOPIC_DESCRIPTION)
 
 
 def topic_mix_by_bank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each bank's reviews are about, and how many of them are negative, under one model for all banks."""
+    """What each bank's reviews are about, and how many of them are negative, under one model for all banks.
+
+    Every bank has a row for every topic, so that charts line up.
+    """
     tables = Views(spark, data_dir)
     labelled = tables.corpus(tables.analyzed_reviews())
     corpus = scratch.stored(labelled.select("review_id", "bank_name", "sentiment_label", "processed_text"))
@@ -99,7 +117,11 @@ def topic_mix_by_bank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_saved_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All reviews assigned by a saved model of the earlier runs, so that topic numbers keep their meaning."""
+    """All reviews assigned by a saved model of the earlier runs, so that topic numbers keep their meaning.
+
+    ``is_new`` marks the newest run. If its ``known_terms`` fall, the vocabulary is ageing and the model is due for a
+    refit.
+    """
     tables, folder = Views(spark, data_dir), scratch.new_folder(spark, "model")
     is_new = in_newest_run(tables.read("raw_reviews")).alias("is_new")
     corpus = scratch.stored(tables.corpus().select("review_id", is_new, "processed_text"))
@@ -108,19 +130,29 @@ def apply_saved_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def choose_topic_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Topic models of several sizes compared on held-out reviews, with the size to use marked as recommended."""
+    """Topic models of several sizes compared on held-out reviews, with the size to use marked as recommended.
+
+    One row per size. A lower ``perplexity`` means that unseen reviews are predicted better.
+    """
     with scratch.cached(preprocess_review_text(spark, data_dir)) as corpus:
         return topic_selection.compare_topic_counts(corpus)
 
 
 def track_topics_across_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each weekly run's topics matched to those of earlier runs, with new, merged and vanished themes flagged."""
+    """Each weekly run's topics matched to those of earlier runs, with new, merged and vanished themes flagged.
+
+    The input holds no stored topics, so each run is fitted first.
+    :func:`branchvoice.operators.topic_tracking.track_topics` explains each ``status``.
+    """
     with scratch.cached(Views(spark, data_dir).corpus().select("review_id", "run_id", "processed_text")) as corpus:
         return topic_tracking.track_topics(analyze.topics_per_run(corpus))
 
 
 def complaint_terms_by_bank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten terms that most set each bank's negative reviews apart from those of all banks."""
+    """The ten terms that most set each bank's negative reviews apart from those of all banks.
+
+    Terms are ranked by how far their ``complaints`` exceed what is ``expected`` of a bank with as many complaints.
+    """
     tables = Views(spark, data_dir)
     negative = where_computed(tables.analyzed_reviews(), F.col("sentiment_label") == sentiment.NEGATIVE)
     return terms.distinctive_terms(tables.corpus(negative)).withColumnRenamed("reviews", "complaints")

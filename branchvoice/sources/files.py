@@ -29,12 +29,10 @@ def require(spark: SparkSession, path: str, what: str) -> str:
     return path
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside ``folder``, sorted; none if the folder is absent."""
+def count_entries(spark: SparkSession, folder: str) -> int:
+    """How many files and folders lie directly inside ``folder``; none if it is absent."""
     system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    return len(system.listStatus(location)) if system.exists(location) else 0
 
 
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:

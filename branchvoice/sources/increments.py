@@ -23,7 +23,7 @@ class AppendTable:
     schema: schemas.Schema
 
     def batch_count(self) -> int:
-        return len(files.list_names(self.spark, f"{self.path}/_batches"))
+        return files.count_entries(self.spark, f"{self.path}/_batches")
 
     def read(self) -> DataFrame:
         return self._scan(range(self.batch_count())).drop("batch")
@@ -48,7 +48,7 @@ class AppendTable:
         if not batches:
             return local_table(self.spark, [], schema)
         reader = self.spark.read.schema(schemas.ddl(schema)).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/batch={batch}" for batch in batches])
+        return reader.parquet(f"{self.path}/batch={{{','.join(map(str, batches))}}}")
 
 
 @dataclass(frozen=True)

@@ -1,3 +1,4 @@
+import json
 from pathlib import Path
 
 import pytest
@@ -123,18 +124,22 @@ def test_the_stages_run_one_by_one_from_the_command_line(spark, tmp_path, caplog
     write_export(tmp_path / f"exports/final_bank_reviews_{RUNS[0]}.csv", schemas.REVIEW_FIELDS, reviews)
 
     source, output = ["--input", tables], ["--output", str(tmp_path / "out")]
-    stage = [*output, "--prefix", "command_line_", "--run-time", "2025-06-04T12:00"]
+    run = [*output, "--run-time", "2025-06-04T12:00"]
+    stage = [*run, "--prefix", "command_line_"]
     cli.main(["clean", *source, "--exports", str(tmp_path / "exports"), *output])
-    for command in (["load", *stage], ["analyze", *source, *stage], ["model", *stage], ["check", *output]):
+    for command in (["load", *stage], ["analyze", *source, *stage], ["model", *stage], ["check", *run]):
         cli.main(command)
     cli.main(["publish", *output])
     cli.main(["merge", *source, *output])
+    cli.main(["stream", "branch_stats", *source, *output])
 
     star = "command_line_warehouse.fact_reviews JOIN command_line_warehouse.dim_branch USING (branch_id)"
     cities = spark.sql(f"SELECT city, count(*), max(polarity_score) FROM {star} GROUP BY city")
     assert cities.collect() == [("Rabat", 3, -0.3)]
     assert "Published 3 rows to fact_reviews" in caplog.text
-    assert Path(tmp_path, "out/history/reviews").exists()
+    assert json.loads(Path(tmp_path, "out/checks/20250604_120000.json").read_text())["fact_rows"] == 3
+    assert spark.read.parquet(str(tmp_path / "out/history/reviews")).count() == 3
+    assert spark.read.parquet(str(tmp_path / "out/streams/branch_stats/branches")).first().review_count == 3
 
 
 def test_queries_can_be_listed_and_saved_from_the_command_line(spark, small_dir, tmp_path, capsys):
