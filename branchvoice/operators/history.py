@@ -37,6 +37,7 @@ BRANCH_VERSIONS = {
     "from_run_id": "string",
     "to_run_id": "string",
     "is_current": "boolean",
+    "run_ids": "array<string>",
 }
 
 
@@ -98,32 +99,35 @@ def current_branch_changes(current: DataFrame, branches: DataFrame) -> DataFrame
 
 
 def branch_version_changes(versions: DataFrame, branches: DataFrame) -> DataFrame:
-    """The versions that later runs open, and those they close. Runs must be merged in ascending order.
+    """The versions that ``branches`` open, extend, close or renumber.
 
-    A branch's window holds its current version and one row per new run, however often it was listed.
+    Each version remembers the runs that saw it, so a visit that arrives weeks late still finds its place. Versions
+    that ended before the earliest arriving run are not touched, and a branch's window holds one row per run since.
     """
-    current = versions.where("is_current").drop("to_run_id", "is_current").withColumnRenamed("version_no", "stored_no")
-    arrived = _listing_per_run(branches).select(*BRANCH, *BRANCH_VALUES, F.col("run_id").alias("from_run_id"))
-    in_order = Window.partitionBy(*BRANCH).orderBy("from_run_id", "stored_no")
-    whole_branch = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    is_stored = F.col("stored_no").isNotNull()
-    stored_since = F.max(F.when(is_stored, F.col("from_run_id"))).over(whole_branch)
-    timeline = current.unionByName(arrived, allowMissingColumns=True).withColumn("stored_since", stored_since)
-    unmerged = timeline.where(is_stored | F.coalesce(F.col("from_run_id") > F.col("stored_since"), F.lit(True)))
+    earliest = branches.agg(F.min("run_id")).scalar()
+    open_to_change = versions.where(F.col("is_current") | (F.col("to_run_id") >= earliest))
+    stored_runs = open_to_change.select(
+        *BRANCH, *BRANCH_VALUES, F.explode("run_ids").alias("run_id"), F.struct(*BRANCH_VERSIONS).alias("stored")
+    )
+    arrived = _listing_per_run(branches).select(*BRANCH, *BRANCH_VALUES, "run_id")
+    sightings = stored_runs.unionByName(arrived, allowMissingColumns=True)
 
+    in_order = Window.partitionBy(*BRANCH).orderBy("run_id", F.col("stored").isNull())
+    merged_before = F.col("run_id").eqNullSafe(F.lag("run_id").over(in_order))
+    timeline = sightings.withColumn("merged_before", merged_before).where(~F.col("merged_before"))
     values = F.struct(*BRANCH_VALUES)
-    starts = unmerged.withColumn("differs", ~values.eqNullSafe(F.lag(values).over(in_order))).where("differs")
-    next_start = F.lead("from_run_id").over(in_order)
-    first_no = F.coalesce(F.max("stored_no").over(whole_branch), F.lit(1))
-    spans = starts.withColumns(
-        {
-            "version_no": first_no + F.row_number().over(in_order) - 1,
-            "to_run_id": next_start,
-            "is_current": next_start.isNull(),
-        }
+    marked = timeline.withColumn("opens", ~values.eqNullSafe(F.lag(values).over(in_order)))
+    untouched = F.coalesce(F.min("stored.version_no").over(Window.partitionBy(*BRANCH)), F.lit(1)) - 1
+    numbered = marked.withColumn("version_no", (untouched + F.count_if("opens").over(in_order)).cast("int"))
+
+    rebuilt = numbered.groupBy(*BRANCH, "version_no", *BRANCH_VALUES).agg(
+        F.min("run_id").alias("from_run_id"),
+        F.sort_array(F.collect_list("run_id")).alias("run_ids"),
+        F.min_by("stored", "run_id").alias("stored"),
     )
-    return spans.where(~(is_stored & F.col("is_current"))).select(*BRANCH_VERSIONS)
+    next_start = F.lead("from_run_id").over(Window.partitionBy(*BRANCH).orderBy("version_no"))
+    spans = rebuilt.withColumns({"to_run_id": next_start, "is_current": next_start.isNull()})
+    return spans.where(~F.struct(*BRANCH_VERSIONS).eqNullSafe(F.col("stored"))).select(*BRANCH_VERSIONS)
 
 
 def _listing_per_run(branches: DataFrame) -> DataFrame:

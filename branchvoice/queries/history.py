@@ -63,7 +63,7 @@ def branch_history(spark: SparkSession, data_dir: str) -> DataFrame:
     A version lasts from ``from_run_id`` until ``to_run_id``, which starts the next. Missing a run ends none.
     """
     table = merge.branch_versions(spark, scratch.new_folder(spark, "branch_versions"))
-    return _merge_all_runs(table, InputTables(spark, data_dir).read("raw_branches"))
+    return _merge_all_runs(table, InputTables(spark, data_dir).read("raw_branches")).drop("run_ids")
 
 
 BRANCH_HISTORY_SQL = f"""

@@ -10,12 +10,13 @@ from branchvoice.queries.sentiment import ANALYZED_REVIEWS_SQL
 from branchvoice.session import run_together
 from tests.compare import records, run_sql
 
+ASSIGNING = ("topics_by_sentiment", "assign_review_topics", "topic_mix_by_bank", "apply_saved_topic_model")
+
 
 @pytest.fixture(scope="module")
 def results(spark, medium_dir):
-    names = ("topics_by_sentiment", "assign_review_topics", "topic_mix_by_bank", "apply_saved_topic_model")
-    jobs = [lambda name=name: records(getattr(queries, name)(spark, medium_dir)) for name in names]
-    return dict(zip(names, run_together(spark, *jobs)))
+    jobs = [lambda name=name: records(getattr(queries, name)(spark, medium_dir)) for name in ASSIGNING]
+    return dict(zip(ASSIGNING, run_together(spark, *jobs)))
 
 
 @pytest.fixture(scope="module")
@@ -64,3 +65,8 @@ def test_the_saved_model_tells_new_reviews_apart(results, reviews):
     new = [row for row in results["apply_saved_topic_model"] if row["is_new"]]
     assert {row["review_id"] for row in new} == {row["review_id"] for row in reviews if row["run_id"] == newest}
     assert len({row["primary_topic"] for row in new}) >= 8
+
+
+@pytest.mark.parametrize("name", [*ASSIGNING, "extract_topics", "track_topics_across_runs"])
+def test_no_reviews_give_no_topics(spark, empty_dir, name):
+    assert getattr(queries, name)(spark, empty_dir).collect() == []
