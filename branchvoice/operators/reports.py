@@ -1,4 +1,7 @@
-"""Reports on banks and branches. Each reduces the reviews to one row per group before any window sees them."""
+"""Reports on banks and branches. Each reduces the reviews to one row per group before any window sees them.
+
+Those that take ``facts`` expect them as :func:`branchvoice.operators.star_schema.describe_facts` returns them.
+"""
 
 from datetime import datetime
 
@@ -18,6 +21,12 @@ def _stars() -> Column:
     return F.when(is_star_rating(F.col("rating")), F.col("rating"))
 
 
+def _count_facts(label: str | None = None) -> Column:
+    """Aggregate: the number of facts, or of those that carry ``label``."""
+    weight = F.col("weight")
+    return F.sum(F.when(F.col("sentiment_label") == label, weight).otherwise(0) if label else weight)
+
+
 def monthly_trend(labelled: DataFrame) -> DataFrame:
     """Per bank and month: reviews, share of negative ones and mean rating, also over the trailing twelve months."""
     dated = where_computed(labelled, F.col(REVIEW_DAY).isNotNull())
@@ -42,6 +51,7 @@ def monthly_trend(labelled: DataFrame) -> DataFrame:
 
 def daily_volume(reviews: DataFrame, calendar: DataFrame) -> DataFrame:
     """Every day of ``calendar`` with the number and mean rating of its reviews, quiet days included."""
+    # A key that is never null keeps the join from adding a null check, which would work out every date again.
     days = reviews.groupBy(F.coalesce(dates.date_key(F.col(REVIEW_DAY)), F.lit(0)).alias("date_id"))
     volume = days.agg(F.count("*").alias("reviews"), F.avg(_stars()).alias("avg_rating"))
     return calendar.join(volume, "date_id", "left").fillna({"reviews": 0})
@@ -54,11 +64,11 @@ def bank_city_cube(facts: DataFrame, run_time: datetime) -> DataFrame:
     """
     year = F.when(dates.in_calendar(F.col(REVIEW_DAY), run_time), F.year(REVIEW_DAY)).alias("review_year")
     per_reviewer = facts.groupBy("bank_name", "city", year, "reviewer_name").agg(
-        F.count("*").alias("reviews"),
-        F.sum(_stars()).alias("stars"),
-        F.count(_stars()).alias("rated"),
-        count_label(POSITIVE).alias("positive"),
-        count_label(NEGATIVE).alias("negative"),
+        _count_facts().alias("reviews"),
+        F.sum(_stars() * F.col("weight")).alias("stars"),
+        F.sum(F.when(_stars().isNotNull(), F.col("weight"))).alias("rated"),
+        _count_facts(POSITIVE).alias("positive"),
+        _count_facts(NEGATIVE).alias("negative"),
     )
     axes = ["bank_name", "city", "review_year"]
     cube = per_reviewer.cube(*axes).agg(
@@ -77,10 +87,8 @@ def fiscal_scorecard(facts: DataFrame, run_time: datetime) -> DataFrame:
     day = F.col(REVIEW_DAY)
     dated = where_computed(facts, dates.in_calendar(day, run_time))
     quarters = dated.groupBy("bank_name", F.year(day).alias("year"), dates.fiscal_quarter(day).alias("fiscal_quarter"))
-    scores = quarters.agg(
-        F.count("*").alias("reviews"),
-        ((count_label(POSITIVE) - count_label(NEGATIVE)) / F.count("*")).alias("net_sentiment"),
-    )
+    net_sentiment = (_count_facts(POSITIVE) - _count_facts(NEGATIVE)) / _count_facts()
+    scores = quarters.agg(_count_facts().alias("reviews"), net_sentiment.alias("net_sentiment"))
     rivals = Window.partitionBy("year", "fiscal_quarter").orderBy(F.desc("net_sentiment"))
     year_before = Window.partitionBy("bank_name", "fiscal_quarter").orderBy("year").rangeBetween(-1, -1)
     change = F.col("net_sentiment") - F.max("net_sentiment").over(year_before)
@@ -130,9 +138,9 @@ def bank_scorecard(banks: DataFrame, branches: DataFrame, facts: DataFrame) -> D
     """Each bank's main figures, with how many ``branches`` have a known city and how ``facts`` are labelled."""
     located = branches.groupBy("bank_name").agg(F.count_if(F.col("city") != UNKNOWN_CITY).alias("located_branches"))
     labelled = facts.groupBy("bank_name").agg(
-        F.count("*").alias("fact_rows"),
-        count_label(POSITIVE).alias("positive_rows"),
-        count_label(NEGATIVE).alias("negative_rows"),
+        _count_facts().alias("fact_rows"),
+        _count_facts(POSITIVE).alias("positive_rows"),
+        _count_facts(NEGATIVE).alias("negative_rows"),
     )
     figures = ["bank_name", "bank_id", "total_branches", "unique_locations", "total_reviews", "avg_review_rating"]
     return banks.select(figures).join(located, "bank_name", "left").join(labelled, "bank_name", "left").fillna(0)

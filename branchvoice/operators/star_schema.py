@@ -125,14 +125,17 @@ def fact_reviews(
     return facts.withColumns(derived).select(*schemas.FACT_REVIEWS)
 
 
-def reviews_per_listing(reviews: DataFrame, branches: DataFrame) -> DataFrame:
-    """The grain of the fact table without its keys: each review once per matching listing, with that one's ``city``."""
-    cities = with_location(distinct_listings(branches)).select(*BRANCH_KEY, "city")
+def weigh_reviews(reviews: DataFrame, branches: DataFrame) -> DataFrame:
+    """What :func:`describe_facts` gives, straight from staged rows and without repeating a review for each listing.
+
+    A review appears once per ``city`` of its branch's listings, with the number of facts it stands for as ``weight``.
+    """
+    cities = with_location(distinct_listings(branches)).groupBy(*BRANCH_KEY, "city").agg(F.count("*").alias("weight"))
     return join_lookup(reviews, cities, BRANCH_KEY, "inner", ["review_id"])
 
 
 def describe_facts(facts: DataFrame, branches: DataFrame, labels: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Stored facts with bank, city, label and date in place of their keys, as the reports take them."""
+    """Stored facts with bank, city, label and date beside their keys and a ``weight`` of 1, for the reports."""
     described = facts
     for dimension, key, attributes in (
         (labels, "sentiment_id", ["sentiment_label"]),
@@ -140,7 +143,7 @@ def describe_facts(facts: DataFrame, branches: DataFrame, labels: DataFrame, cal
         (branches, "branch_id", ["bank_name", "city"]),
     ):
         described = join_lookup(described, dimension.select(key, *attributes), [key], "left", ["review_id"], facts)
-    return described.fillna({"sentiment_label": NEUTRAL})
+    return described.fillna({"sentiment_label": NEUTRAL}).withColumn("weight", F.lit(1))
 
 
 def _audit(run_time: datetime) -> dict[str, Column]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchvoice.functions.dates import instant
-from branchvoice.operators import cleaning, collection, enrichment, quality, staging, star_schema
+from branchvoice.operators import cleaning, collection, enrichment, quality, staging
 from branchvoice.plans import ingest
 from branchvoice.queries.cleaning import ADDRESS_MAP_SQL, DEDUP_BRANCHES_SQL, HAS_LETTERS_SQL, WHITE_SPACE_SQL
 from branchvoice.queries.sentiment import ANALYZED_REVIEWS_SQL
@@ -167,8 +167,8 @@ def check_review_count(spark: SparkSession, data_dir: str) -> DataFrame:
     Always one row. A load that is too small shows in ``status``; nothing is raised.
     """
     tables = Views(spark, data_dir)
-    facts = star_schema.reviews_per_listing(tables.staged_reviews(), tables.staged_branches())
-    return quality.check_review_count(facts.withColumn("loaded_at", instant(RUN_TIME)), RUN_TIME)
+    facts = quality.facts_per_branch(tables.staged_branches(), tables.staged_reviews(), RUN_TIME)
+    return quality.check_review_count(facts.withColumn("loaded_at", instant(RUN_TIME)), RUN_TIME, weight="fact_rows")
 
 
 CHECK_REVIEW_COUNT_SQL = f"SELECT {RUN_TIME_SQL}::DATE AS check_date, * FROM ({FACT_COUNT_SQL})"
@@ -196,7 +196,8 @@ def reconcile_fact_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     listings.
     """
     tables = Views(spark, data_dir)
-    return quality.reconcile_facts(tables.staged_branches(), tables.staged_reviews(), RUN_TIME)
+    facts = quality.facts_per_branch(tables.staged_branches(), tables.staged_reviews(), RUN_TIME)
+    return quality.reconcile_facts(facts)
 
 
 RECONCILE_FACT_REVIEWS_SQL = f"""

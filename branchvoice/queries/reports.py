@@ -102,7 +102,7 @@ LEFT JOIN quarters p ON p.bank_name = q.bank_name AND p.fiscal_quarter = q.fisca
 
 def _described_facts(tables: Views) -> DataFrame:
     """What :func:`branchvoice.plans.model.described_facts` reads from a warehouse, without building one."""
-    return star_schema.reviews_per_listing(tables.labelled_reviews(), tables.staged_branches())
+    return star_schema.weigh_reviews(tables.labelled_reviews(), tables.staged_branches())
 
 
 def branch_ranking_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
