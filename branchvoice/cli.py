@@ -7,8 +7,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from branchvoice.functions.export_names import DATASETS
 from branchvoice.functions.text import ANY_LETTERS, ASCII_LETTERS
-from branchvoice.operators.exports import DATASETS
 from branchvoice.plans import analyze, clean, ingest, load, merge, model, publish, refresh
 from branchvoice.queries.catalog import all_queries
 from branchvoice.session import build_session

@@ -26,6 +26,11 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
+def digest(*parts: Column | str) -> Column:
+    """A short, never null key that stands for ``parts``, for keys that are long or may hold nulls."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*parts), {"ignoreNullFields": "true"}), 256))
+
+
 def first_case(cases: Iterable[tuple[Column, Any]], default: Any = None) -> Column:
     """The result of the first case whose condition holds, else ``default``."""
     (condition, result), *others = cases

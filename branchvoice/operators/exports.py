@@ -1,28 +1,17 @@
 """Typed rows from the records of raw CSV exports (``record_id``, ``file_name``, ``csv_text``)."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from branchvoice import schemas
 from branchvoice.functions import csv_fields
-from branchvoice.functions.dates import RUN_ID
+from branchvoice.functions.export_names import DATASETS, dataset_of, final_name, name_parts
 from branchvoice.functions.values import first_case
 
-# A file that mentions both datasets holds the first.
-DATASETS = {"branches": schemas.BRANCH_FIELDS, "reviews": schemas.REVIEW_FIELDS}
-STANDARD_NAME = rf"\A(final|progress)_bank_(?:branches|reviews)_({RUN_ID})\.csv\z"
 HEADER = r'\A(?:bank_name|"bank_name"),'
 
 
 def final_file(records: DataFrame, dataset: str, run_id: str) -> DataFrame:
-    """The records of the file that a run wrote for ``dataset`` when it ended."""
-    return records.where(F.col("file_name") == f"final_bank_{dataset}_{run_id}.csv")
-
-
-def dataset_of(file_name: Column) -> Column:
-    """Which dataset a file holds, going by its name; null for an unrelated file."""
-    mentioned = first_case((F.lower(file_name).contains(dataset), dataset) for dataset in DATASETS)
-    return F.when(file_name.endswith(".csv"), mentioned)
+    return records.where(F.col("file_name") == final_name(dataset, run_id))
 
 
 def parse_records(records: DataFrame, dataset: str) -> DataFrame:
@@ -49,7 +38,8 @@ def malformed_records(records: DataFrame, dataset: str) -> DataFrame:
 
 def complete_runs(files: DataFrame) -> DataFrame:
     """The ``run_id`` of every run that has a final file for both datasets."""
-    finals = _with_name_parts(files.select("file_name").distinct()).where(F.col("status") == "final")
+    named = files.select("file_name").distinct().withColumns(name_parts(F.col("file_name")))
+    finals = named.where(F.col("status") == "final")
     return finals.groupBy("run_id").count().where(F.col("count") == len(DATASETS)).select("run_id")
 
 
@@ -65,15 +55,10 @@ def inventory(records: DataFrame) -> DataFrame:
     )
     latest = complete_runs(records).agg(F.max("run_id")).scalar()
     selected = F.coalesce((F.col("status") == "final") & (F.col("run_id") == latest), F.lit(False))
-    return _with_name_parts(files).select(
+    return files.withColumns(name_parts(F.col("file_name"))).select(
         "file_name", "dataset", "status", "run_id", "records", "malformed", selected.alias("selected")
     )
 
 
 def _of_dataset(records: DataFrame, dataset: str) -> DataFrame:
     return records.where(dataset_of(F.col("file_name")) == dataset)
-
-
-def _with_name_parts(files: DataFrame) -> DataFrame:
-    status, run_id = (F.nullif(F.regexp_extract("file_name", STANDARD_NAME, part), F.lit("")) for part in (1, 2))
-    return files.withColumns({"status": status, "run_id": run_id})

@@ -11,6 +11,7 @@ from branchvoice import schemas
 from branchvoice.functions.dates import date_from_age
 from branchvoice.functions.numbers import without_nan
 from branchvoice.functions.text import text_start
+from branchvoice.functions.values import digest
 from branchvoice.operators import dedup
 from branchvoice.operators.numbering import number_rows
 from branchvoice.operators.rows import first_per_key
@@ -20,6 +21,7 @@ BRANCH_VALUES = ["branch_name", "address", "rating", "review_count"]
 REVIEW = [*BRANCH, "reviewer_name", "text_start"]
 
 REVIEW_HISTORY = {
+    "review_key": "binary",
     **dict.fromkeys(REVIEW, "string"),
     "first": "struct<run_id string, review_id bigint, posted_on date>",
     "last": "struct<run_id string, review_id bigint, rating double, review_text string>",
@@ -47,24 +49,26 @@ def review_history_changes(history: DataFrame, reviews: DataFrame) -> DataFrame:
     A row keeps its first and last sighting and its runs, one entry per week at most. Least, greatest and union don't
     mind order or repeats, so runs may be merged late, in parts or twice.
     """
-    posted_on = date_from_age(F.col("review_date"), F.col("scraped_at"))
-    sightings = reviews.withColumns(
-        {"text_start": text_start(F.col("review_text")), "rating": without_nan(F.col("rating")), "posted_on": posted_on}
-    )
-    seen = sightings.groupBy(*REVIEW).agg(
+    derived = {
+        "text_start": text_start(F.col("review_text")),
+        "rating": without_nan(F.col("rating")),
+        "posted_on": date_from_age(F.col("review_date"), F.col("scraped_at")),
+    }
+    sightings = reviews.withColumns(derived).withColumn("review_key", digest(*REVIEW))
+    seen = sightings.groupBy("review_key").agg(
+        *[F.first(name).alias(name) for name in REVIEW],
         F.min(F.struct("run_id", "review_id", "posted_on")).alias("first"),
         F.max(F.struct("run_id", "review_id", "rating", "review_text")).alias("last"),
         F.collect_set("run_id").alias("run_ids"),
     )
-    same_review = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in REVIEW]
     merged = F.struct(
         F.least("new.first", "old.first").alias("first"),
         F.greatest("new.last", "old.last").alias("last"),
         F.sort_array(F.array_union("new.run_ids", F.coalesce("old.run_ids", F.array()))).alias("run_ids"),
     )
-    joined = seen.alias("new").join(history.alias("old"), same_review, "left").withColumn("merged", merged)
+    joined = seen.alias("new").join(history.alias("old"), "review_key", "left").withColumn("merged", merged)
     altered = joined.where(F.col("merged") != F.struct("old.first", "old.last", "old.run_ids"))
-    return altered.select(*[f"new.{name}" for name in REVIEW], "merged.*")
+    return altered.select("review_key", *[f"new.{name}" for name in REVIEW], "merged.*")
 
 
 def flatten_review_history(history: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ class MergedTable:
 
 def review_history(spark: SparkSession, path: str) -> MergedTable:
     """Every review ever seen, once, in its latest form. It takes raw reviews."""
-    table = KeyedTable(spark, path, history.REVIEW_HISTORY, tuple(history.REVIEW))
+    table = KeyedTable(spark, path, history.REVIEW_HISTORY, ("review_key",))
     return MergedTable(table, history.review_history_changes)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from branchvoice import schemas
 from branchvoice.functions.dates import RUN_ID
-from branchvoice.operators.exports import DATASETS, dataset_of
+from branchvoice.functions.export_names import DATASETS, dataset_of
 from branchvoice.sources import files
 from branchvoice.sources.snapshots import DOUBLED_QUOTES
 

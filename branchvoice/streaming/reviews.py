@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from branchvoice import schemas
 from branchvoice.functions.numbers import without_nan
 from branchvoice.functions.text import has_letters, text_start
+from branchvoice.functions.values import digest
 from branchvoice.operators import cleaning, dedup, staging
 from branchvoice.operators import pages as extraction
 from branchvoice.session import run_together
@@ -68,7 +69,9 @@ def dedup_reviews(reviews: DataFrame, folder: str, every: str | None = None) ->
     table = AppendTable(reviews.sparkSession, f"{folder}/reviews", DISTINCT_REVIEWS)
     # Adding zero turns -0.0 into 0.0, which would otherwise get another digest.
     meaningful = reviews.where(dedup.is_meaningful()).withColumn("rating", without_nan(F.col("rating")) + 0.0)
-    identity = F.to_json(F.struct(*dedup.VISIT_KEY, *dedup.review_identity()), {"ignoreNullFields": "true"})
-    marks = {"text_start": text_start(F.col("review_text")), "digest": F.unhex(F.sha2(identity, 224))}
+    marks = {
+        "text_start": text_start(F.col("review_text")),
+        "digest": digest(*dedup.VISIT_KEY, *dedup.review_identity()),
+    }
     distinct = drop_repeats(meaningful.withColumns(marks), "digest")
     return StreamJob(start(distinct, folder, table.write, "append", every), table.read)
