@@ -17,7 +17,10 @@ def is_star_rating(rating: Column) -> Column:
 
 
 def exact_mean(number: Column) -> Column:
-    """Aggregate: the mean in decimal arithmetic, which does not depend on the order of the rows."""
+    """Aggregate: the mean in decimal arithmetic, which does not depend on the order of the rows.
+
+    A value with more than fourteen digits before the point is no rating, and is left out like a null.
+    """
     return F.avg(number.try_cast(EXACT))
 
 

@@ -15,7 +15,8 @@ from branchvoice.sources.snapshots import DOUBLED_QUOTES
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the branch and review files in ``folder``, as :mod:`branchvoice.operators.exports` takes them.
 
-    Quoted fields may span lines, so each file is read by one task, and ``record_id`` follows its order.
+    Quoted fields may span lines, so each file is read by one task, and ``record_id`` follows its order. A record
+    that was cut off inside quotes runs on to the next quote, and all of that is one malformed record.
     """
     files.require(spark, folder, "export folder")
     records = reduce(DataFrame.unionByName, [_read_dataset(spark, folder, dataset) for dataset in DATASETS])
