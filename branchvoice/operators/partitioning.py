@@ -20,6 +20,7 @@ HOT_SHARE_OF_PARTITION = 0.25
 SLICES_PER_PARTITION = 16
 MIN_SLICES = 1024
 MIN_BYTES_PER_TASK = 128 << 10
+BYTES_PER_FIXED_PARTITION = 16 << 20
 
 
 def _settings(spark: SparkSession):
@@ -40,6 +41,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return _settings(spark).numShufflePartitions()
 
 
+def partitions_for(rows: DataFrame) -> int:
+    """A number of partitions that suits the size of ``rows``, for a layout that adaptive execution must not change."""
+    spark = rows.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // BYTES_PER_FIXED_PARTITION)
+    return min(wanted, shuffle_partitions(spark))
+
+
 def use_all_cores(rows: DataFrame, row_id: str) -> DataFrame:
     """Spread a table whose files are too small to give every core a task. Larger tables are not shuffled."""
     spark = rows.sparkSession

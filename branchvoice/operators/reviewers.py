@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from branchvoice.functions.numbers import exact_mean, is_star_rating
 from branchvoice.operators.dedup import has_named_reviewer
-from branchvoice.operators.partitioning import Salting, shuffle_partitions
+from branchvoice.operators.partitioning import Salting, partitions_for
 from branchvoice.sources import scratch
 
 SWEEPS = 10
@@ -74,6 +74,6 @@ def adjusted_ratings(reviews: DataFrame, sweeps: int = SWEEPS, shrinkage: float
 def _joiner(ratings: DataFrame, key: str, other: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Joins offsets to the ratings by ``key``. The ratings are salted, partitioned and cached once for all sweeps."""
     salting = Salting.measure(ratings, [key])
-    arranged = salting.split(ratings, [other]).repartition(shuffle_partitions(ratings.sparkSession), *salting.join_key)
+    arranged = salting.split(ratings, [other]).repartition(partitions_for(ratings), *salting.join_key)
     with scratch.cached(arranged):
         yield lambda offsets: arranged.join(salting.replicate(offsets).hint("shuffle_hash"), salting.join_key)
