@@ -18,13 +18,13 @@ BRANCH_NAMES = ["Centre"] * 14 + ['Gare "Nord", 2', "", None, "n" * 256]
 URLS = ["u1"] * 8 + ["u2"] * 4 + ["u3", "u4", "u5", "u6", "U1", "", None]
 ADDRESSES = [
     "1 Rue Atlas", "12 Bd Anfa, CASABLANCA 20250", "Rue du Professeur, Agadir", "BP 1234567, MEKNÈS",
-    " 12 bd anfa, casablanca 20250\n", "Address not found", " ", "", None,
+    "\u00a012 bd anfa, casablanca 20250\n", "Address not found", " ", "", None,
 ]
 PHONES = ["+999 1-1", "99911", "(999) 22", "999 33", "n/a", "٣٣", "", None, None, None]
 REVIEWERS = [*(f"Person {n}" for n in range(25)), "person 1", "Anonymous", "More", "NA", "", None, "r" * 256]
 RATINGS = [1.0] * 8 + [5.0] * 3 + [2.0, 3.0, 4.0, 0.0, 4.25, 1.005, 7.0, -1.0, math.nan, None]
 AGES = [
-    "today", " Yesterday\n", "yesterday at noon", "an hour ago", "45 minutes ago", "3 days ago", "2 WEEKS AGO",
+    "today", " Yesterday\n", "yesterday at noon", "an hour ago", "45 minutes ago", "3\u00a0days ago", "2 WEEKS AGO",
     "a month ago", "11  months", "a year ago", "2 years ago", "3 years ago", "4 years ago", "13 years ago",
     "500 years ago", "2024 years ago", "99999 years ago", "99999999999999999999 days ago", "0007 weekdays",
     "2 daysyear", "9 seconds ago", "2days ago", "Edited 2 years ago", "il y a 2 ans", "", None, "1 day " + "x" * 95,
@@ -34,15 +34,15 @@ TIMES = [
     datetime(2025, 3, 31, 0, 30, 0, 1), datetime(2025, 3, 12, 10), datetime(2024, 2, 29, 12), None,
 ]
 ODD_TEXTS = [
-    None, "", "  \n", "!!! ___", "👍👍👍", "été", "ok 12345", "خدمة سيئة", "None", "null", "a b c", "Very bad",
+    None, "", " \u2003\n", "!!! ___", "👍👍👍", "été", "ok 12345", "خدمة سيئة", "None", "null", "a b c", "Very bad",
     'She said "no", twice\\', "line one\r\nline two\rline three\n", "  padded on both sides  ", "# not a comment",
-    "nul \x00 bell \x07 and separator   inside", '"', '\\"', "﻿starts with a byte order mark",
+    "nul \x00 bell \x07 and separator \u2028 inside", '"', '\\"', "\ufeffstarts with a byte order mark",
     "x" * 50 + " first ending", "x" * 50 + " second ending", "😀" * 49 + "abc", "a-" * 3000 + "a",
     "slow queues " * 2000 + "great",
 ]
 VOCABULARY = (
     "good great bad slow fine fair plain well-run GÉNIAL pretty very slightly barely not isn't isn’t queues queue fees "
-    "mens ones those this pour très l'agence guichet counter staff card x-ray 2024 can't--stop café خدمة"
+    "mens ones those this pour très l'agence guichet counter staff card x-ray 2024 can't--stop cafe\u0301 خدمة"
 ).split()
 CSV_VALUES = {
     "rating": ["4.0", " +3 ", "4,2", "abc", "1e1", ".5", "5.", "N/A", "", "-0.25"],

@@ -30,7 +30,7 @@ def test_any_script_can_count_as_letters(spark):
 
 def test_strip_space_knows_unicode_white_space(spark):
     wide_gap = "a" + " " * 200_000 + "b"
-    cases = [("   a b\n\u0085", "a b"), ("\x1fa", "\x1fa"), (" \t", ""), (wide_gap, wide_gap), (None, None)]
+    cases = [("\u00a0\u2003 a b\n\u0085", "a b"), ("\x1fa", "\x1fa"), (" \t", ""), (wide_gap, wide_gap), (None, None)]
     check(spark, text.strip_space, ["string"], cases)
 
 
@@ -39,7 +39,7 @@ def test_tokens_keep_single_apostrophes_and_hyphens(spark):
     cases = [
         ("L'AGENCE, well-run; 2nd", ["l'agence", "well-run", "2nd"]),
         ("'quoted' a--b isn’t snake_case", ["quoted", "a", "b", "isn", "t", "snake", "case"]),
-        ("café CAFÉ", ["cafe", "café"]),
+        ("cafe\u0301 CAFÉ", ["cafe", "café"]),
         ("...", []),
         (chain, [chain]),
     ]
@@ -67,7 +67,7 @@ def test_ages_become_dates(spark):
         ("31 minutes ago", after_midnight + timedelta(seconds=59), date(2025, 6, 3)),
         ("10 hours ago", morning, date(2025, 6, 4)),
         ("3 hours ago", datetime(2025, 3, 9, 3), date(2025, 3, 9)),
-        ("5 days", morning, date(2025, 5, 30)),
+        ("5\u00a0days", morning, date(2025, 5, 30)),
         ("0 days ago", morning, date(2025, 6, 4)),
         ("2 weekdays ago", morning, date(2025, 5, 21)),
         ("3 months ago", morning, date(2025, 3, 4)),

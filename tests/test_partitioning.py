@@ -74,3 +74,13 @@ def test_ids_are_numbered_however_they_are_spaced(spark, setting):
         numbered = number_by_id(rows, "row_id", "key")
         assert "SinglePartition" not in physical_plan(numbered)
         assert dict(numbered.collect()) == {row_id: key for key, row_id in enumerate(sorted(ids), 1)}
+
+
+def test_keys_and_salts_are_the_same_after_all_shuffle_output_is_lost(spark, skewed, labels, setting):
+    with setting(*KEEP_PARTITIONS), setting(*NO_BROADCAST):
+        numbered = number_by_id(number_rows(skewed, ["key", "id"], "by_key"), "id", "by_id")
+        joined = join_lookup(numbered, labels, ["key"], "inner", ["id"])
+        before = sorted(joined.collect())
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert sorted(joined.collect()) == before
