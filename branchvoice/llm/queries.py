@@ -1,9 +1,9 @@
 """Each corpus operator applied to a whole table, as a function of a session and a corpus folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchvoice.llm import mixing, packing, simhash, tables
+from branchvoice.llm import language, mixing, packing, privacy, simhash, tables, toxicity
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,3 +23,38 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The words taken of every document when the sources weigh 1, 2, 3 in turn and none is used over three times."""
     sizes = mixing.measure(tables.documents(spark, folder))
     return mixing.plan_mix(sizes, mixing.cycling_weights(sizes)).usage()
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's entities by kind, a digest of their spans, and all spans, with the terms that disclose them."""
+    found = privacy.sanitise(tables.documents(spark, folder).select("doc_id", "text"))
+    entities = F.filter("spans", lambda span: span["kind"].isin(*privacy.ENTITY_KINDS))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, privacy.ENTITY_KINDS),
+        F.sha2(_listed(entities, "kind"), 256).alias("base_sha256"),
+        _listed(F.col("spans"), "kind").alias("spans"),
+    )
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, from a classifier that has not seen the labels of the held-out fifth."""
+    docs = tables.documents(spark, folder)
+    model = toxicity.train(docs, tables.training_labels(spark, folder))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", tables.held_out().alias("held_out"), "score", predicted)
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, from profiles that have not seen the held-out fifth."""
+    docs = tables.documents(spark, folder)
+    profiles = language.learn_profiles(docs.filter(~tables.held_out()))
+    return profiles.identify(docs).select("doc_id", tables.held_out().alias("held_out"), "lang_pred", "score")
+
+
+def _listed(spans: Column, label: str) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span[label], span["start"], span["end"])), ",")

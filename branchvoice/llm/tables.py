@@ -2,7 +2,8 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from branchvoice.operators.partitioning import use_all_cores
 from branchvoice.sources import files
@@ -20,6 +21,15 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return use_all_cores(read(spark, folder, "documents"), "doc_id")
 
 
+def held_out() -> Column:
+    """Whether a document is in the fifth that no model learns from, so that accuracy can be measured. Null ids are."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(True))
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return read(spark, folder, "labels").filter(~held_out())
+
+
 def tokenizer_file(folder: str | None = None) -> str:
     """The vocabulary that corpora are packed with. Its folder defaults to the environment variable TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
