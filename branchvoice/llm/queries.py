@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchvoice.llm import language, mixing, packing, privacy, simhash, tables, toxicity
+from branchvoice.llm import embeddings, language, licenses, mixing, packing, privacy, repeats, simhash, tables, toxicity
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,12 +19,42 @@ def group_similar_texts(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's best covered license, null without any, and all its notices as license:start:end."""
+    scanned = licenses.scan(tables.documents(spark, folder))
+    coverage = F.array_max("notices.coverage")
+    return scanned.select(
+        "doc_id",
+        F.get("notices.license", F.array_position("notices.coverage", coverage).cast("int") - 1).alias("license"),
+        F.coalesce(coverage, F.lit(0.0)).alias("coverage"),
+        F.size("notices").cast("long").alias("n_notices"),
+        _listed(F.col("notices"), "license").alias("spans"),
+    )
+
+
+def group_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's links to others of its label at a cosine of 0.98 or more, and the smallest id it can reach."""
+    return embeddings.near_duplicates(tables.read(spark, folder, "embeddings"), threshold=0.98)
+
+
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The words taken of every document when the sources weigh 1, 2, 3 in turn and none is used over three times."""
     sizes = mixing.measure(tables.documents(spark, folder))
     return mixing.plan_mix(sizes, mixing.cycling_weights(sizes)).usage()
 
 
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is covered by 100-byte strings that start earlier too, and a digest of the rest."""
+    cut = repeats.remove_repeats(tables.read(spark, folder, "documents"), min_bytes=100)
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's entities by kind, a digest of their spans, and all spans, with the terms that disclose them."""
     found = privacy.sanitise(tables.documents(spark, folder).select("doc_id", "text"))
