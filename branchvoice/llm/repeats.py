@@ -39,6 +39,7 @@ HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 BYTES_AT_ONCE = 1 << 16
 ROWS_AT_ONCE = 1 << 13
 
+ANCHORS = "anchor long, doc long, extent long"
 SEGMENTS = "bucket long, doc long, place long, windows long, data binary"
 RESULT = "doc_id long, n_bytes long, removed array<struct<start long, end long>>, kept binary"
 REMOVED = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
@@ -72,11 +73,12 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, max_bucket: int = 2048
 
 def _segments_with_company(texts: DataFrame, min_bytes: int, max_bucket: int) -> DataFrame:
     """For each doc, the segments whose anchor is not theirs alone, and whether that anchor is common."""
-    anchors = texts.select("doc", "data").mapInArrow(partial(_list_anchors, min_bytes), "anchor long, doc long, extent long")
+    anchors = texts.select("doc", "data").mapInArrow(partial(_list_anchors, min_bytes), ANCHORS)
     # Only a batch's first use of an anchor has to meet those of other batches. The later ones may go anywhere.
-    route = F.when(F.col("extent").bitwiseAND(SEEN_IN_BATCH) > 0, F.xxhash64("doc", "extent")).otherwise(F.col("anchor"))
+    seen_before = F.col("extent").bitwiseAND(SEEN_IN_BATCH) > 0
+    route = F.when(seen_before, F.xxhash64("doc", "extent")).otherwise(F.col("anchor"))
     met = anchors.repartition(route).sortWithinPartitions("anchor")
-    shared = scratch.stored(met.mapInArrow(_keep_shared, anchors.schema))
+    shared = scratch.stored(met.mapInArrow(_keep_shared, ANCHORS))
     counts = shared.groupBy("anchor").count()
     common = scratch.stored(counts.filter(F.col("count") > max_bucket))
     marked = join_lookup(shared, common, ["anchor"], "left", ["doc", "extent"])
@@ -88,26 +90,29 @@ def _segments(data: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
     """The anchor and the extent of each segment of a text."""
     anchors, extents = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for first in range(0, len(data) - min_bytes + 1, BYTES_AT_ONCE):
-        least = _window_anchors(data[first : first + BYTES_AT_ONCE + min_bytes - 1], min_bytes)
+        leading, least = _window_hashes(data[first : first + BYTES_AT_ONCE + min_bytes - 1], min_bytes)
         starts, lengths = runs(least)
-        parts = 1 + (lengths - 1 >> WINDOW_BITS)
+        parts = 1 + ((lengths - 1) >> WINDOW_BITS)
         starts = np.repeat(starts, parts) + (places(parts) << WINDOW_BITS)
+        last = np.append(starts[1:], len(least)) - starts - 1
+        # An anchor that stays the least after it has left the window occurs twice, so the segment may repeat itself.
+        twice = np.logical_or.reduceat(np.append(leading[:-1] == least[1:], False), starts)
         anchors.append(least[starts])
-        extents.append((first + starts << WINDOW_BITS | np.diff(starts, append=len(least)) - 1) << FLAG_BITS)
+        extents.append(((first + starts) << WINDOW_BITS | last) << FLAG_BITS | SHARED_IN_BATCH * twice)
     return np.concatenate(anchors), np.concatenate(extents)
 
 
-def _window_anchors(data: bytes, min_bytes: int) -> np.ndarray:
-    """For each window, the least hash of the strings in it that are up to half as long. Both steps work by doubling."""
+def _window_hashes(data: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each window, the first and the least hash of its short strings. Both are worked out by doubling."""
     hashes, length = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)) * HASH_FACTOR, 8
     while 4 * length <= min_bytes:
         hashes ^= hashes >> np.uint64(29)
         hashes, length = (hashes[:-length] * HASH_FACTOR + hashes[length:]) * HASH_FACTOR, 2 * length
-    covered, strings = 1, min_bytes - length + 1
+    least, covered, strings = hashes, 1, min_bytes - length + 1
     while covered < strings:
         step = min(covered, strings - covered)
-        hashes, covered = np.minimum(hashes[:-step], hashes[step:]), covered + step
-    return hashes.view(np.int64)
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    return hashes[: len(least)].view(np.int64), least.view(np.int64)
 
 
 def _list_anchors(min_bytes: int, batches: Batches) -> Batches:
