@@ -4,6 +4,7 @@ A document of 5,000 tokens becomes sequences of 4,096, 512, 256, 128 and 8. Sequ
 from which batches are drawn, so nothing is padded and no sequence crosses from one document into another.
 """
 
+from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -19,6 +20,10 @@ from branchvoice.llm.words import or_empty
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, token_ids binary"
 TOKEN_ID = np.dtype("<u4")
+MARKS = ".,"
+PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ſ]+[{MARKS}]?$"
+# A tokenizer is used word by word only if that gives the right ids for this text.
+PROBE = " One\ttwo, THREE.\n4  fives\r\n\v\fÉté, größer. it's (so). "
 WORDS_PER_CALL = 256
 DOCUMENTS_PER_BATCH = 1000
 # A sequence id holds, from its highest bits down, the bucket, a shard of the bucket and the place in that shard.
@@ -86,31 +91,48 @@ def _decompose(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_length
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in one array, and the bounds between the texts."""
-    if not _ignores_white_space(tokenizer):
-        each = [np.array(tokenizer.encode(text.as_py(), add_special_tokens=False).ids, TOKEN_ID) for text in texts]
-        return np.concatenate(each), np.cumsum([0, *map(len, each)])
-    # A word then has the same ids wherever it stands, so each distinct word of the batch is encoded once.
+    probe = pa.array([PROBE])
+    by_word = np.array_equal(_encode_by_word(tokenizer, probe)[0], _encode_whole(tokenizer, probe)[0])
+    return (_encode_by_word if by_word else _encode_whole)(tokenizer, texts)
+
+
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    each = [np.array(tokenizer.encode(text.as_py(), add_special_tokens=False).ids, TOKEN_ID) for text in texts]
+    return np.concatenate(each), np.cumsum([0, *map(len, each)])
+
+
+def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Encode each distinct word once, for tokenizers that drop white space, fold case and split off punctuation."""
     words = pc.ascii_split_whitespace(texts)
     coded = words.flatten().dictionary_encode()
-    _, offsets, ids = _encode_words(tokenizer, coded.dictionary).take(coded.indices).buffers()
+    distinct, count = coded.dictionary, len(coded.dictionary)
+    plain = pc.match_substring_regex(distinct, PLAIN_WORD)
+    stems = pc.if_else(plain, pc.ascii_rtrim(distinct, MARKS), distinct)
+    marks = pc.if_else(pc.equal(stems, distinct), "", pc.utf8_slice_codeunits(distinct, -1))
+    parts = pa.concat_arrays([pc.if_else(plain, pc.ascii_lower(stems), stems), marks]).dictionary_encode()
+    encoded = _encode_parts(tokenizer, parts.dictionary).take(parts.indices)
+    joined = pc.binary_join_element_wise(encoded[:count], encoded[count:], pa.scalar(b"", encoded.type))
+    _, offsets, ids = joined.take(coded.indices).buffers()
     bounds = np.frombuffer(offsets, np.int64)[words.offsets.to_numpy()] // TOKEN_ID.itemsize
     return np.frombuffer(ids, TOKEN_ID, count=bounds[-1]), bounds
 
 
-def _ignores_white_space(tokenizer: Tokenizer) -> bool:
-    spaced = " One\ttwo,\n3  fours\r\n\v\fand 5 "
-    apart = [tokenizer.encode(word, add_special_tokens=False).ids for word in spaced.split()]
-    return tokenizer.encode(spaced, add_special_tokens=False).ids == [token for word in apart for token in word]
-
-
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
-    ids, counts = [np.empty(0, TOKEN_ID)], [np.empty(0, np.int64)]
-    for first in range(0, len(words), WORDS_PER_CALL):
-        some = words.slice(first, WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
+def _encode_parts(tokenizer: Tokenizer, parts: pa.Array) -> pa.Array:
+    """The packed ids of each part. Those of nothing but a to z need no preparation and go straight to the model."""
+    is_bare = pc.match_substring_regex(parts, "^[a-z]+$").to_numpy(zero_copy_only=False)
+    bare, others, tokenize = parts.filter(is_bare), parts.filter(~is_bare), tokenizer.model.tokenize
+    ids, counts = array("I"), array("q")
+    for word in bare.to_numpy(zero_copy_only=False):
+        tokens = tokenize(word)
+        ids.extend([token.id for token in tokens])
+        counts.append(len(tokens))
+    for first in range(0, len(others), WORDS_PER_CALL):
+        some = others.slice(first, WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
         encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, TOKEN_ID))
-        counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-    return _packed(np.concatenate(ids), np.concatenate(counts))
+        ids.extend(encoding.ids)
+        counts.extend(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)).tolist())
+    position = np.where(is_bare, np.cumsum(is_bare), len(bare) + np.cumsum(~is_bare)) - 1
+    return _packed(np.array(ids, TOKEN_ID), np.array(counts, np.int64)).take(position)
 
 
 def _packed(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
