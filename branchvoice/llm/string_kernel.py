@@ -1,12 +1,13 @@
 """A support vector machine over sentences, with a subsequence string kernel (Lodhi et al., 2002).
 
-Two words are alike if they share subsequences of letters, which may have gaps. Two sentences are as alike as all their
-pairs of words together. The kernel is approximated through a few landmark words (the Nyström method), so a sentence's
-margin is a bias plus one number for each of its words.
+Two words are alike if they share subsequences of letters, which may have gaps. Two sentences are as alike as all pairs
+of their words together. The kernel is approximated through a few landmark words (the Nyström method), so a sentence's
+margin is a bias plus one number for each of its distinct words.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -29,7 +30,7 @@ class SubsequenceKernel:
     The normalised kernel is raised to ``degree``, so that many faint likenesses do not add up to a strong one.
     """
 
-    decay: float = 0.7
+    decay: float = 0.9
     max_gaps: int = 2
     degree: int = 3
 
@@ -48,13 +49,9 @@ class SubsequenceKernel:
                 yield chosen, *_unit_rows(codes, weights)
 
     def _picks(self, length: int) -> np.ndarray:
-        return np.array(
-            [
-                (first, *others)
-                for first in range(length)
-                for others in combinations(range(length)[first + 1 : first + SUBSEQUENCE + self.max_gaps], SUBSEQUENCE - 1)
-            ]
-        )
+        steps = [(0, *later) for later in combinations(range(1, SUBSEQUENCE + self.max_gaps), SUBSEQUENCE - 1)]
+        picks = (np.arange(length)[:, None, None] + np.array(steps)).reshape(-1, SUBSEQUENCE)
+        return picks[picks[:, -1] < length]
 
 
 class Landmarks:
@@ -78,7 +75,7 @@ class Landmarks:
             cell = np.repeat(row * width, counts) + self._owners[posting]
             products = np.bincount(cell, np.repeat(weight, counts) * self._weights[posting], len(chosen) * width)
             likeness = products.reshape(-1, width).astype(onto.dtype)
-            result[chosen] = np.prod([likeness] * self.kernel.degree, axis=0) @ onto
+            result[chosen] = reduce(np.multiply, [likeness] * self.kernel.degree) @ onto
         return result
 
 
@@ -100,10 +97,12 @@ class SentenceSvm:
         solution = _minimise_squared_hinge(features, np.where(positive, 1, -1).astype(np.float32), cost)
         return cls(landmarks, whitening @ solution[:-1], float(solution[-1]))
 
-    def margins(self, sentences: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        """The margin of each non-empty sentence, and what each word adds to its sentence's."""
-        shares = _per_word(sentences, self.landmarks, self.weights)
-        return _sums(sentences, shares) + self.bias, shares
+    def margins(self, sentences: pa.ListArray) -> np.ndarray:
+        return _sums(sentences, self.shares(sentences)) + self.bias
+
+    def shares(self, sentences: pa.ListArray) -> np.ndarray:
+        """What each word adds to its sentence's margin."""
+        return _per_word(sentences, self.landmarks, self.weights)
 
 
 def _unit_rows(codes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -115,8 +114,16 @@ def _unit_rows(codes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _per_word(sentences: pa.ListArray, landmarks: Landmarks, onto: np.ndarray) -> np.ndarray:
+    """The projection of every word, computed once for each distinct one. A repeat within a sentence gets zero."""
     words = sentences.flatten().dictionary_encode()
-    return landmarks.project(words.dictionary, onto)[words.indices.to_numpy()]
+    which, bounds = words.indices.to_numpy(), sentences.offsets.to_numpy()
+    projected = landmarks.project(words.dictionary, onto)[which]
+    for first in range(0, len(sentences), SENTENCES_AT_ONCE):
+        own = bounds[first : first + SENTENCES_AT_ONCE + 1] - bounds[0]
+        uses = np.repeat(np.arange(len(own) - 1) << 32, np.diff(own)) | which[own[0] : own[-1]]
+        order = np.argsort(uses)
+        projected[own[0] + order[1:][np.diff(uses[order]) == 0]] = 0
+    return projected
 
 
 def _sums(sentences: pa.ListArray, per_word: np.ndarray) -> np.ndarray:

@@ -2,9 +2,10 @@
 
 A document is as toxic as its worst sentence, so one insult is not diluted by a long text. Labels are given for
 documents, and sentence labels are derived from them as in multiple-instance learning (Andrews et al., 2002): all
-sentences of a clean document are clean, and the most suspicious sentence of a toxic document is toxic.
+sentences of a clean document are clean, and the suspicious sentences of a toxic document are toxic.
 """
 
+import math
 import random
 from collections import Counter
 from collections.abc import Iterator
@@ -13,39 +14,37 @@ from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from branchvoice.llm.arrays import places, runs
+from branchvoice.llm.arrays import columns
+from branchvoice.llm.sentences import split_sentences
 from branchvoice.llm.string_kernel import Landmarks, SentenceSvm, SubsequenceKernel
 from branchvoice.operators.partitioning import partitions_for
 from branchvoice.sources import scratch
 
-SENTENCE_MARKS = [ord(mark) for mark in ".!?"]
-MIN_SPELLED_LETTERS = 4
-TEXTS_AT_ONCE = 32
-# Longer words and sentences are cut into several, which bounds the size of a training example.
-WORD_LETTERS, SENTENCE_WORDS = 32, 24
-FRAGMENT_LETTERS = 5
-PRIOR_SENTENCES = 2.0
+MAX_SAMPLE_TASKS = 8
+FRAGMENT_LETTERS = (5, 7)
+# A cue is taken to be this many times rarer in clean documents than a neutral word. Evidence is a log-likelihood ratio.
+CUE_RARITY = 10
+MIN_EVIDENCE = 14.0
 MAX_CUES = 20000
-MAX_SAMPLE_TASKS = 16
 # Maps the edges of the margin to scores of about 0.05 and 0.95.
 SCORE_SLOPE = 3.0
+CUTOFFS = np.linspace(0, 2, 21)
 
 
 @dataclass(frozen=True)
 class Training:
     """The classifier sees at most ``max_documents`` labelled documents of each class, chosen by a hash of their id.
 
-    Of these, one sentence per toxic document and ``max_clean_sentences`` others are collected for each of ``rounds``
-    fits. Later rounds choose them by the previous fit, so that it learns from its worst mistakes.
+    Each of ``rounds`` fits collects up to ``max_sentences`` of their toxic sentences, as many of the most suspicious
+    clean ones and as many random clean ones. Later rounds choose by the previous fit, and so learn from its mistakes.
     """
 
-    max_documents: int = 4000
-    max_clean_sentences: int = 16000
-    landmarks: int = 384
+    max_documents: int = 6000
+    max_sentences: int = 6000
+    landmarks: int = 448
     rounds: int = 2
     cost: float = 1.0
     kernel: SubsequenceKernel = SubsequenceKernel()
@@ -54,9 +53,10 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``svm`` is None if the labels lacked one of the two classes. Every text then scores 0."""
+    """A text scores 0.5 if its worst margin is ``cutoff``. Without an ``svm``, every text scores 0."""
 
-    svm: SentenceSvm | None
+    svm: SentenceSvm | None = None
+    cutoff: float = 0.0
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``docs`` with score, from 0 to 1 and toxic from 0.5 up, which replaces any column of that name.
@@ -73,110 +73,81 @@ class ToxicityModel:
         worst = np.full(len(texts), -np.inf)
         if self.svm:
             owners, sentences = split_sentences(texts)
-            np.maximum.at(worst, owners, self.svm.margins(sentences)[0].astype(np.float64))
-        return pa.array((1 + np.tanh(SCORE_SLOPE / 2 * worst)) / 2)
+            np.maximum.at(worst, owners, self.svm.margins(sentences).astype(np.float64))
+        return pa.array((1 + np.tanh(SCORE_SLOPE / 2 * (worst - self.cutoff))) / 2)
 
 
 def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from the texts of ``docs`` and from ``labels`` (doc_id, toxic 0 or 1). Other columns are ignored.
 
     Null ids, labels and texts teach nothing. Repeated sentences count once, and of conflicting labels toxic wins.
+    Without sentences of both classes, the model finds nothing toxic.
     """
     sentences = scratch.stored(_sample_sentences(docs, labels, training))
-    svm = None
+    svm, ranked = None, _rank_by_cues(sentences)
     for _ in range(training.rounds):
-        ranked = scratch.stored(_rank_by_margin(sentences, svm) if svm else _rank_by_fragments(sentences))
-        toxic, clean = _examples(ranked, training)
+        toxic, clean = _examples(scratch.stored(ranked), training)
         if not toxic.num_rows or not clean.num_rows:
             break
         svm = _fit(toxic, clean, training)
-    return ToxicityModel(svm)
-
-
-def split_sentences(texts: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
-    """For each sentence the index of its text, and its lower-case words.
-
-    Digits and symbols inside words are dropped and spelled-out words are joined: ``f.o-o*l`` and ``f o o l`` are
-    both ``fool``. Inserted letters are left to the kernel.
-    """
-    owners, sentences = [np.empty(0, np.int64)], [pa.array([], pa.list_(pa.string()))]
-    for first in range(0, len(texts), TEXTS_AT_ONCE):
-        some = [(text or "").lower() + "\n" for text in texts.slice(first, TEXTS_AT_ONCE).to_pylist()]
-        positions, found = _sentences("".join(some))
-        owners.append(first + np.searchsorted(np.cumsum([len(text) for text in some]), positions, side="right"))
-        sentences.append(found)
-    return np.concatenate(owners), pa.concat_arrays(sentences)
-
-
-def _sentences(text: str) -> tuple[np.ndarray, pa.ListArray]:
-    """Where each sentence starts, and its words."""
-    chars = np.frombuffer(text.encode("utf-32-le"), "<U1")
-    codes, is_space = chars.view("<u4"), np.char.isspace(chars)
-    letters = np.flatnonzero(np.char.isalpha(chars))
-    breaks = np.flatnonzero((codes == ord("\n")) | is_space & np.isin(np.roll(codes, 1), SENTENCE_MARKS, kind="sort"))
-
-    words, lengths = runs(np.cumsum(is_space, dtype=np.int32)[letters])
-    _, streaks = runs(lengths == 1, np.searchsorted(breaks, letters[words]))
-    spelled_on = (lengths == 1) & (places(streaks) > 0) & np.repeat(streaks >= MIN_SPELLED_LETTERS, streaks)
-    words = _cut_long_runs(words[~spelled_on], len(letters), WORD_LETTERS)
-    sentences = _cut_long_runs(runs(np.searchsorted(breaks, letters[words]))[0], len(words), SENTENCE_WORDS)
-
-    spaced = np.insert(codes[letters], words, ord(" ")).tobytes().decode("utf-32-le")
-    every_word = pc.split_pattern(spaced, " ").values[1:]
-    return letters[words[sentences]], pa.ListArray.from_arrays(np.append(sentences, len(words)), every_word)
-
-
-def _cut_long_runs(starts: np.ndarray, end: int, longest: int) -> np.ndarray:
-    parts = -(-np.diff(starts, append=end) // longest)
-    return np.repeat(starts, parts) + longest * places(parts)
+        ranked = _rank_by_margin(sentences, svm)
+    return ToxicityModel(svm, _best_cutoff(ranked)) if svm else ToxicityModel()
 
 
 def _sample_sentences(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
-    """The distinct sentences of the sample: words, toxic (it is in no clean document) and the documents that hold it."""
+    """The sample's distinct sentences: words, toxic (it is in no clean document) and the documents that hold it."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owners, sentences = split_sentences(batch["text"])
             yield batch.select(["doc_id", "toxic"]).take(owners).append_column("words", sentences)
 
+    def drawn(of_class: DataFrame) -> DataFrame:
+        return of_class.orderBy(F.xxhash64(F.lit(training.seed), "doc_id")).limit(training.max_documents)
+
     doc_id = F.col("doc_id").cast("long")
     given = labels.select(doc_id, F.col("toxic").cast("boolean")).dropna().join(docs.select(doc_id), "doc_id", "semi")
-    verdicts = scratch.stored(given.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    drawn = [F.xxhash64(F.lit(training.seed), "doc_id"), "doc_id"]
-    toxic, clean = (verdicts.filter(side).orderBy(drawn).limit(training.max_documents) for side in ("toxic", "NOT toxic"))
-    sample = docs.select(doc_id, "text").join(F.broadcast(toxic.union(clean)), "doc_id")
+    verdicts = given.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = drawn(verdicts.filter("toxic")).union(drawn(verdicts.filter("NOT toxic")))
+    sample = docs.select(doc_id, "text").join(F.broadcast(chosen), "doc_id")
     sentences = sample.mapInArrow(split, "doc_id long, toxic boolean, words array<string>")
-    dealt = sentences.repartition(min(partitions_for(docs), MAX_SAMPLE_TASKS), "words")
-    return dealt.groupBy("words").agg(F.min("toxic").alias("toxic"), F.collect_set("doc_id").alias("documents"))
+    distinct = sentences.repartition(min(partitions_for(docs), MAX_SAMPLE_TASKS), "words").groupBy("words")
+    return distinct.agg(F.min("toxic").alias("toxic"), F.collect_set(F.struct("doc_id", "toxic")).alias("documents"))
 
 
-def _rank_by_fragments(sentences: DataFrame) -> DataFrame:
-    """A first guess: a sentence is as suspicious as its run of letters that is most typical of toxic documents."""
-    uses = sentences.select(F.xxhash64("words").alias("id"), "toxic", F.explode(F.array_distinct("words")).alias("word"))
-    words = uses.groupBy("word").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
-    words = scratch.stored(words)
-    toxic_total, clean_total = words.agg(F.sum("toxic"), F.sum("clean")).first()
+def _rank_by_cues(sentences: DataFrame) -> DataFrame:
+    """A first guess at each sentence's suspicion and at the word that causes it, from counts of documents.
+
+    A word is a cue if it leans to toxic documents, and if the evidence for it or for a fragment of it is beyond chance.
+    In a sample too small for that, half of the strongest evidence is enough.
+    """
+    each_word = F.explode(F.array_distinct("words")).alias("word")
+    uses = sentences.select(F.xxhash64("words").alias("id"), "toxic", "documents", each_word)
+    holders = uses.select("word", "toxic", F.array_min("documents.doc_id")).distinct().groupBy("word")
+    words = scratch.stored(holders.agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")))
+    toxic_total, clean_total = (1 + (total or 0) for total in words.agg(F.sum("toxic"), F.sum("clean")).first())
+    gain = math.log(1 + clean_total / toxic_total * (1 - 1 / CUE_RARITY))
+    weighed = words.withColumn("evidence", gain * F.col("toxic") - math.log(CUE_RARITY) * F.col("clean"))
 
     padded = F.concat(F.lit(" "), "word", F.lit(" "))
-    starts = F.sequence(F.lit(1), F.greatest(F.length(padded) - FRAGMENT_LETTERS + 1, F.lit(1)))
-    cut = F.array_distinct(F.transform(starts, lambda at: F.substring(padded, at, FRAGMENT_LETTERS)))
-    fragments = words.withColumn("fragment", F.explode(cut))
-    expected = F.sum("clean") * (toxic_total or 1) / (clean_total or 1)
-    odds = fragments.groupBy("fragment").agg((F.sum("toxic") / (expected + PRIOR_SENTENCES)).alias("odds"))
-    telling = F.broadcast(odds.orderBy(F.desc("odds"), "fragment").limit(MAX_CUES))
-    cues = fragments.join(telling, "fragment").groupBy("word").agg(F.max("odds").alias("odds"))
-
-    found = uses.join(F.broadcast(cues.orderBy(F.desc("odds"), "word").limit(MAX_CUES)), "word")
-    best = found.groupBy("id").agg(F.max(F.struct("odds", "word")).alias("best"))
+    runs = (F.regexp_extract_all(padded, F.lit(f"(?=(.{{{letters}}}))"), 1) for letters in FRAGMENT_LETTERS)
+    fragments = weighed.withColumn("fragment", F.explode(F.array_distinct(F.concat(F.array(padded), *runs))))
+    totals = fragments.groupBy("fragment").agg(F.sum("evidence").alias("total"))
+    strongest = scratch.stored(totals.orderBy(F.desc("total"), "fragment").limit(MAX_CUES))
+    telling = strongest.filter(F.col("total") >= min(MIN_EVIDENCE, (strongest.agg(F.max("total")).first()[0] or 0) / 2))
+    leaning = fragments.filter("evidence > 0").join(F.broadcast(telling), "fragment", "semi")
+    cues = leaning.select("word", "evidence").distinct().orderBy(F.desc("evidence"), "word").limit(MAX_CUES)
+
+    best = uses.join(F.broadcast(cues), "word").groupBy("id").agg(F.max(F.struct("evidence", "word")).alias("best"))
     ranked = sentences.withColumn("id", F.xxhash64("words")).join(best, "id", "left")
-    suspicion, cue = F.coalesce("best.odds", F.lit(0.0)), F.coalesce("best.word", F.col("words")[0])
+    suspicion, cue = F.coalesce("best.evidence", F.lit(0.0)), F.coalesce("best.word", F.col("words")[0])
     return ranked.select(*sentences.columns, suspicion.alias("suspicion"), cue.alias("cue"))
 
 
 def _rank_by_margin(sentences: DataFrame, svm: SentenceSvm) -> DataFrame:
     def shares(words: pa.Array) -> pa.Array:
         bounds = words.offsets.to_numpy()
-        return pa.ListArray.from_arrays(bounds - bounds[0], svm.margins(words)[1].astype(np.float64))
+        return pa.ListArray.from_arrays(bounds - bounds[0], svm.shares(words).astype(np.float64))
 
     judged = sentences.withColumn("shares", F.arrow_udf(shares, "array<double>")("words"))
     suspicion = F.aggregate("shares", F.lit(svm.bias), lambda total, share: total + share)
@@ -185,20 +156,17 @@ def _rank_by_margin(sentences: DataFrame, svm: SentenceSvm) -> DataFrame:
 
 
 def _examples(ranked: DataFrame, training: Training) -> tuple[pa.Table, pa.Table]:
-    """Each toxic document's most suspicious sentence; and clean sentences, the most suspicious and then random ones."""
-    suspects = ranked.filter("toxic").withColumn("doc_id", F.explode("documents"))
-    witnesses = suspects.groupBy("doc_id").agg(F.max(F.struct("suspicion", "words", "cue")).alias("worst"))
-    toxic = witnesses.select("worst.words", "worst.cue").distinct().orderBy("words").limit(training.max_documents)
-    clean, half = ranked.filter("NOT toxic"), (training.max_clean_sentences + 1) // 2
-    drawn = F.xxhash64(F.lit(training.seed), "words")
-    chosen = clean.orderBy(F.desc("suspicion"), drawn).limit(half).union(clean.orderBy(drawn).limit(half))
-    return toxic.toArrow(), chosen.select("words", "cue").toArrow()
+    drawn, count = F.xxhash64(F.lit(training.seed), "words"), training.max_sentences
+    toxic = ranked.filter("toxic AND suspicion > 0").orderBy(drawn).limit(count)
+    clean = ranked.filter("NOT toxic")
+    both = clean.orderBy(F.desc("suspicion"), drawn).limit(count).union(clean.orderBy(drawn.desc()).limit(count))
+    return toxic.select("words", "cue").toArrow(), both.select("words", "cue").toArrow()
 
 
 def _fit(toxic: pa.Table, clean: pa.Table, training: Training) -> SentenceSvm:
     """Up to two thirds of the landmarks are the commonest cues of toxic sentences, the rest their clean look-alikes.
 
-    Each toxic sentence is also shown with a letter inserted into its cue, which puts such insults inside the margin.
+    Each toxic sentence is also shown with a letter inserted into its cue, which widens the margin for such insults.
     """
     toxic_cues = Counter(toxic["cue"].to_pylist()).most_common(training.landmarks * 2 // 3)
     cues = dict.fromkeys([*(cue for cue, _ in toxic_cues), *clean["cue"].to_pylist()])
@@ -209,12 +177,19 @@ def _fit(toxic: pa.Table, clean: pa.Table, training: Training) -> SentenceSvm:
         [_with_inserted_letter(word, chance) if word == row["cue"] else word for word in row["words"]]
         for row in toxic.to_pylist()
     ]
-    kind = clean["words"].type
-    sentences = pa.chunked_array([*clean["words"].chunks, *toxic["words"].cast(kind).chunks, pa.array(disguised, kind)])
-    positive = np.arange(len(sentences)) >= clean.num_rows
-    return SentenceSvm.fit(sentences.combine_chunks(), positive, landmarks, training.cost)
+    sentences = [*clean["words"].chunks, *toxic["words"].chunks, pa.array(disguised, toxic["words"].type)]
+    positive = np.repeat([False, True], [clean.num_rows, 2 * toxic.num_rows])
+    return SentenceSvm.fit(pa.concat_arrays(sentences), positive, landmarks, training.cost)
 
 
 def _with_inserted_letter(word: str, chance: random.Random) -> str:
-    at = chance.randint(1, len(word))
-    return word[:at] + chance.choice([word[at - 1], chance.choice(ascii_lowercase)]) + word[at:]
+    """Mostly near the middle, where a letter breaks the most subsequences."""
+    at = round(chance.triangular(0, len(word)))
+    return word[:at] + chance.choice(ascii_lowercase) + word[at:]
+
+
+def _best_cutoff(ranked: DataFrame) -> float:
+    """The lowest cutoff that misjudges the fewest sampled documents. It rises if cues also have innocent uses."""
+    worst = ranked.select("suspicion", F.inline("documents")).groupBy("doc_id", "toxic").agg(F.max("suspicion"))
+    toxic, margin = columns(worst.toDF("doc_id", "toxic", "margin").toArrow(), "toxic", "margin")
+    return float(min(CUTOFFS, key=lambda cutoff: np.count_nonzero((margin >= cutoff) != toxic)))
