@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchvoice.llm.arrays import columns, whole_groups
+from branchvoice.llm.storing import compacted
 from branchvoice.operators.partitioning import join_lookup
-from branchvoice.sources import scratch
 
 STARS = "node long, root long"
 LINKS_IN_MEMORY = 1 << 20
@@ -23,10 +23,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     stars = links.toDF("node", "root").mapInArrow(_contract, STARS)
     while True:
-        stars = scratch.stored(stars.repartition("node").sortWithinPartitions("node").mapInArrow(_contract, STARS))
+        stars = compacted(stars.repartition("node").sortWithinPartitions("node").mapInArrow(_contract, STARS))
         claims = stars.select(F.explode(F.array("node", "root")).alias("root"), F.col("root").alias("claim"))
         claimed = claims.groupBy("root").agg(F.min("claim").alias("smallest"), F.max("claim").alias("largest"))
-        unsettled = scratch.stored(claimed.filter("smallest < largest").drop("largest"))
+        unsettled = compacted(claimed.filter("smallest < largest").drop("largest"))
         if unsettled.isEmpty():
             return stars.distinct()
         moved = join_lookup(stars, unsettled, ["root"], "left", ["node"])

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from branchvoice.llm.arrays import columns, runs, whole_groups
 from branchvoice.llm.components import connected_components
 from branchvoice.llm.neighbour_lists import GRAPH, VECTORS_AT_ONCE, Batches, Lists, Vectors, count_links, project
+from branchvoice.llm.storing import compacted
 from branchvoice.operators.partitioning import Salting, join_lookup
-from branchvoice.sources import scratch
 
 MIN_GAIN = 0.002
 TILE = 512
@@ -56,7 +56,7 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.98, descent: Des
         raise ValueError("The threshold must lie between -1 and 1")
     rows = _keyed(embeddings)
     folded = [F.first("block").alias("block"), F.first("vector").alias("vector"), F.min("vec_id").alias("least_id")]
-    nodes = scratch.stored(rows.filter("usable").groupBy("node").agg(*folded, F.count("*").alias("copies")))
+    nodes = compacted(rows.filter("usable").groupBy("node").agg(*folded, F.count("*").alias("copies")))
     graph, recall = _descend(nodes.select("node", "block", "vector"), threshold, descent)
 
     roots = connected_components(graph.filter("cosine IS NULL").select("node", "other"))
@@ -64,12 +64,12 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.98, descent: Des
     saturated = F.count("*") >= descent.max_list_size
     crowding = links.groupBy("node").agg(F.when(saturated, F.min("cosine")).alias("density"))
     placed = nodes.join(roots, "node", "left").join(crowding, "node", "left")
-    placed = scratch.stored(placed.withColumn("root", F.coalesce("root", "node")))
+    placed = compacted(placed.withColumn("root", F.coalesce("root", "node")))
 
     counts = _count_listed(links, placed).union(_count_crowded(placed, threshold))
     least = placed.groupBy("root").agg(F.min("least_id").alias("component_id"))
     named = join_lookup(placed.select("node", "root", "copies"), least, ["root"], "inner", ["node"])
-    outcome = scratch.stored(named.join(counts.groupBy("node").agg(F.max("links").alias("links")), "node", "left"))
+    outcome = compacted(named.join(counts.groupBy("node").agg(F.max("links").alias("links")), "node", "left"))
     result = join_lookup(rows.select("vec_id", "node"), outcome, ["node"], "left", ["vec_id"])
     component_id = F.coalesce("component_id", "vec_id")
     return result.select(
@@ -102,7 +102,7 @@ def _descend(nodes: DataFrame, threshold: float, descent: Descent) -> tuple[Data
         return coded.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(lists.compare_windows, GRAPH)
 
     def merged(entries: DataFrame) -> DataFrame:
-        return scratch.stored(entries.repartition("node").sortWithinPartitions("node").mapInArrow(lists.merge, GRAPH))
+        return compacted(entries.repartition("node").sortWithinPartitions("node").mapInArrow(lists.merge, GRAPH))
 
     graph = merged(guesses(0))
     links, recall = _audit(graph, truth, lists)
@@ -147,7 +147,7 @@ def _audit_truth(nodes: DataFrame, threshold: float, descent: Descent) -> DataFr
                 yield pa.record_batch([ids[queries], hits], ["node", "hits"])
 
     hits = nodes.mapInArrow(count, "node long, hits long").filter("hits > 0")
-    return scratch.stored(hits.groupBy("node").agg((F.sum("hits") - 1).alias("due")).filter("due > 0"))
+    return compacted(hits.groupBy("node").agg((F.sum("hits") - 1).alias("due")).filter("due > 0"))
 
 
 def _audit(graph: DataFrame, truth: DataFrame, lists: Lists) -> tuple[int, float]:
@@ -181,14 +181,14 @@ def _count_crowded(placed: DataFrame, threshold: float) -> DataFrame:
     near = F.arrow_udf(_cosines, "double")("vector", "centre") > math.sqrt((1 + threshold) / 2) + 1e-12
     part = F.when(F.col("density").isNull(), "outskirts").when(near, "core").otherwise("rim")
     members = join_lookup(placed, centres, ["root"], "inner", ["node"])
-    members = scratch.stored(members.select("root", "node", "vector", "copies", part.alias("part")))
+    members = compacted(members.select("root", "node", "vector", "copies", part.alias("part")))
 
     def tiles(name: str) -> Column:
         return F.ceil(F.count_if(F.col("part") == name) / TILE).alias(name)
 
     in_core, outside = F.col("part") == "core", F.col("part") == "outskirts"
     core_rows = F.sum(F.when(in_core, F.col("copies"))).alias("core_rows")
-    layouts = scratch.stored(members.groupBy("root").agg(tiles("core"), tiles("rim"), tiles("outskirts"), core_rows))
+    layouts = compacted(members.groupBy("root").agg(tiles("core"), tiles("rim"), tiles("outskirts"), core_rows))
     laid_out = join_lookup(members, layouts, ["root"], "inner", ["node"])
     core, rim, outskirts = F.col("core"), F.col("rim"), F.col("outskirts")
     tile = (

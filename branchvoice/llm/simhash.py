@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from branchvoice.functions.values import constant
 from branchvoice.llm.components import connected_components
 from branchvoice.llm.selection import row_key, take_copies
+from branchvoice.llm.storing import compacted
 from branchvoice.llm.words import WORD, shingle_hashes
 from branchvoice.operators.partitioning import join_lookup
 from branchvoice.sources import scratch
@@ -71,7 +72,7 @@ def close_pairs(prints: DataFrame, max_distance: int, segments: int = 2, max_cel
     own_cells = _cells(prints, parts, [min(radius, 0) for radius in radii])
     table = own_cells.select(*CELL, F.col("fingerprint").alias("other"))
     probes = _cells(prints, parts, radii)
-    crowded = scratch.stored(table.groupBy(CELL).count().filter(F.col("count") > max_cell))
+    crowded = compacted(table.groupBy(CELL).count().filter(F.col("count") > max_cell))
     if crowded.isEmpty():
         candidates = probes.join(table, CELL)
     else:
@@ -87,10 +88,10 @@ def close_pairs(prints: DataFrame, max_distance: int, segments: int = 2, max_cel
 def _group(docs: DataFrame, shingle_words: int, max_distance: int, segments: int) -> DataFrame:
     """For each document its key, its fingerprint and the least key in its component."""
     rows = scratch.stored(fingerprints(docs, shingle_words))
-    prints = scratch.stored(rows.groupBy("fingerprint").agg(F.min("row").alias("row")))
+    prints = compacted(rows.groupBy("fingerprint").agg(F.min("row").alias("row")))
     roots = connected_components(close_pairs(prints.select("fingerprint"), max_distance, segments))
     linked = prints.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    rooted = scratch.stored(linked.withColumn("root", F.coalesce("root", "fingerprint")))
+    rooted = compacted(linked.withColumn("root", F.coalesce("root", "fingerprint")))
     keepers = rooted.groupBy("root").agg(F.min("row").alias("keeper"))
     kept = join_lookup(rooted, keepers, ["root"], "inner", ["fingerprint"]).select("fingerprint", "keeper")
     return join_lookup(rows, kept, ["fingerprint"], "inner", ["row"])

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from branchvoice.llm.arrays import columns
 from branchvoice.llm.sentences import split_sentences
+from branchvoice.llm.storing import compacted
 from branchvoice.llm.string_kernel import Landmarks, SentenceSvm, SubsequenceKernel
 from branchvoice.operators.partitioning import partitions_for
 from branchvoice.sources import scratch
@@ -83,10 +84,10 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     Null ids, labels and texts teach nothing. Repeated sentences count once, and of conflicting labels toxic wins.
     Without sentences of both classes, the model finds nothing toxic.
     """
-    sentences = scratch.stored(_sample_sentences(docs, labels, training))
+    sentences = compacted(_sample_sentences(docs, labels, training))
     svm, ranked = None, _rank_by_cues(sentences)
     for _ in range(training.rounds):
-        toxic, clean = _examples(scratch.stored(ranked), training)
+        toxic, clean = _examples(compacted(ranked), training)
         if not toxic.num_rows or not clean.num_rows:
             break
         svm = _fit(toxic, clean, training)
@@ -124,7 +125,7 @@ def _rank_by_cues(sentences: DataFrame) -> DataFrame:
     each_word = F.explode(F.array_distinct("words")).alias("word")
     uses = sentences.select(F.xxhash64("words").alias("id"), "toxic", "documents", each_word)
     holders = uses.select("word", "toxic", F.array_min("documents.doc_id")).distinct().groupBy("word")
-    words = scratch.stored(holders.agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")))
+    words = compacted(holders.agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")))
     toxic_total, clean_total = (1 + (total or 0) for total in words.agg(F.sum("toxic"), F.sum("clean")).first())
     gain = math.log(1 + clean_total / toxic_total * (1 - 1 / CUE_RARITY))
     weighed = words.withColumn("evidence", gain * F.col("toxic") - math.log(CUE_RARITY) * F.col("clean"))
