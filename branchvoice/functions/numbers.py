@@ -16,17 +16,24 @@ def is_star_rating(rating: Column) -> Column:
     return rating.between(1, 5)
 
 
-def exact_mean(number: Column) -> Column:
-    """Aggregate: the mean in decimal arithmetic, which does not depend on the order of the rows.
+def exact_mean(stars: Column) -> Column:
+    """Aggregate: the mean of star ratings as a decimal, which does not depend on the order of the rows."""
+    return F.avg(stars.cast(EXACT))
 
-    A value with more than fourteen digits before the point is no rating, and is left out like a null.
+
+def mean(number: Column) -> Column:
+    """Aggregate: the mean of all values but null and NaN, as a double.
+
+    It is worked out in decimals, unless the group has a value that is infinite or too large for them.
     """
-    return F.avg(number.try_cast(EXACT))
+    number = without_nan(number)
+    exact = number.try_cast(EXACT)
+    return F.when(F.count(exact) == F.count(number), F.avg(exact).cast("double")).otherwise(F.avg(number))
 
 
 def round_cents(number: Column) -> Column:
-    """``number`` rounded as a decimal to two places, halves away from zero."""
-    return F.round(number.try_cast("decimal(38,18)"), 2).cast("double")
+    """``number`` rounded as a decimal to two places, halves away from zero. One too large for that has no cents."""
+    return F.coalesce(F.round(number.try_cast("decimal(38,18)"), 2).cast("double"), without_nan(number.cast("double")))
 
 
 def percentage(part: Column, whole: Column) -> Column:

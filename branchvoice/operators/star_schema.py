@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from branchvoice import schemas
 from branchvoice.functions import dates, locations
-from branchvoice.functions.numbers import exact_mean, round_cents
+from branchvoice.functions.numbers import mean, round_cents
 from branchvoice.functions.values import first_case
 from branchvoice.operators.numbering import number_rows
 from branchvoice.operators.partitioning import join_lookup
@@ -16,6 +16,10 @@ from branchvoice.schemas import BRANCH_KEY
 
 # What tells two rows of dim_branch apart, in the order in which they are numbered.
 LISTING = [*BRANCH_KEY, "address", "listed_rating", "listed_review_count"]
+# What the star schema needs of a staged review.
+REVIEW_COLUMNS = [
+    "review_id", *BRANCH_KEY, "reviewer_name", "rating", "review_text", "scraped_at", "review_date_normalized",
+]
 
 # Description and score of each sentiment label.
 SENTIMENT_MEANINGS = {
@@ -31,11 +35,11 @@ def dim_bank(branches: DataFrame, reviews: DataFrame, run_time: datetime) -> Dat
     listed = branches.groupBy("bank_name").agg(
         F.count_distinct("branch_name").alias("total_branches"),
         F.count_distinct("branch_url").alias("unique_locations"),
-        round_cents(exact_mean(F.col("rating"))).alias("avg_branch_rating"),
+        round_cents(mean(F.col("rating"))).alias("avg_branch_rating"),
     )
     reviewed = reviews.groupBy("bank_name").agg(
         F.count("*").alias("total_reviews"),
-        round_cents(exact_mean(F.col("rating"))).alias("avg_review_rating"),
+        round_cents(mean(F.col("rating"))).alias("avg_review_rating"),
         F.count_distinct("reviewer_name").alias("unique_reviewers"),
     )
     banks = listed.join(reviewed, "bank_name", "left").fillna(0, reviewed.columns[1:])
@@ -54,10 +58,10 @@ def with_location(rows: DataFrame) -> DataFrame:
 
 
 def branch_review_stats(reviews: DataFrame) -> DataFrame:
-    """Per branch: the number of reviews, their exact mean rating, and the first and last date. Works on streams."""
+    """Per branch: the number of reviews, their mean rating, and the first and last date. Works on streams."""
     return reviews.groupBy(*BRANCH_KEY).agg(
         F.count("*").alias("review_count"),
-        exact_mean(F.col("rating")).alias("avg_rating"),
+        mean(F.col("rating")).alias("avg_rating"),
         F.min("review_date_normalized").alias("first_review_date"),
         F.max("review_date_normalized").alias("last_review_date"),
     )
@@ -106,16 +110,16 @@ def fact_reviews(
 ) -> DataFrame:
     """One row per review and matching row of the branch dimension; a review of an unknown branch drops.
 
-    ``banks``, ``branches`` and ``labels`` are the dimensions. The two joins on ``review_id`` come first: they share
-    one shuffle, which also spreads the reviews of a large branch before its listings multiply them.
+    ``banks``, ``branches`` and ``labels`` are the dimensions. All keys are resolved on narrow rows, and the text
+    joins them last. So it is shuffled once, by ``review_id``, before a branch's listings multiply it.
     """
-    facts = join_sentiment(reviews, sentiment).join(review_topics, "review_id", "left")
-    for dimension, key, surrogate, how, keys_from in (
-        (labels, ["sentiment_label"], "sentiment_id", "left", sentiment),
-        (banks, ["bank_name"], "bank_id", "inner", reviews),
-        (branches, BRANCH_KEY, "branch_id", "inner", reviews),
-    ):
-        facts = join_lookup(facts, dimension.select(*key, surrogate), key, how, ["review_id"], keys_from)
+    keys = reviews.select("review_id", *BRANCH_KEY)
+    for dimension, key, surrogate in ((banks, ["bank_name"], "bank_id"), (branches, BRANCH_KEY, "branch_id")):
+        keys = join_lookup(keys, dimension.select(*key, surrogate), key, "inner", ["review_id"], reviews)
+    analyzed = join_sentiment(keys.drop(*BRANCH_KEY), sentiment).join(review_topics, "review_id", "left")
+    label_keys = labels.select("sentiment_label", "sentiment_id")
+    keyed = join_lookup(analyzed, label_keys, ["sentiment_label"], "left", ["review_id"], sentiment)
+    facts = keyed.join(reviews.select(REVIEW_COLUMNS), "review_id")
     derived = {
         "date_id": dates.date_key(F.col("review_date_normalized")),
         "topic_id": F.col("primary_topic"),

@@ -56,3 +56,10 @@ def assert_same_rows(actual: DataFrame | pa.Table | list[dict], expected: DataFr
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_columns(plan) -> list[list[str]]:
+    """The columns that each exchange of a physical plan without adaptive execution carries."""
+    children = plan.children()
+    below = [columns for at in range(children.size()) for columns in shuffled_columns(children.apply(at))]
+    return below + [list(plan.schema().fieldNames())] * (plan.nodeName() == "Exchange")

@@ -24,6 +24,7 @@ ARROW_TYPES = {
     "boolean": pa.bool_(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
+    "timestamp": pa.timestamp("us", "UTC"),
     "decimal(4,3)": pa.decimal128(4, 3),
 }
 

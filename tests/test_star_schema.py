@@ -7,7 +7,8 @@ from branchvoice import schemas
 from branchvoice.functions.dates import instant
 from branchvoice.operators import cleaning, quality, sentiment, staging, star_schema
 from branchvoice.queries import warehouse as queries
-from tests.compare import assert_same_rows, run_sql
+from branchvoice.sources import scratch
+from tests.compare import assert_same_rows, run_sql, shuffled_columns
 from tests.tables import RUN_TIME, frame, listing, review, table, word_lists
 
 FACTS_WITHOUT_TOPICS_SQL = f"""
@@ -58,6 +59,25 @@ def test_an_unscored_review_has_no_sentiment_key_unless_neutral_occurs(spark):
     ]
 
 
+def test_the_fact_build_shuffles_the_text_once(spark, setting):
+    with setting("spark.sql.autoBroadcastJoinThreshold", "-1"), setting("spark.sql.adaptive.enabled", "false"):
+        staged = staging.accept_reviews(cleaning.clean_reviews(table(spark, "raw_reviews", [review(1), review(2)])))
+        others = schemas.SENTIMENT_ANALYSIS, schemas.REVIEW_TOPICS, schemas.DIM_BANK, schemas.DIM_BRANCH
+        inputs = [scratch.stored(frame(spark, [{}], schema)) for schema in (*others, schemas.DIM_SENTIMENT)]
+        facts = star_schema.fact_reviews(scratch.stored(staged), *inputs, RUN_TIME)
+        shuffled = shuffled_columns(facts._jdf.queryExecution().executedPlan())
+    assert sum("review_text" in columns for columns in shuffled) == 1
+
+
+@pytest.mark.parametrize(
+    ("other", "mean"), [(1e15, 500000000000000.5), (1e300, 5e299), (float("inf"), float("inf")), (float("nan"), 1.0)]
+)
+def test_only_null_and_nan_are_left_out_of_a_mean(spark, other, mean):
+    reviews = [review(n, rating=rating) for n, rating in enumerate([1.0, other, None])]
+    banks, branches, _ = build(spark, [listing(1)], reviews)
+    assert banks.first().avg_review_rating == branches.first().avg_review_rating == mean
+
+
 def test_unknown_labels_lead_the_sentiment_dimension(spark):
     labels = [{"sentiment_label": label} for label in ("negative", "mixed", None, "positive", "negative")]
     dimension = star_schema.dim_sentiment(frame(spark, labels, {"sentiment_label": "string"}), RUN_TIME)
