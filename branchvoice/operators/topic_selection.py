@@ -35,9 +35,10 @@ def compare_topic_counts(corpus: DataFrame, counts: Sequence[int] = CANDIDATE_CO
     is_held_out = F.hash("processed_text") < round((HELD_OUT_SHARE - 0.5) * 2**32)
     training, held_out = corpus.where(~is_held_out), corpus.where(is_held_out)
     vocabulary = terms.choose_vocabulary(training)
+    vectors = topics.count_vectors(training, vocabulary)
 
     def evaluate(topic_count: int) -> dict:
-        model = topics.fit(training, topic_count, vocabulary)
+        model = topics.fit_counts(vectors, topic_count, vocabulary)
         top_words = [term for topic in model.heaviest_terms() for term in topic]
         fit = completion_perplexity(model, held_out).first().asDict()
         return {"topic_count": topic_count, "distinct_top_words": len(set(top_words)) / max(len(top_words), 1), **fit}
