@@ -49,7 +49,9 @@ def partitions_for(rows: DataFrame) -> int:
 
 
 def use_all_cores(rows: DataFrame, row_id: str) -> DataFrame:
-    """Spread a table whose files are too small to give every core a task. Larger tables are not shuffled."""
+    """Spread a table whose files are too small to give every core a task. Larger ones and streams are not shuffled."""
+    if rows.isStreaming:
+        return rows
     spark = rows.sparkSession
     cores, size = spark.sparkContext.defaultParallelism, estimated_bytes(rows)
     tasks = min(cores, size // MIN_BYTES_PER_TASK)
@@ -79,6 +81,9 @@ class Salting:
     def join_key(self) -> list[str]:
         return [*self.key, SALT] if self.slices else list(self.key)
 
+    def is_hot(self) -> Column:
+        return F.xxhash64(*self.key).isin(list(self.slices))
+
     def split(self, rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
         """Put each row into one slice of its key. The choice follows from ``row_id``, so a retry repeats it."""
         return rows.withColumn(SALT, F.pmod(F.hash(*row_id), self._slice_count())) if self.slices else rows
@@ -92,7 +97,7 @@ class Salting:
     def _slice_count(self) -> Column:
         hashed, hot = F.xxhash64(*self.key), list(self.slices)
         counts = F.map_from_arrays(constant(hot, "array<bigint>"), constant([*self.slices.values()], "array<int>"))
-        return F.when(hashed.isin(hot), counts[hashed]).otherwise(1)
+        return F.when(self.is_hot(), counts[hashed]).otherwise(1)
 
 
 def join_lookup(

@@ -28,7 +28,8 @@ def latest_places(tables: InputTables, folder: str, every: str | None = None) ->
 
 
 def match_lookups(tables: InputTables, folder: str, every: str | None = None) -> StreamJob:
-    return places.match_lookups(tables.stream("raw_branches"), tables.stream("place_details"), folder, every)
+    listings, lookups = tables.stream("raw_branches"), tables.stream("place_details")
+    return places.match_lookups(listings, lookups, tables.read("raw_branches"), folder, every)
 
 
 def branch_stats(tables: InputTables, folder: str, every: str | None = None) -> StreamJob:

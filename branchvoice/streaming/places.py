@@ -1,15 +1,18 @@
 """Streams over the lookups of place pages."""
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from branchvoice.functions.dates import run_start
 from branchvoice.operators.enrichment import latest_lookups
-from branchvoice.sources.increments import AppendTable, KeyedTable
+from branchvoice.operators.partitioning import Salting, shuffle_partitions
+from branchvoice.sources import files
+from branchvoice.sources.increments import AppendTable, BatchFolder, KeyedTable
 from branchvoice.streaming.job import StreamJob, drop_repeats, start
 
 MATCH_DAYS = 7
-URL_SLICES = 4
 
 
 def latest_places(lookups: DataFrame, folder: str, every: str | None = None) -> StreamJob:
@@ -20,35 +23,43 @@ def latest_places(lookups: DataFrame, folder: str, every: str | None = None) ->
 
 
 def match_lookups(
-    listings: DataFrame, lookups: DataFrame, folder: str, every: str | None = None, slices: int = URL_SLICES
+    listings: DataFrame, lookups: DataFrame, known_listings: DataFrame, folder: str, every: str | None = None
 ) -> StreamJob:
     """Append each pair of a listing and a lookup of its URL made within a week of the start of its run.
 
-    The join is also on the week, so a row is compared with a week of its URL's history and not all of it. The
-    listings of a URL are spread over ``slices`` tasks, at the price of keeping each lookup that many times.
-    ``slices`` must stay the same across restarts.
+    The state holds each row once, unless its URL was hot among the ``known_listings`` at the first start. The listings
+    of a hot URL are spread over slices, which each keep its lookups, and are compared with two weeks of those only.
     """
+    salting = _lasting_salting(known_listings, f"{folder}/checkpoint/hot_urls")
+
     started = listings.select("listing_id", "branch_url", run_start(F.col("run_id")).alias("run_start")).dropna()
     first_week = _week(F.col("run_start"))
-    waiting = started.select(
-        "*",
-        F.explode(F.array(first_week, first_week + 1)).alias("week"),
-        F.pmod(F.hash("listing_id"), F.lit(slices)).alias("slice"),
-    )
+    weeks = F.when(salting.is_hot(), F.array(first_week, first_week + 1)).otherwise(F.array(F.lit(0)))
+    waiting = salting.split(started, ["listing_id"]).withColumn("week", F.explode(weeks))
 
     timed = lookups.selectExpr("lookup_id", "url AS branch_url", "scraped_at AS looked_up_at", "address", "phone")
     made = drop_repeats(timed.dropna(subset=["branch_url", "looked_up_at"]), "lookup_id")
-    offered = made.select(
-        "*", _week(F.col("looked_up_at")).alias("week"), F.explode(F.lit(list(range(slices)))).alias("slice")
-    )
+    week = F.when(salting.is_hot(), _week(F.col("looked_up_at"))).otherwise(0)
+    offered = salting.replicate(made).withColumn("week", week)
 
     deadline = F.col("run_start") + F.make_dt_interval(F.lit(MATCH_DAYS))
     in_time = (F.col("looked_up_at") >= F.col("run_start")) & (F.col("looked_up_at") < deadline)
-    matched = waiting.join(offered, ["branch_url", "week", "slice"]).where(in_time)
+    matched = waiting.join(offered, [*salting.join_key, "week"]).where(in_time)
     pairs = matched.select("listing_id", "lookup_id", "branch_url", "run_start", "looked_up_at", "address", "phone")
     table = AppendTable(listings.sparkSession, f"{folder}/pairs", dict(pairs.dtypes))
     return StreamJob(start(pairs, folder, table.write, "append", every), table.read)
 
 
+def _lasting_salting(listings: DataFrame, path: str) -> Salting:
+    """The hot URLs, chosen once: the stream's state is laid out by them."""
+    spark = listings.sparkSession
+    choice = BatchFolder(spark, path)
+    if not choice.batch_count():
+        measured = Salting.measure(listings.dropna(subset="branch_url"), ["branch_url"]).slices
+        slices = [(url_hash, min(count, shuffle_partitions(spark))) for url_hash, count in measured.items()]
+        choice.add(lambda note: files.write_note(spark, note, json.dumps(slices)))
+    return Salting(["branch_url"], dict(json.loads(files.read_note(spark, choice.latest("list of hot URLs")))))
+
+
 def _week(time: Column) -> Column:
     return F.floor(F.unix_date(time.cast("date")) / MATCH_DAYS)

@@ -21,15 +21,15 @@ DISTINCT_REVIEWS = {**schemas.RAW_REVIEWS, "text_start": "string"}
 def ingest_reviews(pages: DataFrame, branches: DataFrame, folder: str, every: str | None = None) -> StreamJob:
     """Append the reviews of each newly saved page that belongs to one of the known ``branches``.
 
-    The state holds only page ids, and a page that is delivered again is dropped before it is parsed.
+    Pages are parsed where they are read, so no HTML is shuffled. The state holds only page ids.
     """
     table = AppendTable(pages.sparkSession, f"{folder}/reviews", extraction.PAGE_REVIEWS)
 
     def store(batch: DataFrame, number: int) -> None:
         with scratch.cached(batch):
-            table.write(extraction.collect_reviews(batch, branches), number)
+            table.write(extraction.collect_parsed_reviews(batch, branches), number)
 
-    unseen = drop_repeats(pages.where(F.col("kind") == "reviews"), "page_id")
+    unseen = drop_repeats(extraction.parse_review_pages(pages), "page_id")
     return StreamJob(start(unseen, folder, store, "append", every), table.read)
 
 
