@@ -7,39 +7,43 @@ from branchvoice.functions.values import first_case
 
 MIN_SIMILARITY = 0.5
 
-TOPIC = ["run_id", "topic_id"]
+SLICE = "sentiment_filter"
+RUN = [SLICE, "run_id"]
+TOPIC = [*RUN, "topic_id"]
 MATCH = ["matched_run_id", "matched_topic_id"]
 
 
 def similar_topics(topics: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """Each topic with the topics of earlier runs whose word weights have at least that cosine with its own.
+    """Each topic with those of its slice in earlier runs whose word weights have at least that cosine with its own.
 
     Topics meet only through a shared word. The table gains a few rows a week, however many reviews there are.
     """
     length = F.sqrt(F.aggregate(F.map_values("word_weights"), F.lit(0.0), lambda total, weight: total + weight**2))
     words = topics.select(*TOPIC, length.alias("length"), F.explode("word_weights").alias("word", "weight"))
     later = words.select(*TOPIC, "word", (F.col("weight") / F.col("length")).alias("weight"))
-    earlier = later.toDF(*MATCH, "word", "matched_weight")
-    shared = later.join(earlier, "word").where(F.col("matched_run_id") < F.col("run_id"))
-    cosines = shared.groupBy(*TOPIC, *MATCH).agg(F.sum(F.col("weight") * F.col("matched_weight")).alias("similarity"))
+    earlier = later.toDF(SLICE, *MATCH, "word", "matched_weight")
+    shared = later.join(earlier, [SLICE, "word"]).where(F.col("matched_run_id") < F.col("run_id"))
+    cosine = F.least(F.sum(F.col("weight") * F.col("matched_weight")), F.lit(1.0))
+    cosines = shared.groupBy(*TOPIC, *MATCH).agg(cosine.alias("similarity"))
     return cosines.where(F.col("similarity") >= min_similarity)
 
 
 def track_topics(topics: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """What became of the themes in ``topics``, which holds one model's topics for each ``run_id``.
+    """What became of the themes in ``topics``, which holds one model's topics for each slice and ``run_id``.
 
     A topic's heir is the most similar topic of the next run. Every topic gets its best match and a ``status``:
     ``merged`` if it is the heir of several, ``continued`` of one, ``split`` if it resembles a topic of the run before
     without being an heir, ``returned`` if it only resembles an older one, ``new`` otherwise, and ``initial`` in the
     first run. A topic without an heir adds a ``vanished`` row to the next run, with a null ``topic_id``.
+    Each slice is followed by itself.
     """
-    in_order = Window.orderBy("run_id")
+    in_order = Window.partitionBy(SLICE).orderBy("run_id")
     neighbours = {"previous_run_id": F.lag("run_id").over(in_order), "next_run_id": F.lead("run_id").over(in_order)}
-    runs = topics.select("run_id").distinct().withColumns(neighbours)
+    runs = topics.select(RUN).distinct().withColumns(neighbours)
 
     is_recent = F.col("matched_run_id") == F.col("previous_run_id")
-    closest_first = Window.partitionBy(*MATCH, "run_id").orderBy(F.desc("similarity"), "topic_id")
-    links = similar_topics(topics, min_similarity).join(runs, "run_id")
+    closest_first = Window.partitionBy(*MATCH, *RUN).orderBy(F.desc("similarity"), "topic_id")
+    links = similar_topics(topics, min_similarity).join(runs, RUN)
     links = links.withColumn("is_heir", is_recent & (F.row_number().over(closest_first) == 1))
     matches = links.groupBy(*TOPIC).agg(
         F.max(F.struct(is_recent.alias("is_recent"), "similarity", *MATCH)).alias("best"),
@@ -53,7 +57,7 @@ def track_topics(topics: DataFrame, min_similarity: float = MIN_SIMILARITY) -> D
         (F.col("best.is_recent"), "split"),
         (F.col("best").isNotNull(), "returned"),
     ]
-    placed = topics.join(runs, "run_id")
+    placed = topics.join(runs, RUN)
     present = placed.join(matches, TOPIC, "left").select(
         *TOPIC,
         first_case(statuses, "new").alias("status"),
@@ -62,6 +66,6 @@ def track_topics(topics: DataFrame, min_similarity: float = MIN_SIMILARITY) -> D
         "predecessors",
     )
     followed = placed.where(F.col("next_run_id").isNotNull()).select("next_run_id", "top_words", *TOPIC)
-    vanished = followed.toDF("run_id", "top_words", *MATCH).join(links, ["run_id", *MATCH], "left_anti")
+    vanished = followed.toDF("run_id", "top_words", SLICE, *MATCH).join(links, [*RUN, *MATCH], "left_anti")
     everything = present.unionByName(vanished.withColumn("status", F.lit("vanished")), allowMissingColumns=True)
     return everything.fillna({"predecessors": 0})

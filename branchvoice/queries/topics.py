@@ -141,11 +141,12 @@ def choose_topic_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def track_topics_across_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each weekly run's topics matched to those of earlier runs, with new, merged and vanished themes flagged.
 
-    The input holds no stored topics, so each run is fitted first.
+    The topics are read from the table ``topics``, to which the runs that it lacks are added first.
     :func:`branchvoice.operators.topic_tracking.track_topics` explains each ``status``.
     """
-    with scratch.cached(Views(spark, data_dir).corpus().select("review_id", "run_id", "processed_text")) as corpus:
-        return topic_tracking.track_topics(analyze.topics_per_run(corpus))
+    warehouse, slices = Warehouse.in_scratch(spark), {analyze.ALL_REVIEWS: topics.TOPIC_COUNT}
+    analyze.backfill_topics(Views(spark, data_dir).corpus(), slices, warehouse, RUN_TIME)
+    return topic_tracking.track_topics(warehouse.read_or_empty("topics"))
 
 
 def complaint_terms_by_bank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
-"""Parquet tables that grow by numbered batches, for merges and streams that must survive a failure.
+"""Folders that are replaced or grow by numbered batches, for jobs that must survive a failure.
 
 Each batch goes to a folder of its own and counts only once a marker for it exists. A failed write therefore
 leaves the table as it was, and a batch that is delivered again is recognised by its number.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,30 +16,51 @@ from branchvoice.sources import files, scratch
 
 
 @dataclass(frozen=True)
-class AppendTable:
-    """A table that holds the rows of all its batches. Batches are numbered from 0 without gaps."""
+class BatchFolder:
+    """Batches, numbered from 0 without gaps. Where each replaces the one before, only :meth:`latest` is read."""
 
     spark: SparkSession
     path: str
-    schema: schemas.Schema
 
     def batch_count(self) -> int:
         return files.count_entries(self.spark, f"{self.path}/_batches")
 
+    def latest(self, what: str) -> str:
+        """The folder of the last finished batch. Without one, the error names ``what`` should have been there."""
+        count = self.batch_count()
+        if not count:
+            raise files.MissingInput(f"No {what} found at {self.path}: no write has finished there")
+        return self._folder(count - 1)
+
+    def add(self, write: Callable[[str], None], batch: int | None = None) -> str:
+        """Let ``write`` fill the folder of the given batch, by default the next, and then make it count."""
+        batch = self.batch_count() if batch is None else batch
+        write(self._folder(batch))
+        files.write_note(self.spark, f"{self.path}/_batches/{batch}")
+        return self._folder(batch)
+
+    def _folder(self, batch: int) -> str:
+        return f"{self.path}/batch={batch}"
+
+
+@dataclass(frozen=True)
+class AppendTable(BatchFolder):
+    """A Parquet table that holds the rows of all its batches."""
+
+    schema: schemas.Schema
+
     def read(self) -> DataFrame:
         return self._scan(range(self.batch_count())).drop("batch")
 
     def write(self, rows: DataFrame, batch: int | None = None) -> None:
         """Store ``rows`` as the given batch, by default the next. A batch that is already stored stays as it is."""
         batch = self.batch_count() if batch is None else batch
-        marker = f"{self.path}/_batches/{batch}"
-        if files.exists(self.spark, marker):
+        if files.exists(self.spark, f"{self.path}/_batches/{batch}"):
             # A stream commits its state only when the batch is computed, even if the rows are not needed.
             rows.write.format("noop").mode("overwrite").save()
             return
         content = self._content(schemas.conform(rows, self.schema), batch)
-        content.write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
-        files.write_note(self.spark, marker)
+        self.add(content.write.mode("overwrite").parquet, batch)
 
     def _content(self, rows: DataFrame, batch: int) -> DataFrame:
         return rows
@@ -48,7 +70,7 @@ class AppendTable:
         if not batches:
             return local_table(self.spark, [], schema)
         reader = self.spark.read.schema(schemas.ddl(schema)).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/batch={batch}" for batch in batches])
+        return reader.parquet(*map(self._folder, batches))
 
 
 @dataclass(frozen=True)

@@ -3,12 +3,13 @@
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from branchvoice import schemas
 from branchvoice.functions.values import local_table
 from branchvoice.sources import files, scratch
+from branchvoice.sources.increments import BatchFolder
 
 LAYERS = ("staging", "analytics", "warehouse")
 
@@ -41,6 +42,7 @@ class Warehouse:
     """Tables at ``<location>/<layer>/<table>``, known to SQL as ``<prefix><layer>.<table>``.
 
     Reading goes by location, so a new session with an empty catalog finds what an earlier one stored.
+    Every write makes a new batch of the table, and readers and the catalog switch to it once it is complete.
     """
 
     spark: SparkSession
@@ -54,8 +56,8 @@ class Warehouse:
         return cls(spark, location, prefix=location.rpartition("/")[2] + "_")
 
     def path(self, table: str) -> str:
-        """Always absolute, because the catalog would resolve a relative path against its own folder."""
-        return files.absolute(self.spark, f"{self.location}/{TABLES[table].layer}/{table}")
+        """The table's current files. Always absolute, or the catalog would resolve it against its own folder."""
+        return files.absolute(self.spark, self._batches(table).latest(f"table {table}"))
 
     def sql_name(self, table: str) -> str:
         return f"{self.prefix}{TABLES[table].layer}.{table}"
@@ -66,41 +68,42 @@ class Warehouse:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} LOCATION {location}")
 
     def exists(self, table: str) -> bool:
-        return files.exists(self.spark, self.path(table))
+        return self._batches(table).batch_count() > 0
 
     def read(self, table: str) -> DataFrame:
-        reader = self.spark.read.schema(schemas.ddl(TABLES[table].schema)).option("recursiveFileLookup", True)
-        return reader.parquet(files.require(self.spark, self.path(table), f"table {table}"))
+        return self.spark.read.schema(schemas.ddl(TABLES[table].schema)).parquet(self.path(table))
 
     def read_or_empty(self, table: str) -> DataFrame:
         return self.read(table) if self.exists(table) else local_table(self.spark, [], TABLES[table].schema)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, under its declared schema, and return it as stored."""
-        self.create_namespaces((TABLES[table].layer,))
-        writer = _laid_out(table, rows).write.format("parquet").mode("overwrite")
-        writer.saveAsTable(self.sql_name(table), path=self.path(table))
+        self._batches(table).add(_laid_out(table, rows).write.mode("overwrite").parquet)
+        self._register(table)
         return self.read(table)
 
-    def append(self, table: str, rows: DataFrame, part: str) -> None:
-        """Add ``rows`` under the name ``part``. Adding the same part again replaces it, so a retry doubles nothing."""
-        _laid_out(table, rows).write.mode("overwrite").parquet(f"{self.path(table)}/{part}")
-        self._register(table)
+    def append(self, table: str, rows: DataFrame, replacing: Column) -> None:
+        """Add ``rows`` to a small table in place of those for which ``replacing`` holds, so a retry doubles nothing."""
+        kept = self.read_or_empty(table).where(~replacing.eqNullSafe(True))
+        self.replace(table, kept.union(schemas.conform(rows, TABLES[table].schema)).hint("rebalance"))
 
     def register(self) -> None:
         """Make all stored tables known to SQL, for a session whose catalog has not seen them written."""
         for table in filter(self.exists, TABLES):
             self._register(table)
 
+    def _batches(self, table: str) -> BatchFolder:
+        return BatchFolder(self.spark, f"{self.location}/{TABLES[table].layer}/{table}")
+
     def _register(self, table: str) -> None:
         catalog, name = self.spark.catalog, self.sql_name(table)
         self.create_namespaces((TABLES[table].layer,))
         if catalog.tableExists(name):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(self.path(table))}")
+            catalog.refreshTable(name)
         else:
             schema = StructType.fromDDL(schemas.ddl(TABLES[table].schema))
-            catalog.createTable(name, self.path(table), "parquet", schema, recursiveFileLookup="true")
-        catalog.refreshTable(name)
+            catalog.createTable(name, self.path(table), "parquet", schema)
 
 
 def _quoted(text: str) -> str:

@@ -11,12 +11,13 @@ from branchvoice.session import run_together
 from tests.compare import records, run_sql
 
 ASSIGNING = ("topics_by_sentiment", "assign_review_topics", "topic_mix_by_bank", "apply_saved_topic_model")
+FITTING = (*ASSIGNING, "extract_topics", "choose_topic_count", "track_topics_across_runs")
 
 
 @pytest.fixture(scope="module")
 def results(spark, medium_dir):
-    jobs = [lambda name=name: records(getattr(queries, name)(spark, medium_dir)) for name in ASSIGNING]
-    return dict(zip(ASSIGNING, run_together(spark, *jobs)))
+    jobs = [lambda name=name: records(getattr(queries, name)(spark, medium_dir)) for name in FITTING]
+    return dict(zip(FITTING, run_together(spark, *jobs)))
 
 
 @pytest.fixture(scope="module")
@@ -34,15 +35,47 @@ def holders(medium_dir):
     return found
 
 
-def test_the_leading_terms_of_topics_belong_together(results, reviews, holders):
-    described = results["topics_by_sentiment"]
-    assert Counter(topic["sentiment_filter"] for topic in described) == analyze.WEEKLY_SLICES
+@pytest.mark.parametrize(
+    ("name", "slices"), [("topics_by_sentiment", analyze.WEEKLY_SLICES), ("extract_topics", {"all": 15})]
+)
+def test_the_leading_terms_of_topics_belong_together(results, reviews, holders, name, slices):
+    described = results[name]
+    assert Counter(topic["sentiment_filter"] for topic in described) == slices
     leaders = [topic["top_words"].split(", ")[:2] for topic in described if topic["sentiment_filter"] == "all"]
     lifts = [len(holders[a] & holders[b]) * len(reviews) / (len(holders[a]) * len(holders[b])) for a, b in leaders]
     assert len({first for first, _ in leaders}) >= 8
     assert sum(lift >= 3 for lift in lifts) >= 6
 
 
+@pytest.mark.parametrize("label", ["positive", "negative"])
+def test_a_sentiments_topics_belong_together_within_its_reviews(results, reviews, medium_dir, label):
+    own, holding = {row["review_id"] for row in reviews if row["sentiment_label"] == label}, defaultdict(set)
+    for row in records(run_sql(queries.TERM_OCCURRENCES_SQL, medium_dir)):
+        holding[row["term"]] |= {row["review_id"]} & own
+    described = [topic for topic in results["topics_by_sentiment"] if topic["sentiment_filter"] == label]
+    leaders = [topic["top_words"].split(", ")[:2] for topic in described]
+    lifts = [len(holding[a] & holding[b]) * len(own) / (len(holding[a]) * len(holding[b])) for a, b in leaders]
+    assert len({first for first, _ in leaders}) >= 5
+    assert sum(lift >= 3 for lift in lifts) >= 3
+
+
+def test_the_smallest_good_enough_model_is_recommended(results):
+    sizes = sorted(results["choose_topic_count"], key=lambda row: row["topic_count"])
+    assert [row["topic_count"] for row in sizes] == [5, 10, 15, 20]
+    assert len({row["held_out_terms"] for row in sizes}) == 1 and all(row["perplexity"] > 1 for row in sizes)
+    good_enough = [row for row in sizes if row["perplexity"] <= 1.01 * min(row["perplexity"] for row in sizes)]
+    assert [row for row in sizes if row["recommended"]] == good_enough[:1]
+
+
+def test_every_run_has_its_topics_tracked(results, reviews):
+    runs = sorted({row["run_id"] for row in reviews})
+    present = [row for row in results["track_topics_across_runs"] if row["status"] != "vanished"]
+    assert Counter(row["run_id"] for row in present) == dict.fromkeys(runs, 15)
+    assert {row["run_id"] for row in present if row["status"] == "initial"} == {runs[0]}
+    matched = [row for row in present if row["status"] not in ("initial", "new")]
+    assert matched and all(0.5 <= row["similarity"] <= 1 and row["matched_run_id"] < row["run_id"] for row in matched)
+
+
 def test_reviews_use_the_words_of_their_topic(results, reviews, holders):
     assigned = results["assign_review_topics"]
     assert sorted(row["review_id"] for row in assigned) == sorted(row["review_id"] for row in reviews)

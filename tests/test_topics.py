@@ -5,7 +5,7 @@ import pytest
 from branchvoice.functions.values import local_table
 from branchvoice.operators import topic_selection, topic_tracking, topics
 from branchvoice.plans import analyze
-from branchvoice.schemas import TOPIC_DESCRIPTION
+from branchvoice.schemas import TOPICS
 from branchvoice.sources import scratch
 from tests.compare import records
 from tests.tables import RUN_TIME, frame
@@ -68,6 +68,19 @@ def test_the_fit_does_not_depend_on_the_layout_of_the_corpus(model, corpus):
     assert again.term_weights() == [pytest.approx(weights) for weights in model.term_weights()]
 
 
+def test_every_review_of_a_large_corpus_counts_on_any_number_of_cores(spark, monkeypatch):
+    """Each of 60 words is in one review of 25,000, so its weight beyond the prior is about 1, or 0 if unseen."""
+    text = "if(id % 400 = 0 AND id < 24000, concat('mark', id), if(id % 2 = 0, 'queue', 'loan')) AS processed_text"
+    large = scratch.stored(spark.range(25_000).selectExpr("id AS review_id", text))
+    fits = []
+    for cores in (2, 16):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        fits.append(topics.fit(large, topic_count=2))
+    totals = [sum(weights) - 1 for term, *weights in zip(fits[0].vocabulary, *fits[0].term_weights()) if "mark" in term]
+    assert totals == pytest.approx([1] * 60, abs=0.5)
+    assert fits[1].term_weights() == [pytest.approx(weights) for weights in fits[0].term_weights()]
+
+
 def test_a_saved_model_assigns_alike(spark, model, corpus, tmp_path):
     model.save(spark, str(tmp_path))
     reloaded = topics.TopicModel.load(spark, str(tmp_path))
@@ -117,7 +130,8 @@ def test_themes_are_followed_from_run_to_run(spark):
         for run_id, found in weeks.items()
         for topic_id, words in enumerate(found)
     ]
-    tracked = topic_tracking.track_topics(local_table(spark, rows, {"run_id": "string", **TOPIC_DESCRIPTION}))
+    sliced = [{**row, "sentiment_filter": "all"} for row in rows]
+    tracked = topic_tracking.track_topics(local_table(spark, sliced, TOPICS))
     later = tracked.where("status != 'initial'").select("run_id", "top_words", "status", "matched_run_id")
     assert sorted(later.collect()) == [
         ("2", "loan rate card pin", "merged", "1"),
@@ -132,7 +146,23 @@ def test_themes_are_followed_from_run_to_run(spark):
     ]
 
 
-def test_steady_themes_are_matched_between_fits(corpus):
-    tracked = topic_tracking.track_topics(analyze.topics_per_run(corpus)).where("predecessors > 0").collect()
+def test_stored_topics_are_matched_within_their_slice(model, warehouse):
+    for run_time in (RUN_TIME, RUN_TIME.replace(day=11)):
+        analyze.append_topics(dict.fromkeys(analyze.WEEKLY_SLICES, model), warehouse, run_time)
+    tracked = topic_tracking.track_topics(warehouse.read("topics")).where("status != 'initial'").collect()
+    assert sorted((row.sentiment_filter, row.topic_id) for row in tracked) == [
+        (name, topic_id) for name in sorted(analyze.WEEKLY_SLICES) for topic_id in range(6)
+    ]
+    assert all(0.999 < row.similarity <= 1 for row in tracked)
+
+
+def test_only_missing_runs_are_fitted_and_steady_themes_are_matched(corpus, warehouse, monkeypatch):
+    fitted, fit = [], topics.fit
+    monkeypatch.setattr(topics, "fit", lambda own, count: fitted.append(own.first().run_id) or fit(own, count))
+    for part in (corpus.where("run_id = 'run 0'"), *[corpus.where("review_id >= 0")] * 2):
+        analyze.backfill_topics(part, {"all": 6}, warehouse, RUN_TIME)
+    assert fitted == ["run 0", "run 1"]
+    assert sorted(row.id for row in warehouse.read("topics").collect()) == list(range(1, 13))
+    tracked = topic_tracking.track_topics(warehouse.read("topics")).where("predecessors > 0").collect()
     heads = {row.top_words.replace(",", "").split()[0] for row in tracked}
     assert all(heads & set(theme) for theme in THEMES)
