@@ -15,7 +15,7 @@ from branchvoice.session import build_session
 from branchvoice.sources import scratch
 from branchvoice.sources.cleaned import CleanedFolder, read_address_object
 from branchvoice.sources.database import Database
-from branchvoice.sources.export_folder import read_export_folder
+from branchvoice.sources.export_folder import read_export_folder, read_json_exports
 from branchvoice.sources.files import MissingInput
 from branchvoice.sources.inputs import InputTables
 from branchvoice.sources.warehouse import Warehouse
@@ -34,6 +34,9 @@ OPTIONS = {
     "--from-pages": {"action": "store_true", "help": "start from saved_pages instead of the raw tables"},
     "--exports": {"help": "take branches and reviews from this folder of CSV exports instead of the raw tables"},
     "--export-run": {"help": "the exported run to take (default: the latest complete one)"},
+    "--json-reviews": {"action": "store_true", "help": "with --exports, take the reviews from the run's JSON file"},
+    "--progress": {"action": "store_true", "help": "also save a progress snapshot after each bank"},
+    "--cleaned-csv": {"help": "load the cleaned CSV files in this folder instead of what the command 'clean' stored"},
     "--skip-enrichment": {"action": "store_true", "help": "use the address map that was saved last, if any"},
     "--address-map": {"help": "skip enrichment and use this JSON object from URL to address"},
     "--limit": {"type": int, "help": "enrich only the first LIMIT listings"},
@@ -59,6 +62,8 @@ def _raw_rows(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame,
     export = ingest.ExportedRun.choose(scratch.stored(read_export_folder(spark, args.exports)), args.export_run)
     for dataset in DATASETS:
         CleanedFolder.under(spark, args.output).quarantine(dataset, export.malformed(dataset))
+    if args.json_reviews:
+        return export.branches(), export.reviews_from(read_json_exports(spark, args.exports))
     return export.branches(), export.reviews()
 
 
@@ -74,7 +79,12 @@ def run_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn saved pages into raw snapshots and a report per run."""
-    ingest.ingest_pages(InputTables(spark, args.input).read("saved_pages"), f"{args.output}/raw")
+    tables, folder = InputTables(spark, args.input), f"{args.output}/raw"
+    if args.progress:
+        for save in ingest.ingest_bank_by_bank(tables.read("saved_pages"), tables.read("banks"), folder):
+            logging.getLogger(__name__).info("Saved %s", save)
+    else:
+        ingest.ingest_pages(tables.read("saved_pages"), folder)
 
 
 def run_clean(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -90,12 +100,15 @@ def run_clean(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run_load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate the cleaned data and reload the staging tables."""
-    load.load_staging(CleanedFolder.under(spark, args.output), _warehouse(spark, args), args.run_time)
+    if args.cleaned_csv:
+        load.load_staging_from_csv(args.cleaned_csv, _warehouse(spark, args), args.run_time)
+    else:
+        load.load_staging(CleanedFolder.under(spark, args.output), _warehouse(spark, args), args.run_time)
 
 
 def run_publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the stored tables to the database that the settings spark.branchvoice.jdbc.* name."""
-    publish.publish_warehouse(Warehouse(spark, args.output), Database.from_session(spark))
+    publish.publish_warehouse(Warehouse(spark, args.output), Database.from_session(spark), args.run_time)
 
 
 def run_analyze(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -114,11 +127,11 @@ def run_check(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def run_merge(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge the collected runs into the review history, the current branches and the branch versions."""
+    """Merge the collected runs into the review history, the branches, their versions and the lasting facts."""
     tables, folder = InputTables(spark, args.input), f"{args.output}/history"
     merge.review_history(spark, f"{folder}/reviews").merge(tables.read("raw_reviews"))
-    merge.current_branches(spark, f"{folder}/current_branches").merge(tables.read("raw_branches"))
-    merge.branch_versions(spark, f"{folder}/branch_versions").merge(tables.read("raw_branches"))
+    lexicon = _words(spark, args).lexicon
+    merge.LastingWarehouse(spark, folder).update(tables.read("raw_branches"), tables.read("raw_reviews"), lexicon)
 
 
 def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -136,18 +149,18 @@ def run_query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 STAGE_OPTIONS = ("--output", "--prefix", "--run-time")
-SOURCE_OPTIONS = ("--input", "--exports", "--export-run")
+SOURCE_OPTIONS = ("--input", "--exports", "--export-run", "--json-reviews")
 CLEANING_OPTIONS = ("--skip-enrichment", "--address-map", "--limit", "--any-script")
 COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], tuple[str, ...]]] = {
     "refresh": (run_refresh, (*SOURCE_OPTIONS, "--from-pages", *STAGE_OPTIONS, "--starter-words", "--resume")),
-    "ingest": (run_ingest, ("--input", "--output")),
+    "ingest": (run_ingest, ("--input", "--output", "--progress")),
     "clean": (run_clean, (*SOURCE_OPTIONS, "--output", *CLEANING_OPTIONS)),
-    "load": (run_load, STAGE_OPTIONS),
-    "publish": (run_publish, ("--output",)),
+    "load": (run_load, (*STAGE_OPTIONS, "--cleaned-csv")),
+    "publish": (run_publish, ("--output", "--run-time")),
     "analyze": (run_analyze, ("--input", *STAGE_OPTIONS, "--starter-words")),
     "model": (run_model, STAGE_OPTIONS),
     "check": (run_check, ("--output", "--run-time")),
-    "merge": (run_merge, ("--input", "--output")),
+    "merge": (run_merge, ("--input", "--output", "--starter-words")),
     "stream": (run_stream, ("stream", "--input", "--output", "--every")),
     "query": (run_query, ("name", "--input", "--save")),
 }

@@ -86,20 +86,28 @@ def flatten_review_history(history: DataFrame) -> DataFrame:
 
 
 def current_branch_changes(current: DataFrame, branches: DataFrame) -> DataFrame:
-    """New branches with the next free keys, and known ones with newer values under the keys they have."""
+    """New branches with the next free keys, and known ones with a later or an earlier run under their own keys."""
     seen = _listing_per_run(branches).groupBy(*BRANCH)
     arrived = seen.agg(
         F.min(F.struct("run_id", "listing_id")).alias("first"),
         F.max_by(F.struct(*BRANCH_VALUES, F.col("run_id").alias("last_run_id")), "run_id").alias("latest"),
     )
-    keys = current.select(*BRANCH, "branch_key", "created_run_id", F.col("last_run_id").alias("stored_run_id"))
-    joined = arrived.join(keys, BRANCH, "left").select("*", "first.*", "latest.*").drop("first", "latest")
-
-    updated = joined.where(F.col("last_run_id") > F.col("stored_run_id"))
-    added = number_rows(joined.where(F.col("branch_key").isNull()), ["run_id", "listing_id"], "arrival")
+    held = F.struct(*BRANCH_VALUES, "last_run_id").alias("held")
+    stored = current.select(*BRANCH, "branch_key", "created_run_id", held)
+    joined = arrived.join(stored, BRANCH, "left").select("*", "first.*")
+    is_newer = F.col("latest.last_run_id") > F.col("held.last_run_id")
+    changed = joined.where(F.col("branch_key").isNull() | is_newer | (F.col("run_id") < F.col("created_run_id")))
+    merged = changed.withColumns(
+        {
+            "created_run_id": F.least("created_run_id", "run_id"),
+            "latest": F.when(~is_newer, F.col("held")).otherwise(F.col("latest")),
+        }
+    ).select(*BRANCH, "branch_key", "created_run_id", "listing_id", "latest.*")
+
+    added = number_rows(merged.where(F.col("branch_key").isNull()), ["created_run_id", "listing_id"], "arrival")
     last_key = current.agg(F.zeroifnull(F.max("branch_key"))).scalar()
-    keyed = added.withColumns({"branch_key": F.col("arrival") + last_key, "created_run_id": F.col("run_id")})
-    return updated.select(*CURRENT_BRANCHES).unionByName(keyed.select(*CURRENT_BRANCHES))
+    keyed = added.withColumn("branch_key", F.col("arrival") + last_key)
+    return merged.dropna(subset="branch_key").select(*CURRENT_BRANCHES).unionByName(keyed.select(*CURRENT_BRANCHES))
 
 
 def branch_version_changes(versions: DataFrame, branches: DataFrame) -> DataFrame:

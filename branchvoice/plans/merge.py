@@ -4,8 +4,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from branchvoice.operators import history
+from branchvoice.operators import cleaning, history, lasting_facts, staging
+from branchvoice.session import run_together
 from branchvoice.sources.increments import KeyedTable
 
 
@@ -40,3 +42,29 @@ def branch_versions(spark: SparkSession, path: str) -> MergedTable:
     """Every form that a branch's listing has had, with the runs in which it held. It takes raw branches."""
     table = KeyedTable(spark, path, history.BRANCH_VERSIONS, (*history.BRANCH, "version_no"))
     return MergedTable(table, history.branch_version_changes)
+
+
+@dataclass(frozen=True)
+class LastingWarehouse:
+    """The current branches, their versions and the review facts under ``folder``, kept up to date run by run."""
+
+    spark: SparkSession
+    folder: str
+
+    def update(self, branches: DataFrame, reviews: DataFrame, lexicon: DataFrame) -> None:
+        """Add the raw rows of some runs, branches first. A failed update leaves the facts as they were; repeat it."""
+        current = current_branches(self.spark, f"{self.folder}/current_branches")
+        versions = branch_versions(self.spark, f"{self.folder}/branch_versions")
+        run_together(self.spark, lambda: current.merge(branches), lambda: versions.merge(branches))
+
+        seen = lasting_facts.sightings(staging.accept_reviews(cleaning.clean_reviews(reviews)), lexicon)
+        timelines = lasting_facts.branch_timelines(current.read(), versions.read())
+        (first_listed_run,) = branches.agg(F.min("run_id")).first()
+        self._table.write(lasting_facts.fact_changes(self._table.read(), seen, timelines, first_listed_run))
+
+    def facts(self) -> DataFrame:
+        return lasting_facts.flatten(self._table.read())
+
+    @property
+    def _table(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/facts", lasting_facts.LASTING_FACTS, ("review_key",))

@@ -6,6 +6,8 @@ from branchvoice.operators import history
 from branchvoice.operators.rows import in_newest_run
 from branchvoice.plans import merge
 from branchvoice.queries.cleaning import COLLECTED_REVIEWS_SQL, DATED_REVIEWS_SQL, DEDUP_BRANCHES_SQL
+from branchvoice.queries.sentiment import LABELLED_REVIEWS_SQL
+from branchvoice.queries.views import Views
 from branchvoice.sources import scratch
 from branchvoice.sources.inputs import InputTables
 
@@ -78,6 +80,35 @@ FROM starts WINDOW branch AS (PARTITION BY bank_name, branch_url ORDER BY run_id
 """
 
 
+def update_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review facts after the newest run is added to those stored, each with a lasting branch key and version.
+
+    A review appears once, dated by its first sighting and scored in its last form. Its ``version_no`` is that of its
+    branch when it was first seen. The result equals building from all runs at once.
+    """
+    tables, stored = Views(spark, data_dir), merge.LastingWarehouse(spark, scratch.new_folder(spark, "history"))
+    branches, reviews = tables.read("raw_branches"), tables.reviews_for_text_work()
+    newest = in_newest_run(branches.select("run_id").union(tables.read("raw_reviews").select("run_id")))
+    for runs in (~newest, newest):
+        stored.update(branches.where(runs), reviews.where(runs), tables.read("lexicon"))
+    return stored.facts()
+
+
+UPDATE_WAREHOUSE_SQL = f"""
+WITH versions AS ({BRANCH_HISTORY_SQL}), reviews AS (
+    SELECT bank_name, branch_url, first(r ORDER BY run_id, review_id) AS f, last(r ORDER BY run_id, review_id) AS l
+    FROM ({LABELLED_REVIEWS_SQL}) r GROUP BY bank_name, branch_url, reviewer_name, left(review_text, 50)
+)
+SELECT f.review_id AS first_review_id, branch_key,
+       (SELECT coalesce(max(version_no), 1) FROM versions v
+        WHERE v.bank_name = r.bank_name AND v.branch_url = r.branch_url AND from_run_id <= r.f.run_id) AS version_no,
+       strftime(f.review_date_normalized, '%Y%m%d')::INTEGER AS date_id, f.run_id AS first_run_id,
+       l.run_id AS last_run_id, l.rating, l.review_text, l.sentiment_label,
+       if(length(l.review_text) > 10, l.polarity_score, NULL) AS polarity_score
+FROM reviews r JOIN ({UPSERT_BRANCHES_SQL}) USING (bank_name, branch_url)
+"""
+
+
 def review_changes_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews that appeared, vanished or were edited between two visits to a branch.
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from branchvoice.functions.values import local_table
 from branchvoice.operators import collection, pages
 from branchvoice.plans import ingest
 from branchvoice.sources import scratch
@@ -58,6 +59,16 @@ def ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews
 
 
+def ingest_with_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every save of an ingest that takes each run bank by bank, with the rows that its snapshot then holds.
+
+    A ``progress`` save follows each bank, so that finished banks are usable before the ``final`` save exists.
+    """
+    tables, folder = InputTables(spark, data_dir), scratch.new_folder(spark, "raw")
+    saves = ingest.ingest_bank_by_bank(tables.read("saved_pages"), tables.read("banks"), folder)
+    return local_table(spark, list(saves), ingest.SAVES)
+
+
 def extraction_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pages of each run and kind gave nothing or only part of a record, to notice a changed layout."""
     return pages.extraction_health(InputTables(spark, data_dir).read("saved_pages"))

@@ -31,14 +31,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """A session with the recommended settings. Without ``master``, the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("branchvoice").config(map={**SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if runs_on_one_machine(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+    if runs_in_one_process(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
         spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
     return spark
 
 
-def runs_on_one_machine(spark: SparkSession) -> bool:
-    """Whether every task of the session sees this machine's disk."""
-    return spark.sparkContext.master.startswith("local")
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether every task of the session runs in this JVM, and so sees its disk and memory."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

@@ -1,21 +1,34 @@
-"""An external SQL database, reached over JDBC."""
+"""An external SQL database, reached over JDBC. Rows travel through executors; only definitions are sent from here."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from branchvoice.session import runs_on_one_machine
+from branchvoice.session import runs_in_one_process
 from branchvoice.sources import scratch
 
 SETTINGS_PREFIX = "spark.branchvoice.jdbc."
 DEFAULT_OPTIONS = {"batchsize": "1000", "numPartitions": "8", "fetchsize": "1000"}
 
 
+@dataclass(frozen=True)
+class Declaration:
+    """A table's primary key, its other columns that must not be null, and the most code points of its short texts."""
+
+    key: str | None = None
+    required: Sequence[str] = ()
+    max_lengths: Mapping[str, int] = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class Database:
-    """``options`` are those of Spark's JDBC source: ``url``, ``user``, ``password``, ``numPartitions`` and so on."""
+    """``options`` are those of Spark's JDBC source: ``url``, ``user``, ``password``, ``numPartitions`` and so on.
+
+    Tables are named ``namespace.table``, and definitions are standard SQL.
+    """
 
     spark: SparkSession
     options: Mapping[str, str] = field(repr=False)
@@ -24,43 +37,102 @@ class Database:
     def from_session(cls, spark: SparkSession) -> "Database":
         """The database that the settings ``spark.branchvoice.jdbc.<option>`` describe.
 
-        Without a ``url``, a session on one machine gets a new embedded Derby, which only its own process can see.
+        Without a ``url``, a session in one process gets a new embedded Derby, which only that process can see.
         """
         settings = {key: value for key, value in spark.conf.getAll.items() if key.startswith(SETTINGS_PREFIX)}
         options = {key.removeprefix(SETTINGS_PREFIX): value for key, value in settings.items()}
         if "url" in options:
             return cls(spark, options)
-        if runs_on_one_machine(spark):
+        if runs_in_one_process(spark):
             folder = urlparse(scratch.new_folder(spark, "database"))
             if folder.scheme in ("", "file"):
-                return cls.embedded(spark, folder.path)
+                return cls.embedded(spark, folder.path, options)
         raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that every executor can reach")
 
     @classmethod
-    def embedded(cls, spark: SparkSession, folder: str) -> "Database":
+    def embedded(cls, spark: SparkSession, folder: str, options: Mapping[str, str] | None = None) -> "Database":
         """A Derby database in a new local ``folder``, for trials. It runs inside Spark's JVM and opens no port."""
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}.log")
-        return cls(spark, {"url": f"jdbc:derby:{folder};create=true"})
+        return cls(spark, {**(options or {}), "url": f"jdbc:derby:{folder};create=true"})
 
-    def replace(self, table: str, rows: DataFrame, max_lengths: Mapping[str, int] | None = None) -> None:
-        """Drop and create ``table``, and insert ``rows`` in batches over parallel connections.
+    def create_namespace(self, namespace: str) -> None:
+        """Create ``namespace`` unless the database has it."""
+        with self._connect() as connection:
+            known = [name.lower() for (name,) in _values(connection.getMetaData().getSchemas(), "TABLE_SCHEM")]
+        if namespace.lower() not in known:
+            self.execute(f"CREATE SCHEMA {namespace}")
 
-        Text columns get the database's unbounded type unless ``max_lengths`` limits their code points.
-        """
-        writer = rows.write.format("jdbc").options(**self._options(table)).mode("overwrite")
-        if max_lengths:
-            # Some databases count UTF-16 units, of which a code point can take two.
-            bounded = ", ".join(f"{name} VARCHAR({2 * length})" for name, length in max_lengths.items())
-            writer = writer.option("createTableColumnTypes", bounded)
-        writer.save()
+    def recreate(self, table: str, like: DataFrame, declared: Declaration) -> None:
+        """Drop ``table`` and create it, empty, with the columns of ``like``. Other texts get an unbounded type."""
+        dialect, required = self._dialect(), {declared.key, *declared.required}
+
+        def definition(column) -> str:
+            name = column.name()
+            kind = self._jdbc().JdbcUtils.getJdbcType(column.dataType(), dialect).databaseTypeDefinition()
+            if name in declared.max_lengths:
+                kind = self._short_text(declared.max_lengths[name], name in required)
+            return f"{dialect.quoteIdentifier(name)} {kind}" + " NOT NULL" * (name in required)
+
+        parts = [definition(column) for column in like._jdf.schema().fields()]
+        parts += [f"PRIMARY KEY ({dialect.quoteIdentifier(declared.key)})"] if declared.key else []
+        dropping = [f"DROP TABLE {table}"] if self.describe(table) else []
+        self.execute(*dropping, f"CREATE TABLE {table} ({', '.join(parts)})")
+
+    def describe(self, table: str) -> Declaration | None:
+        """What the database reports of ``table``, with the sizes of all text columns; None if it has no such table."""
+        with self._connect() as connection:
+            catalog = connection.getMetaData()
+            namespace, name = (table.upper() if catalog.storesUpperCaseIdentifiers() else table.lower()).split(".")
+            facts = "COLUMN_NAME", "IS_NULLABLE", "TYPE_NAME", "COLUMN_SIZE"
+            columns = list(_values(catalog.getColumns(None, namespace, name, None), *facts))
+            keys = [key for (key,) in _values(catalog.getPrimaryKeys(None, namespace, name), "COLUMN_NAME")]
+        required = [column for column, nullable, _, _ in columns if nullable == "NO" and column not in keys]
+        sizes = {column: int(size) for column, _, kind, size in columns if kind.upper() in ("VARCHAR", "CLOB")}
+        return Declaration(",".join(keys) or None, required, sizes) if columns else None
 
     def append(self, table: str, rows: DataFrame) -> None:
+        """Insert ``rows`` in batches over parallel connections."""
         rows.write.format("jdbc").options(**self._options(table)).mode("append").save()
 
-    def read(self, table: str, column: str, least: int, greatest: int) -> DataFrame:
-        """All of ``table``, in parallel ranges of an integer ``column``. The bounds only place the cuts."""
+    def delete(self, table: str, column: str, values: Sequence[int]) -> None:
+        """Delete the rows that have one of a few integer ``values``."""
+        quoted = self._dialect().quoteIdentifier(column)
+        self.execute(*(f"DELETE FROM {table} WHERE {quoted} = {value:d}" for value in values))
+
+    def read(self, table: str, column: str, least: int, greatest: int, instants: Sequence[str] = ()) -> DataFrame:
+        """All of ``table``, in parallel ranges of an integer ``column``. The bounds only place the cuts.
+
+        Timestamps have no zone, except in the columns ``instants``.
+        """
         ranges = {"partitionColumn": column, "lowerBound": least, "upperBound": greatest}
-        return self.spark.read.format("jdbc").options(**self._options(table), **ranges, preferTimestampNTZ=True).load()
+        times = {"preferTimestampNTZ": True, "customSchema": ", ".join(f"{name} timestamp" for name in instants)}
+        return self.spark.read.format("jdbc").options(**{**self._options(table), **ranges, **times}).load()
+
+    def execute(self, *statements: str) -> None:
+        with self._connect() as connection, closing(connection.createStatement()) as runner:
+            for statement in statements:
+                runner.executeUpdate(statement)
+
+    def _short_text(self, code_points: int, required: bool) -> str:
+        if not self.options["url"].startswith("jdbc:derby:"):
+            return f"VARCHAR({code_points})"
+        # Derby counts UTF-16 units, and takes Spark's null text only in a CLOB.
+        return f"{'VARCHAR' if required else 'CLOB'}({2 * code_points})"
+
+    def _connect(self) -> closing:
+        options = self._jdbc().JDBCOptions(self.spark._jvm.PythonUtils.toScalaMap(self._options("unused")))
+        return closing(self._dialect().createConnectionFactory(options).apply(-1))
+
+    def _dialect(self):
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
+
+    def _jdbc(self):
+        return self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
 
     def _options(self, table: str) -> dict[str, str]:
         return {**DEFAULT_OPTIONS, **self.options, "dbtable": table}
+
+
+def _values(result, *columns: str) -> Iterator[list[str]]:
+    while result.next():
+        yield [result.getString(column) for column in columns]

@@ -1,42 +1,67 @@
 """Reading a folder of raw exports, as the collector leaves them."""
 
-from functools import reduce
+import re
+from collections.abc import Callable, Iterator
+from itertools import chain, groupby, islice
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchvoice import schemas
+from branchvoice.functions.csv_fields import FIELD
 from branchvoice.functions.dates import RUN_ID
 from branchvoice.functions.export_names import DATASETS, dataset_of
-from branchvoice.sources import files
-from branchvoice.sources.snapshots import DOUBLED_QUOTES
+from branchvoice.functions.values import first_case
+from branchvoice.sources import csv_records, files
+
+cloudpickle.register_pickle_by_value(csv_records)
+
+RECORDS_PER_BATCH = 10_000
 
 
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of the branch and review files in ``folder``, as :mod:`branchvoice.operators.exports` takes them.
+    """The records of the branch and review files in ``folder``, as :mod:`branchvoice.operators.exports` takes them."""
+
+    def width(file_name: Column) -> Column:
+        return first_case((dataset_of(file_name) == dataset, len(fields)) for dataset, fields in DATASETS.items())
+
+    names = files.list_entries(spark, files.require(spark, folder, "export folder"))
+    records = read_csv_records(spark, [f"{folder}/{name}" for name in names if name.endswith(".csv")], width)
+    return records.where(dataset_of(F.col("file_name")).isNotNull()).select(*schemas.EXPORT_RECORDS)
+
+
+def read_csv_records(
+    spark: SparkSession, paths: list[str], width: Callable[[Column], Column] | None = None
+) -> DataFrame:
+    """``record_id``, ``file_name``, the file's first record as ``header``, and ``csv_text`` exactly as written.
 
-    Quoted fields may span lines, so each file is read by one task, and ``record_id`` follows its order. A record
-    that was cut off inside quotes runs on to the next quote, and all of that is one malformed record.
+    ``width`` gives the number of fields for a file's name; by default it is the header's. Quoted fields may span
+    lines, so each file's lines are put together in one task. Ids follow the order of the paths and lines.
     """
-    files.require(spark, folder, "export folder")
-    records = reduce(DataFrame.unionByName, [_read_dataset(spark, folder, dataset) for dataset in DATASETS])
-    return records.withColumn("record_id", F.monotonically_increasing_id()).select(*schemas.EXPORT_RECORDS)
-
-
-def _read_dataset(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
-    fields = list(DATASETS[dataset])
-    rows = spark.read.csv(
-        folder,
-        schema=schemas.ddl(dict.fromkeys([*fields, "unreadable"], "string")),
-        columnNameOfCorruptRecord="unreadable",
-        pathGlobFilter="*.csv",
-        multiLine=True,
-        **DOUBLED_QUOTES,
-    )
+
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lines = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+        for (_, name, fields), own in groupby(lines, key=lambda line: line[:3]):
+            texts, header = csv_records.join_lines((line[3] for line in own), FIELD, fields), None
+            while some := list(islice(texts, RECORDS_PER_BATCH)):
+                header = header or some[0]
+                values = [pa.repeat(name, len(some)), pa.repeat(header, len(some)), pa.array(some)]
+                yield pa.record_batch(values, ["file_name", "header", "csv_text"])
+
+    literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    escaped = [F.replace(F.coalesce(name, F.lit("")), F.lit('"'), F.lit('""')) for name in fields]
-    text = F.coalesce("unreadable", F.concat(F.lit('"'), F.concat_ws('","', *escaped), F.lit('"')))
-    return rows.where(dataset_of(file_name) == dataset).select(file_name.alias("file_name"), text.alias("csv_text"))
+    lines = spark.read.text(literal_paths, lineSep="\n").select(
+        "_metadata.file_path",
+        file_name.alias("file_name"),
+        (width(file_name) if width else F.lit(None)).cast("int").alias("width"),
+        "value",
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
+    )
+    by_file = lines.repartitionByRange("file_path").sortWithinPartitions("file_path", "position").drop("position")
+    joined = by_file.mapInArrow(records, "file_name string, header string, csv_text string")
+    return joined.withColumn("record_id", F.monotonically_increasing_id())
 
 
 def read_json_exports(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,6 +35,12 @@ def count_entries(spark: SparkSession, folder: str) -> int:
     return len(system.listStatus(location)) if system.exists(location) else 0
 
 
+def list_entries(spark: SparkSession, folder: str) -> dict[str, bool]:
+    """The names directly inside ``folder``, in order, and whether each is a folder."""
+    system, location = _locate(spark, require(spark, folder, "folder"))
+    return dict(sorted((entry.getPath().getName(), entry.isDirectory()) for entry in system.listStatus(location)))
+
+
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Store a few bytes of bookkeeping, replacing what the file held."""
     system, location = _locate(spark, path)

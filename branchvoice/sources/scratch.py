@@ -10,7 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from branchvoice.session import runs_on_one_machine
+from branchvoice.session import runs_in_one_process
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -18,7 +18,7 @@ _setup = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a session on one machine may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. Only a session in one process may leave it unset."""
     context = spark.sparkContext
     with _setup:
         configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
@@ -28,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _temporary_folder(spark: SparkSession) -> str:
-    if not runs_on_one_machine(spark):
+    if not runs_in_one_process(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     folder = tempfile.mkdtemp(prefix="branchvoice-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

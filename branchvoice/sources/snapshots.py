@@ -45,15 +45,15 @@ class Snapshots:
     def path(self) -> str:
         return f"{self.folder}/{self.dataset}_{self.file_format}"
 
-    def save(self, rows: DataFrame, status: str = "final") -> None:
-        """Write a snapshot for each ``run_id`` in ``rows``, replacing only those. No rows write nothing."""
+    def save(self, rows: DataFrame, status: str = "final", extend: bool = False) -> None:
+        """Replace, or ``extend``, the snapshot of each ``run_id`` in ``rows``. No rows write nothing."""
         if status not in STATUSES:
             raise ValueError(f"A snapshot's status is one of {STATUSES}, not {status!r}")
         if rows.isEmpty():
             return
         tagged = rows.withColumns({"status": F.lit(status), "rating": without_nan(F.col("rating"))})
-        writer = tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*TAGS)
-        writer.options(**OPTIONS[self.file_format]).save(self.path, self.file_format)
+        writer = tagged.write.options(**OPTIONS[self.file_format], partitionOverwriteMode="dynamic").partitionBy(*TAGS)
+        writer.save(self.path, self.file_format, "append" if extend else "overwrite")
 
     def read(self, schema: schemas.Schema) -> DataFrame:
         """All snapshots with their ``status``. In CSV, empty text and the words for a missing value read as null."""

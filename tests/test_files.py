@@ -7,7 +7,7 @@ import pytest
 
 from branchvoice import schemas
 from branchvoice.operators import exports
-from branchvoice.plans import clean
+from branchvoice.plans import clean, ingest
 from branchvoice.sources import scratch
 from branchvoice.sources.cleaned import CleanedFolder, read_address_object
 from branchvoice.sources.export_folder import read_export_folder, read_json_exports
@@ -79,12 +79,37 @@ def test_export_files_are_read_from_a_folder(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_folder_gives_the_same_rows_and_quarantine_as_a_table(spark, tmp_path, setting, line_end):
+    # The records are corrupted on purpose.
+    texts = [
+        "A,plain,u1,x,4.0,1",
+        'A,stray " quote,u2,x,4.0,1',
+        'A,"closed" early,u3,x,4.0,1',
+        'A,"never closed,u4,x,4.0,1',
+        "A,after,u5,x,4.0,1",
+        'A,"three\n\r\nlines, ""quoted""",u6,"two\nmore",4.0,1',
+        "",
+        'A,"last",u7,x,4.0,1',
+        'A,"cut off',
+    ]
+    (tmp_path / "branches [1].csv").write_bytes(line_end.join(texts).encode())
+    rows = [{"record_id": n, "file_name": "branches [1].csv", "csv_text": text} for n, text in enumerate(texts)]
+    with setting("spark.sql.files.maxPartitionBytes", 40):
+        found = scratch.stored(read_export_folder(spark, str(tmp_path)))
+    assert_same_rows(found, table(spark, "export_records", rows))
+    assert sorted(row.branch_url for row in exports.parse_branches(found).collect()) == ["u1", "u5", "u6", "u7"]
+    assert exports.malformed_records(found, "branches").count() == 5
+
+
 def test_json_exports_are_read_from_a_folder(spark, tmp_path):
     reviews = [{name: review(n, review_text="Très\nbien")[name] for name in schemas.REVIEW_FIELDS} for n in range(2)]
     for status in ("final", "progress"):
         array = json.dumps(reviews, indent=2, default=lambda time: time.isoformat())
         (tmp_path / f"{status}_bank_reviews_{RUNS[1]}.json").write_text(array)
     assert_same_rows(read_json_exports(spark, str(tmp_path)), [{"run_id": RUNS[1], **row} for row in reviews])
+    from_json = ingest.ExportedRun(None, RUNS[1]).reviews_from(read_json_exports(spark, str(tmp_path)))
+    assert [row.reviewer_name for row in from_json.orderBy("review_id").collect()] == ["Reviewer 0", "Reviewer 1"]
 
 
 def test_a_named_export_is_cleaned_and_its_broken_records_are_kept(spark, awkward_dir, tmp_path):

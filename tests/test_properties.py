@@ -71,6 +71,21 @@ def test_no_broken_markup_loses_the_review_before_it(parts):
     assert len(markup.read_place(html)["addresses"]) <= len(markup.PLACE_ADDRESSES)
 
 
+@pytest.mark.parametrize(
+    "damage",
+    ["<!-->", "<!--->", "<!-- x --!>", "<![ x]>", "<![x]>", "<![CDATA[ x >", "<!x", "<br a='>", "&#" + "9" * 5000 + ";"],
+    ids=lambda damage: damage[:14],
+)
+def test_records_after_broken_markup_are_found_on_every_kind_of_page(damage):
+    # The pages are corrupted on purpose.
+    for read, record in (
+        (markup.read_reviews, samples.icon_review("Sam", 3, "Quick and friendly", "a day ago")),
+        (markup.read_cards, samples.card("u1")),
+        (markup.read_place, samples.place("Rabat")),
+    ):
+        assert read(f"<p>{damage}</p>{record}<!-- end -->") == read(record) != read("")
+
+
 @pytest.mark.parametrize(
     ("name", "keep_first"), [("raw_branches", dedup.first_listings), ("raw_reviews", dedup.first_reviews)]
 )

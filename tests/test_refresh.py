@@ -75,7 +75,7 @@ def test_tables_of_skipped_stages_are_in_the_new_catalog(spark, resumed):
 def test_the_catalog_follows_a_warehouse_to_another_location(spark, warehouse, tmp_path):
     moved = Warehouse(spark, str(tmp_path / "it's moved"), warehouse.prefix)
     for count, place in enumerate((warehouse, moved), 1):
-        place.append("review_topics", frame(spark, [{"review_id": 1}] * count, schemas.REVIEW_TOPICS), "part")
+        place.replace("review_topics", frame(spark, [{"review_id": 1}] * count, schemas.REVIEW_TOPICS))
         assert spark.table(warehouse.sql_name("review_topics")).count() == count
 
 
@@ -129,14 +129,17 @@ def test_the_stages_run_one_by_one_from_the_command_line(spark, tmp_path, caplog
     cli.main(["clean", *source, "--exports", str(tmp_path / "exports"), *output])
     for command in (["load", *stage], ["analyze", *source, *stage], ["model", *stage], ["check", *run]):
         cli.main(command)
-    cli.main(["publish", *output])
+    cli.main(["load", *stage, "--cleaned-csv", str(tmp_path / "out/cleaned")])
+    cli.main(["publish", *run])
     cli.main(["merge", *source, *output])
     cli.main(["stream", "branch_stats", *source, *output])
 
     star = "command_line_warehouse.fact_reviews JOIN command_line_warehouse.dim_branch USING (branch_id)"
     cities = spark.sql(f"SELECT city, count(*), max(polarity_score) FROM {star} GROUP BY city")
     assert cities.collect() == [("Rabat", 3, -0.3)]
-    assert "Published 3 rows to fact_reviews" in caplog.text
+    assert "Published 3 rows to warehouse.fact_reviews" in caplog.text
+    assert "Published 3 rows to staging.stg_reviews" in caplog.text
+    assert caplog.text.count("fact_rows=3") == 2
     assert json.loads(Path(tmp_path, "out/checks/20250604_120000.json").read_text())["fact_rows"] == 3
     assert spark.read.parquet(str(tmp_path / "out/history/reviews")).count() == 3
     assert spark.read.parquet(str(tmp_path / "out/streams/branch_stats/branches")).first().review_count == 3

@@ -1,5 +1,8 @@
+from datetime import date
+
 import pytest
 
+from branchvoice import schemas
 from branchvoice.operators import cleaning, enrichment, staging
 from branchvoice.plans import load, publish
 from branchvoice.sources import scratch
@@ -7,7 +10,7 @@ from branchvoice.sources.cleaned import CleanedFolder
 from branchvoice.sources.database import Database
 from branchvoice.sources.files import MissingInput
 from tests.compare import assert_same_rows
-from tests.tables import RUN_TIME, listing, lookup, review, table
+from tests.tables import RUN_TIME, listing, lookup, review, table, write_export
 
 
 @pytest.fixture
@@ -55,28 +58,76 @@ def test_staged_rows_survive_a_database(spark, tmp_path):
     staged = scratch.stored(staging.stage_reviews(cleaned, RUN_TIME))
 
     database = Database.embedded(spark, str(tmp_path / "database"))
-    database.replace("stg_reviews", staged)
-    database.replace("stg_reviews", staged.where("id < 3"), {"bank_name": 255, "branch_name": 255})
-    database.append("stg_reviews", staged.where("id = 3"))
-    assert_same_rows(database.read("stg_reviews", "id", 0, 2), staged)
+    for _ in range(2):
+        copies = publish.publish({"stg_reviews": staged}, database)
+    assert_same_rows(copies["stg_reviews"], staged)
+
+    declared = database.describe("staging.stg_reviews")
+    assert (declared.key, declared.required) == ("id", ["bank_name", "branch_name"])
+    lengths = {"bank_name": 510, "branch_name": 510, "reviewer_name": 510, "review_date": 200}
+    assert {name: size for name, size in declared.max_lengths.items() if size < 10**6} == lengths
+    assert database.describe("warehouse.stg_reviews") is None
 
 
-def test_a_table_that_was_inserted_twice_is_published_again(spark, tmp_path, monkeypatch):
-    database, replace, calls = Database.embedded(spark, str(tmp_path / "database")), Database.replace, []
+@pytest.mark.parametrize("name", ["review_topics", "fact_reviews"])
+def test_a_table_that_was_inserted_twice_is_published_again(spark, tmp_path, monkeypatch, name):
+    database, append, calls = Database.embedded(spark, str(tmp_path / "database")), Database.append, []
 
-    def replace_with_a_repeated_task(self, name, rows, max_lengths):
-        replace(self, name, rows, max_lengths)
-        if not calls:
-            self.append(name, rows.limit(1))
-        calls.append(name)
+    def append_with_a_repeated_task(self, target, rows):
+        calls.append(target)
+        append(self, target, rows)
+        if len(calls) == 1:
+            append(self, target, rows.limit(1))
 
-    monkeypatch.setattr(Database, "replace", replace_with_a_repeated_task)
-    weights = spark.range(3).selectExpr("id", "map('queue', 1.5D) AS word_weights")
-    copy = publish.publish({"topics": weights}, database)["topics"]
-    assert sorted(copy.collect()) == [(n, '{"queue":1.5}') for n in range(3)]
+    monkeypatch.setattr(Database, "append", append_with_a_repeated_task)
+    copy = publish.publish({name: spark.range(3).toDF("review_id")}, database)[name]
+    assert sorted(copy.collect()) == [(0,), (1,), (2,)]
     assert len(calls) == 2
 
 
+def test_published_topics_keep_earlier_runs(spark, tmp_path):
+    database = Database.embedded(spark, str(tmp_path / "database"))
+    for run_id in ("first", "second", "second"):
+        topics = spark.range(1, 3).selectExpr("id", f"'{run_id}' AS run_id", "map('queue', 1.5D) AS word_weights")
+        copy = publish.publish({"topics": topics}, database)["topics"]
+    runs = ["first", "first", "second", "second"]
+    assert sorted(copy.collect()) == [(n, run_id, '{"queue":1.5}') for n, run_id in enumerate(runs, 1)]
+
+
+def test_hand_corrected_csv_is_loaded_by_its_headers(spark, tmp_path, warehouse):
+    (tmp_path / "Reviews_of_BRANCHES.csv").write_text(
+        "rating,review_count,branch_url,branch_name,bank_name,enriched_address\n"
+        '4.5,12.0,u1,Centre,Bank A," 1, Rue\nAtlas"\nx,,u2,Gare,Bank A,N/A\n1,1,u3,Port,,\ntoo,short\n'
+    )
+    with pytest.raises(MissingInput, match="cleaned reviews"):
+        load.load_staging_from_csv(str(tmp_path), warehouse, RUN_TIME)
+    (tmp_path / "reviews.csv").mkdir()
+    fields = {**schemas.REVIEW_DATES, **schemas.REVIEW_FIELDS}
+    corrected = review(1, review_text="None", reviewer_name="NA", review_year="2025.0", review_date_normalized="2025-03-01")
+    write_export(tmp_path / "reviews.csv/part-0.csv", fields, [corrected, review(2, review_date_normalized="2025-02-30")])
+    with pytest.raises(MissingInput, match="finished write"):
+        load.load_staging_from_csv(str(tmp_path), warehouse, RUN_TIME)
+    assert not warehouse.exists("stg_branches")
+
+    (tmp_path / "reviews.csv/_SUCCESS").touch()
+    reports = load.load_staging_from_csv(str(tmp_path), warehouse, RUN_TIME)
+    assert [(report.loaded, report.rejected) for report in reports] == [(2, 1), (2, 0)]
+    branches = warehouse.read("stg_branches").select("id", "address", "rating", "review_count")
+    assert sorted(branches.collect()) == [(1, " 1, Rue\nAtlas", 4.5, 12), (2, "", None, 0)]
+    reviews = warehouse.read("stg_reviews").select("id", "reviewer_name", "review_text", *schemas.REVIEW_DATES)
+    assert sorted(reviews.collect()) == [
+        (1, "Anonymous", "", date(2025, 3, 1), 2025, 0),
+        (2, "Reviewer 2", "good service at the counter", None, 0, 0),
+    ]
+    malformed = spark.read.parquet(f"{warehouse.location}/cleaned/malformed_branches")
+    assert malformed.select("csv_text", "reason").collect() == [("too,short", "malformed_record")]
+
+
+def test_the_callers_options_reach_the_embedded_database(spark, setting):
+    with setting("spark.branchvoice.jdbc.batchsize", "7"):
+        assert Database.from_session(spark).options["batchsize"] == "7"
+
+
 def test_connection_options_come_from_the_session(spark, setting):
     # The address and the password are made up for the test, and nothing connects to them.
     with (
@@ -88,7 +139,8 @@ def test_connection_options_come_from_the_session(spark, setting):
     assert "made-up" not in repr(database)
 
 
-def test_a_cluster_must_name_its_database(spark, monkeypatch):
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_database(spark, monkeypatch, master):
+    monkeypatch.setattr(spark.sparkContext, "master", master)
     with pytest.raises(RuntimeError, match="jdbc.url"):
         Database.from_session(spark)
