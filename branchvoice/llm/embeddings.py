@@ -87,8 +87,8 @@ def _keyed(embeddings: DataFrame) -> DataFrame:
     finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
     usable = F.coalesce(F.col("label").isNotNull() & finite & F.exists(vector, lambda value: value != 0), F.lit(False))
     block = F.xxhash64(F.col("label").isNull(), "label", F.size(vector))
-    node = F.xxhash64(block, vector)
-    return embeddings.select("vec_id", usable.alias("usable"), block.alias("block"), node.alias("node"), vector.alias("vector"))
+    keys = {"usable": usable, "block": block, "node": F.xxhash64(block, vector), "vector": vector}
+    return embeddings.withColumns(keys).select("vec_id", *keys)
 
 
 def _descend(nodes: DataFrame, threshold: float, descent: Descent) -> tuple[DataFrame, float]:
@@ -197,10 +197,12 @@ def _count_crowded(placed: DataFrame, threshold: float) -> DataFrame:
         .otherwise(core + F.pmod("node", rim))
     )
     first, end = F.when(in_core, core).otherwise(0), core + rim + F.when(outside, 0).otherwise(outskirts)
-    visits = laid_out.filter(first < end).select("*", tile.alias("tile"), F.explode(F.sequence(first, end - 1)).alias("partner"))
+    partner = F.explode(F.sequence(first, end - 1)).alias("partner")
+    visits = laid_out.filter(first < end).select("*", tile.alias("tile"), partner)
     meeting = F.xxhash64("root", F.least("tile", "partner"), F.greatest("tile", "partner")).alias("meeting")
-    met = visits.select(meeting, "tile", "partner", "node", "vector", "copies").repartition("meeting")
-    counted = met.sortWithinPartitions("meeting", "tile").mapInArrow(partial(_count_tiles, threshold), "node long, links long")
+    met = visits.select(meeting, "tile", "partner", "node", "vector", "copies")
+    ordered = met.repartition("meeting").sortWithinPartitions("meeting", "tile")
+    counted = ordered.mapInArrow(partial(_count_tiles, threshold), "node long, links long")
     within_core = laid_out.filter(in_core).select("node", F.col("core_rows") - F.col("copies"))
     return counted.union(within_core).groupBy("node").agg(F.sum("links").alias("links"))
 

@@ -44,7 +44,7 @@ class Template:
         return cls(name, words, musts, needed, tuple(seeds))
 
     def alignments(self, words: list[str], present: set[str]) -> Iterator[list[int]]:
-        """The aligned positions of each notice. Each is aligned in the stretch around a seed, where words are unique."""
+        """The aligned positions of each notice, sought in the stretch around a seed, where words are unique."""
         if not self.required <= present or sum(word in present for word in self.words) < self.needed:
             return
         wanted, seed_words = Counter(self.words), {self.words[seed] for seed in self.seeds}

@@ -35,7 +35,7 @@ class MinHash:
         return docs.withColumn("fingerprint", self.fingerprint(F.col("text")))
 
     def fingerprint(self, text: Column) -> Column:
-        """The packed bins, as an array of longs. Null and wordless texts share one fingerprint, like no other text's."""
+        """The packed bins, as an array of longs. Null and wordless texts share a fingerprint of their own."""
         return bind(bind(self._bin_minima(text), self._densify), self._pack)
 
     def likeness(self, left: Column, right: Column) -> Column:
@@ -68,7 +68,7 @@ class MinHash:
         hashes = F.transform(shingle_hashes(text, self.shingle_words), lambda hashed: F.shiftrightunsigned(hashed, 1))
 
         def leaders(ordered: Column) -> Column:
-            return F.filter(ordered, lambda hashed, at: ~self._bin(hashed).eqNullSafe(self._bin(F.get(ordered, at - 1))))
+            return F.filter(ordered, lambda own, at: ~self._bin(own).eqNullSafe(self._bin(F.get(ordered, at - 1))))
 
         least = bind(F.sort_array(F.concat(hashes, stops)), leaders)
         return F.transform(least, lambda hashed: F.when(hashed.bitwiseAND(stop) != stop, hashed))

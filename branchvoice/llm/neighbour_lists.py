@@ -23,7 +23,7 @@ ENTRIES_AT_ONCE = 1 << 18
 
 
 class Vectors:
-    """The column ``vector`` of a table, scaled to length 1 in double precision. Dimensions may differ between blocks."""
+    """A column of vectors, scaled to length 1 in double precision. Dimensions may differ between blocks."""
 
     def __init__(self, lists: pa.ListArray | pa.ChunkedArray):
         lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
@@ -126,7 +126,7 @@ def project(trees: range, seed: int, batches: Batches) -> Batches:
             for tree in trees:
                 planes = np.random.default_rng([seed, tree]).standard_normal((dimension, CODE_BITS))
                 codes = np.packbits(matrix @ planes > 0).view(">i8").astype(np.int64)
-                yield some.append_column("tree", pa.array(np.full(len(rows), tree))).append_column("code", pa.array(codes))
+                yield some.append_column("tree", pa.repeat(tree, len(rows))).append_column("code", pa.array(codes))
 
 
 def count_links(queries: np.ndarray, targets: np.ndarray, weights: np.ndarray, threshold: float) -> np.ndarray:

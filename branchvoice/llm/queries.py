@@ -7,7 +7,7 @@ from branchvoice.llm import embeddings, language, licenses, mixing, packing, pri
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every training sequence of up to 4,096 tokens: its place in its document, a checksum of its ids and its bucket."""
+    """Every training sequence of up to 4,096 tokens: its place in its document, its checksum and its bucket."""
     pieces = packing.cut_pieces(tables.documents(spark, folder), tables.tokenizer_file(), tables.END_OF_DOCUMENT)
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return packing.bucket_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from branchvoice.functions.values import bind, constant
 
 SPANS = "array<struct<start int, end int, kind string, value string>>"
-BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
+BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 def span(start: Column, end: Column, kind: Column, value: Column) -> Column:
@@ -53,7 +53,7 @@ def replace(text: Column, spans: Column, replacement: Callable[[Column, Column],
 
 
 def with_slices(text: Column, body: Callable[[Callable[[Column, Column], Column]], Column]) -> Column:
-    """``body(cut)``, where ``cut(start, end)`` is a slice of ``text``. Unlike substring, it does not scan to its start."""
+    """``body(cut)``, where ``cut(start, end)`` slices ``text`` without scanning to the start as substring does."""
 
     def cut(fixed_width: Column, start: Column, end: Column) -> Column:
         encoded = F.substring(fixed_width, 4 * start + 1, 4 * F.greatest(end - start, F.lit(0)))

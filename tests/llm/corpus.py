@@ -35,7 +35,7 @@ def odd_records() -> list[dict]:
         record(9001, None),
         record(9002, ""),
         record(9003, " \t\r\n\v\f "),
-        record(9004, "Ünï ÇODE İ ΣΑΣ 漢字 😀 \x00 no\xa0break ﻿mark", None, None),
+        record(9004, "Ünï ÇODE İ ΣΑΣ 漢字 😀 \x00 no\xa0break \ufeffmark", None, None),
         record(9005, prose(1, 60)),
         record(9005, prose(1, 60)),
         record(9006, prose(2, 50)),

@@ -40,7 +40,7 @@ def test_pairs_chains_crowds_and_odd_rows_equal_brute_force(spark, setting):
     vectors = centres.tolist()
     for centre in centres[:80]:
         vectors += cloud(chance, centre, 1, 0.17)
-    vectors += [(np.cos(angle) * centres[100] + np.sin(angle) * centres[101]).tolist() for angle in np.arange(0, 3, 0.1)]
+    vectors += [([np.cos(angle), np.sin(angle)] @ centres[100:102]).tolist() for angle in np.arange(0, 3, 0.1)]
     vectors += cloud(chance, centres[102], 20, 0.1) + cloud(chance, centres[103], 700, 0.11)
     vectors += cloud(chance, centres[104], 250, 0.001) + cloud(chance, centres[104] + 0.15 * centres[105], 250, 0.001)
     vectors += [centres[103].tolist()] * 300 + [(3 * centres[106]).tolist()]

@@ -48,7 +48,7 @@ def test_guesses_equal_brute_force_on_odd_rows(spark):
 
 def test_longer_grams_stay_inside_words():
     grams, counts = language.count_grams(["Abc, d"], 5)
-    expected = ["a", "b", "c", "d", " a", "ab", "bc", "c ", " d", "d ", " ab", "abc", "bc ", " d ", " abc", "abc ", " abc "]
+    expected = "a|b|c|d| a|ab|bc|c | d|d | ab|abc|bc | d | abc|abc | abc ".split("|")
     numbers = [reduce(lambda number, char: number * language.BASE + ord(char), gram, 0) % 2**64 for gram in expected]
     assert sorted(gram % 2**64 for gram in grams.tolist()) == sorted(numbers)
     assert set(counts) == {1}

@@ -23,8 +23,10 @@ def expected_pieces(records, tokenizer_file, longest):
 
 @pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_equal_those_of_whole_texts(spark, vocabulary):
-    tricky = "It's <|endoftext|> x<|endoftext|>, <|ENDOFTEXT|> é ́a 12.5,. A.,b DON'T. 's. \x1c \x85 a b ...  . Ab, ab ,"
+    tricky = "It's <|endoftext|> x<|endoftext|>, <|ENDOFTEXT|> é \u0301a 12.5,. "
+    tricky += "A.,b DON'T. 's. \x1c \x85 a b ...  . Ab, ab ,"
     records = [*odd_records(), record(1, tricky), record(2, "a " * 255), record(3, "a " * 256)]
+    records.append(record(4, " ".join(f"{chr(code)}a{chr(code)}." for code in range(0x20, 0x250))))
     path = os.path.join(os.environ["TOKENIZER_DIR"], vocabulary)
     found = packing.pack(with_clashing_columns(frame(spark, records)), path, end_id=2, max_length=256).collect()
     assert Counter(tuple(row[:4]) + (bytes(row.token_ids),) for row in found) == Counter(
