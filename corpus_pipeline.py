@@ -37,8 +37,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row, repeats too, into sequences of up to 4,096 token ids, bucketed by their power-of-two length."""
-    return packing.pack(docs, tables.tokenizer_file(), tables.END_OF_DOCUMENT)
+    """Cut every row, repeats too, into power-of-two sequences of up to 4,096 token ids, each with a checksum."""
+    sequences = packing.pack(docs, tables.tokenizer_file(), tables.END_OF_DOCUMENT)
+    return sequences.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 STAGES = [
