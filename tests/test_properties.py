@@ -73,7 +73,7 @@ def test_no_broken_markup_loses_the_review_before_it(parts):
 
 @pytest.mark.parametrize(
     "damage",
-    ["<!-->", "<!--->", "<!-- x --!>", "<![ x]>", "<![x]>", "<![CDATA[ x >", "<!x", "<br a='>", "&#" + "9" * 5000 + ";"],
+    ["<!-->", "<!--->", "<!-- x --!>", "<![ x]>", "<![x]>", "<![CDATA[ x >", "<!x", "<br a='>", f"&#{'9' * 5000};"],
     ids=lambda damage: damage[:14],
 )
 def test_records_after_broken_markup_are_found_on_every_kind_of_page(damage):

@@ -32,7 +32,8 @@ def test_the_trailing_year_counts_calendar_months_and_not_rows(run):
         on("2024-12-09", rating=0.0),
         on("2025-01-01", rating=2.0),
     ]
-    assert run(reports.bank_monthly_trend, "month_start reviews negative_share reviews_12m avg_rating_12m", reviews) == [
+    columns = "month_start reviews negative_share reviews_12m avg_rating_12m"
+    assert run(reports.bank_monthly_trend, columns, reviews) == [
         (date(2024, 1, 1), 1, 0.0, 1, 5.0),
         (date(2024, 12, 1), 2, 0.5, 3, 3.0),
         (date(2025, 1, 1), 1, 0.0, 3, 1.5),
@@ -56,7 +57,8 @@ def test_tied_banks_share_a_rank_and_a_missing_year_gives_no_change(run):
     listings = [listing(n, bank_name=bank) for n, bank in enumerate("ABC")]
     said = [("A", 2024, BAD), ("B", 2023, BAD), ("A", 2025, GOOD), ("B", 2025, GOOD), ("C", 2025, BAD)]
     reviews = [on(f"{year}-03-01", bank_name=bank, review_text=text) for bank, year, text in said]
-    found = run(reports.fiscal_quarter_scorecard, "year fiscal_quarter bank_name bank_rank year_change", reviews, listings)
+    columns = "year fiscal_quarter bank_name bank_rank year_change"
+    found = run(reports.fiscal_quarter_scorecard, columns, reviews, listings)
     assert found[2:] == [(2025, "Q2", "A", 1, 2.0), (2025, "Q2", "B", 1, None), (2025, "Q2", "C", 3, None)]
 
 
@@ -101,7 +103,7 @@ def test_every_state_of_coverage(run):
 
 
 def test_a_contested_url_goes_to_the_bank_that_it_names(run):
-    listings = [listing(n, bank_name=bank, branch_name="Atlas Centre") for n, bank in enumerate(["Atlas", "Rif", "Rif"])]
+    listings = [listing(n, bank_name=bank, branch_name="Atlas Gare") for n, bank in enumerate(["Atlas", "Rif", "Rif"])]
     found = run(quality.contested_branch_urls, "bank_name likely_owner reviews", [{"bank_name": "Rif"}], listings)
     assert found == [("Atlas", True, 0), ("Rif", False, 1)]
 

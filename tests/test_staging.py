@@ -103,8 +103,11 @@ def test_hand_corrected_csv_is_loaded_by_its_headers(spark, tmp_path, warehouse)
         load.load_staging_from_csv(str(tmp_path), warehouse, RUN_TIME)
     (tmp_path / "reviews.csv").mkdir()
     fields = {**schemas.REVIEW_DATES, **schemas.REVIEW_FIELDS}
-    corrected = review(1, review_text="None", reviewer_name="NA", review_year="2025.0", review_date_normalized="2025-03-01")
-    write_export(tmp_path / "reviews.csv/part-0.csv", fields, [corrected, review(2, review_date_normalized="2025-02-30")])
+    corrected = [
+        review(1, review_text="None", reviewer_name="NA", review_year="2025.0", review_date_normalized="2025-03-01"),
+        review(2, review_date_normalized="2025-02-30"),
+    ]
+    write_export(tmp_path / "reviews.csv/part-0.csv", fields, corrected)
     with pytest.raises(MissingInput, match="finished write"):
         load.load_staging_from_csv(str(tmp_path), warehouse, RUN_TIME)
     assert not warehouse.exists("stg_branches")
