@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from branchvoice.llm.arrays import columns, places, runs, whole_groups
 from branchvoice.llm.suffix_sorting import sort_suffixes
 from branchvoice.llm.words import or_empty
-from branchvoice.operators.partitioning import join_lookup
+from branchvoice.operators.partitioning import join_lookup, partitions_for
 from branchvoice.sources import scratch
 
 Batches = Iterator[pa.RecordBatch]
@@ -78,7 +78,7 @@ def _segments_with_company(texts: DataFrame, min_bytes: int, max_bucket: int) ->
     seen_before = F.col("extent").bitwiseAND(SEEN_IN_BATCH) > 0
     route = F.when(seen_before, F.xxhash64("doc", "extent")).otherwise(F.col("anchor"))
     met = anchors.repartition(route).sortWithinPartitions("anchor")
-    shared = scratch.stored(met.mapInArrow(_keep_shared, ANCHORS))
+    shared = scratch.stored(met.mapInArrow(_keep_shared, ANCHORS).coalesce(partitions_for(texts)))
     counts = shared.groupBy("anchor").count()
     common = scratch.stored(counts.filter(F.col("count") > max_bucket))
     marked = join_lookup(shared, common, ["anchor"], "left", ["doc", "extent"])
@@ -177,9 +177,12 @@ def _find_repeats(min_bytes: int, batches: Batches) -> Batches:
     """Runs of windows that also start earlier."""
     for table in whole_groups(batches, "bucket", ROWS_AT_ONCE):
         ordered = table.sort_by([("doc", "ascending"), ("place", "ascending")])
-        yield _joined(*columns(ordered.filter(ordered["data"].is_null()), "doc", "place", "windows"))
+        # Codes count up by first appearance. A later copy of a whole segment repeats throughout and needs no sorting.
+        codes = ordered["data"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+        is_first = codes > np.maximum.accumulate(np.append(-1, codes[:-1]))
+        yield _joined(*columns(ordered.filter(~is_first), "doc", "place", "windows"))
 
-        segments = ordered.filter(ordered["data"].is_valid())
+        segments = ordered.filter(is_first)
         buckets, docs, firsts, windows = columns(segments, "bucket", "doc", "place", "windows")
         sizes = pc.binary_length(segments["data"]).to_numpy()
         owner, shift = np.repeat(np.arange(len(windows)), windows), places(windows)
