@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from branchvoice.functions.values import bind
 from branchvoice.llm import spans
 from branchvoice.llm.selection import row_key
+from branchvoice.llm.storing import compacted
 from branchvoice.operators.partitioning import join_lookup
 from branchvoice.sources import scratch
 
@@ -86,7 +87,7 @@ def _revealing_terms(docs: DataFrame, exposed: DataFrame, policy: Policy) -> Dat
     pairs = contexts.groupBy("entity", "term").agg(
         F.count("*").alias("together"), F.count_distinct("row.content").alias("texts")
     )
-    supported = scratch.stored(pairs.filter(F.col("texts") >= policy.min_texts))
+    supported = compacted(pairs.filter(F.col("texts") >= policy.min_texts))
     entities = _document_counts(exposed, F.transform("entities", _entity_key), "entity")
     terms = _document_counts(docs, F.transform(F.regexp_extract_all("text", F.lit(TERM), 0), _term_key), "term")
     counted = join_lookup(supported, entities, ["entity"], "inner", ["term"])
@@ -95,7 +96,7 @@ def _revealing_terms(docs: DataFrame, exposed: DataFrame, policy: Policy) -> Dat
     information = F.log(docs.count() / F.col("entity_docs"))
     mutual_information = information + F.log(F.col("together") / F.col("term_docs"))
     shares = counted.select("entity", "term", F.try_divide(mutual_information, information).alias("share"))
-    risks = scratch.stored(shares.filter(F.col("share") >= min(policy.generalise_at, policy.remove_at)))
+    risks = compacted(shares.filter(F.col("share") >= min(policy.generalise_at, policy.remove_at)))
     near = join_lookup(contexts, risks, ["entity", "term"], "inner", ["row"])
     return near.groupBy("row", "term").agg(F.max("share").alias("share"))
 
@@ -118,7 +119,7 @@ def _contexts(exposed: DataFrame, reach: int) -> DataFrame:
 
 def _revealing_spans(exposed: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
     """row and clues: the spans of every occurrence of the row's ``revealing`` terms."""
-    revealing = scratch.stored(revealing)
+    revealing = compacted(revealing)
     affected = exposed.join(revealing, "row", "left_semi")
     terms = affected.select("row", F.inline(spans.find(_without_entities(), TERM, "term")))
     hits = terms.withColumn("term", _term_key(F.col("value"))).join(revealing, ["row", "term"])
