@@ -18,7 +18,7 @@ LINKS_IN_MEMORY = 1 << 20
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, root) for the two-column ``links``, where ``root`` is the smallest node reachable. Roots have no row.
 
-    In each round every task contracts the links it holds to stars, and then links to a centre that has itself found a
+    In each step every task contracts the links it holds to stars, and then links to a centre that has itself found a
     smaller node are moved there. Links are dealt by their larger end, so a large component stays spread over all tasks.
     """
     stars = links.toDF("node", "root").mapInArrow(_contract, STARS)

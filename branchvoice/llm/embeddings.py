@@ -1,7 +1,7 @@
 """Near-duplicate vectors by NN-descent (Dong, Charikar and Li, 2011).
 
 Equal vectors are folded into one node. Every node keeps a list of its nearest known neighbours, first guessed from
-random projections. Each round then compares the neighbours of neighbours and keeps the best. An audit against brute
+random projections. Each step then compares the neighbours of neighbours and keeps the best. An audit against brute
 force decides whether to go on, and at the end the entries above the threshold are the links.
 
 A node with more links than the longest list holds has them counted exactly instead, without ever listing pairs.
@@ -29,10 +29,10 @@ TILE = 512
 
 @dataclass(frozen=True)
 class Descent:
-    """Rounds go on until they hardly find new links and the audit's recall is at least ``target_recall``.
+    """Steps go on until they hardly find new links and the audit's recall is at least ``target_recall``.
 
-    The audit compares ``audit_size`` vectors, chosen by hash, with all others. While it falls short, every round
-    also draws ``trees`` new projections. After ``max_rounds`` the search ends with a warning.
+    The audit compares ``audit_size`` vectors, chosen by hash, with all others. While it falls short, every step
+    also draws ``trees`` new projections. After ``max_steps`` the search ends with a warning.
     """
 
     list_size: int = 8
@@ -40,7 +40,7 @@ class Descent:
     trees: int = 6
     audit_size: int = 2048
     target_recall: float = 0.99
-    max_rounds: int = 12
+    max_steps: int = 12
     seed: int = 42
 
 
@@ -106,14 +106,14 @@ def _descend(nodes: DataFrame, threshold: float, descent: Descent) -> tuple[Data
 
     graph = merged(guesses(0))
     links, recall = _audit(graph, truth, lists)
-    for round_no in range(1, descent.max_rounds + 1):
+    for step in range(1, descent.max_steps + 1):
         proposals = graph.union(_local_joins(graph, nodes, lists))
-        graph = merged(proposals if recall >= descent.target_recall else proposals.union(guesses(round_no)))
+        graph = merged(proposals if recall >= descent.target_recall else proposals.union(guesses(step)))
         before, (links, recall) = links, _audit(graph, truth, lists)
         if links <= before * (1 + MIN_GAIN) and recall >= descent.target_recall:
             break
     if recall < descent.target_recall:
-        warnings.warn(f"NN-descent ended after {descent.max_rounds} rounds with a recall of {recall:.3f}", stacklevel=3)
+        warnings.warn(f"NN-descent ended after {descent.max_steps} steps with a recall of {recall:.3f}", stacklevel=3)
     return graph, recall
 
 

@@ -31,10 +31,10 @@ BETWEEN_TERMS = r"[^\p{L}\p{M}\p{N}]+"
 
 @dataclass(frozen=True)
 class Policy:
-    """From which disclosed share a term is cut to its initial, and from which it is removed. At 1 it implies the entity.
+    """From which disclosed share a term is cut to its initial, and from which it is removed. 1 is certain disclosure.
 
-    A term co-occurs with an entity if it lies within ``context_chars`` code points of it. It must do so in ``min_texts``
-    different texts, because any word that occurs once would otherwise count as certain evidence.
+    A term co-occurs with an entity if it lies within ``context_chars`` code points of it. It must do so in
+    ``min_texts`` different texts, because any word that occurs once would otherwise count as certain evidence.
     """
 
     generalise_at: float = 0.9
@@ -112,8 +112,8 @@ def _contexts(exposed: DataFrame, reach: int) -> DataFrame:
 
     padded = F.concat(F.lit(" "), _without_entities(), F.lit(" "))
     near = spans.with_slices(padded, lambda cut: F.flatten(F.transform("entities", lambda entity: around(cut, entity))))
-    distinct = bind(F.sort_array(near), lambda own: F.filter(own, lambda pair, at: ~pair.eqNullSafe(F.get(own, at - 1))))
-    pairs = exposed.select("row", F.explode(distinct).alias("pair"))
+    once = bind(F.sort_array(near), lambda own: F.filter(own, lambda pair, at: ~pair.eqNullSafe(F.get(own, at - 1))))
+    pairs = exposed.select("row", F.explode(once).alias("pair"))
     return pairs.select("row", F.col("pair")[0].alias("entity"), F.col("pair")[1].alias("term"))
 
 

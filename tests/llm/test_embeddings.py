@@ -66,8 +66,8 @@ def test_descent_and_audit_make_up_for_a_poor_start(spark):
         return result.groupBy().sum("n_links").first()[0] / due
 
     with pytest.warns(UserWarning, match="recall"):
-        start = recall(max_rounds=0)
-    assert start + 0.1 < recall(target_recall=0, max_rounds=2)
+        start = recall(max_steps=0)
+    assert start + 0.1 < recall(target_recall=0, max_steps=2)
     assert 0.98 <= recall() <= 1
 
 
