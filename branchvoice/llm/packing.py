@@ -4,28 +4,20 @@ A document of 5,000 tokens becomes sequences of 4,096, 512, 256, 128 and 8. Sequ
 from which batches are drawn, so nothing is padded and no sequence crosses from one document into another.
 """
 
-from array import array
 from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from branchvoice.llm.arrays import places
+from branchvoice.llm.memo import once_per_worker, text_slices
+from branchvoice.llm.token_ids import Encoder, packed
 from branchvoice.llm.words import or_empty
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, token_ids binary"
-TOKEN_ID = np.dtype("<u4")
-MARKS = ".,"
-PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ſ]+[{MARKS}]?$"
-# A tokenizer is used word by word only if that gives the right ids for this text.
-PROBE = " One\ttwo, THREE.\n4  fives\r\n\v\fÉté, größer. it's (so). "
-WORDS_PER_CALL = 256
-DOCUMENTS_PER_BATCH = 1000
 # A sequence id holds, from its highest bits down, the bucket, a shard of the bucket and the place in that shard.
 SHARD_BITS, PLACE_BITS = 16, 40
 
@@ -44,17 +36,14 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_length: in
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("The longest sequence must be a power of two")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    encoder = once_per_worker(docs.sparkSession, partial(Encoder, Path(tokenizer_file).read_text(encoding="utf-8")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = None
         for batch in batches:
-            tokenizer = tokenizer or Tokenizer.from_str(definition.value)
-            ids, bounds = _encode(tokenizer, batch["text"])
-            for first in range(0, batch.num_rows, DOCUMENTS_PER_BATCH):
-                own = bounds[first : first + DOCUMENTS_PER_BATCH + 1]
-                ended = np.insert(ids[own[0] : own[-1]], own[1:] - own[0], end_id)
-                yield _decompose(batch["doc_id"].slice(first, DOCUMENTS_PER_BATCH), ended, np.diff(own) + 1, max_length)
+            for rows in text_slices(batch["text"]):
+                ids, bounds = encoder().encode(batch["text"][rows])
+                ended = np.insert(ids, bounds[1:], end_id)
+                yield _decompose(batch["doc_id"][rows], ended, np.diff(bounds) + 1, max_length)
 
     return docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text")).mapInArrow(cut, PIECES)
 
@@ -84,58 +73,6 @@ def _decompose(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_length
     counts[:, 0] = sizes // max_length
     lengths = np.repeat(np.tile(powers, len(sizes)), counts.ravel())
     owner = np.repeat(np.arange(len(sizes)), counts.sum(axis=1))
-    starts = places(sizes)[np.cumsum(lengths) - lengths]
-    values = [doc_ids.take(owner), starts, lengths, sizes[owner], _packed(ids, lengths).cast(pa.binary())]
+    starts = np.cumsum(lengths) - lengths - (np.cumsum(sizes) - sizes)[owner]
+    values = [doc_ids.take(owner), starts, lengths, sizes[owner], packed(ids, lengths).cast(pa.binary())]
     return pa.record_batch(values, ["doc_id", "start", "length", "doc_tokens", "token_ids"])
-
-
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts in one array, and the bounds between the texts."""
-    probe = pa.array([PROBE])
-    by_word = np.array_equal(_encode_by_word(tokenizer, probe)[0], _encode_whole(tokenizer, probe)[0])
-    return (_encode_by_word if by_word else _encode_whole)(tokenizer, texts)
-
-
-def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    each = [np.array(tokenizer.encode(text.as_py(), add_special_tokens=False).ids, TOKEN_ID) for text in texts]
-    return np.concatenate(each), np.cumsum([0, *map(len, each)])
-
-
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Encode each distinct word once, for tokenizers that drop white space, fold case and split off punctuation."""
-    words = pc.ascii_split_whitespace(texts)
-    coded = words.flatten().dictionary_encode()
-    distinct, count = coded.dictionary, len(coded.dictionary)
-    plain = pc.match_substring_regex(distinct, PLAIN_WORD)
-    stems = pc.if_else(plain, pc.ascii_rtrim(distinct, MARKS), distinct)
-    marks = pc.if_else(pc.equal(stems, distinct), "", pc.utf8_slice_codeunits(distinct, -1))
-    parts = pa.concat_arrays([pc.if_else(plain, pc.ascii_lower(stems), stems), marks]).dictionary_encode()
-    encoded = _encode_parts(tokenizer, parts.dictionary).take(parts.indices)
-    joined = pc.binary_join_element_wise(encoded[:count], encoded[count:], pa.scalar(b"", encoded.type))
-    _, offsets, ids = joined.take(coded.indices).buffers()
-    bounds = np.frombuffer(offsets, np.int64)[words.offsets.to_numpy()] // TOKEN_ID.itemsize
-    return np.frombuffer(ids, TOKEN_ID, count=bounds[-1]), bounds
-
-
-def _encode_parts(tokenizer: Tokenizer, parts: pa.Array) -> pa.Array:
-    """The packed ids of each part. Those of nothing but a to z need no preparation and go straight to the model."""
-    is_bare = pc.match_substring_regex(parts, "^[a-z]+$").to_numpy(zero_copy_only=False)
-    bare, others, tokenize = parts.filter(is_bare), parts.filter(~is_bare), tokenizer.model.tokenize
-    ids, counts = array("I"), array("q")
-    for word in bare.to_numpy(zero_copy_only=False):
-        tokens = tokenize(word)
-        ids.extend([token.id for token in tokens])
-        counts.append(len(tokens))
-    for first in range(0, len(others), WORDS_PER_CALL):
-        some = others.slice(first, WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.extend(encoding.ids)
-        counts.extend(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)).tolist())
-    position = np.where(is_bare, np.cumsum(is_bare), len(bare) + np.cumsum(~is_bare)) - 1
-    return _packed(np.array(ids, TOKEN_ID), np.array(counts, np.int64)).take(position)
-
-
-def _packed(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """``ids`` cut into runs of ``lengths``, each as one binary value."""
-    offsets = np.append(0, np.cumsum(lengths)) * TOKEN_ID.itemsize
-    return pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
