@@ -7,7 +7,7 @@ margin is a bias plus one number for each of its distinct words.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import combinations
 
 import numpy as np
@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from branchvoice.llm.arrays import places, runs
+from branchvoice.llm.memo import WordMemo
 
 SUBSEQUENCE = 3
 CODE_POINT_BITS = 21
@@ -93,7 +94,9 @@ class SentenceSvm:
         features = np.ones((len(sentences), whitening.shape[1] + 1), np.float32)
         for first in range(0, len(sentences), SENTENCES_AT_ONCE):
             some = sentences.slice(first, SENTENCES_AT_ONCE)
-            features[first : first + len(some), :-1] = _sums(some, _per_word(some, landmarks, whitening))
+            words = some.flatten().dictionary_encode()
+            projected = landmarks.project(words.dictionary, whitening)[words.indices.to_numpy()]
+            features[first : first + len(some), :-1] = _sums(some, _once(some, projected))
         solution = _minimise_squared_hinge(features, np.where(positive, 1, -1).astype(np.float32), cost)
         return cls(landmarks, whitening @ solution[:-1], float(solution[-1]))
 
@@ -102,7 +105,11 @@ class SentenceSvm:
 
     def shares(self, sentences: pa.ListArray) -> np.ndarray:
         """What each word adds to its sentence's margin."""
-        return _per_word(sentences, self.landmarks, self.weights)
+        return _once(sentences, self._word_shares(sentences.flatten()).to_numpy().copy())
+
+    @cached_property
+    def _word_shares(self) -> WordMemo:
+        return WordMemo(lambda words: pa.array(self.landmarks.project(words, self.weights)))
 
 
 def _unit_rows(codes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -113,11 +120,9 @@ def _unit_rows(codes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.n
     return row, code[firsts], weight / np.sqrt(np.bincount(row, weight * weight))[row]
 
 
-def _per_word(sentences: pa.ListArray, landmarks: Landmarks, onto: np.ndarray) -> np.ndarray:
-    """The projection of every word, computed once for each distinct one. A repeat within a sentence gets zero."""
-    words = sentences.flatten().dictionary_encode()
-    which, bounds = words.indices.to_numpy(), sentences.offsets.to_numpy()
-    projected = landmarks.project(words.dictionary, onto)[which]
+def _once(sentences: pa.ListArray, projected: np.ndarray) -> np.ndarray:
+    """``projected``, which has an entry for every word, with zero for each repeat within a sentence."""
+    which, bounds = sentences.flatten().dictionary_encode().indices.to_numpy(), sentences.offsets.to_numpy()
     for first in range(0, len(sentences), SENTENCES_AT_ONCE):
         own = bounds[first : first + SENTENCES_AT_ONCE + 1] - bounds[0]
         uses = np.repeat(np.arange(len(own) - 1) << 32, np.diff(own)) | which[own[0] : own[-1]]

@@ -14,10 +14,11 @@ from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from branchvoice.llm.arrays import columns
+from branchvoice.llm.memo import once_per_worker, text_slices
 from branchvoice.llm.sentences import split_sentences
 from branchvoice.llm.storing import compacted
 from branchvoice.llm.string_kernel import Landmarks, SentenceSvm, SubsequenceKernel
@@ -64,19 +65,27 @@ class ToxicityModel:
 
         Only the text is read. A text that is null or has no word scores 0. No row is moved, added or dropped.
         """
-        return docs.withColumn("score", F.arrow_udf(self.score_texts, "double")("text"))
+        return docs.withColumn("score", self._score_column(docs))
 
     def keep_clean(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows that score below ``threshold``, with their columns unchanged."""
-        return docs.filter(F.arrow_udf(self.score_texts, "double")("text") < threshold)
+        return docs.filter(self._score_column(docs) < threshold)
 
     def score_texts(self, texts: pa.Array) -> pa.Array:
         worst = np.full(len(texts), -np.inf)
-        if self.svm:
-            owners, sentences = split_sentences(texts)
-            np.maximum.at(worst, owners, self.svm.margins(sentences).astype(np.float64))
+        for rows in text_slices(texts) if self.svm else ():
+            owners, sentences = split_sentences(texts[rows])
+            np.maximum.at(worst[rows], owners, self.svm.margins(sentences).astype(np.float64))
         return pa.array((1 + np.tanh(SCORE_SLOPE / 2 * (worst - self.cutoff))) / 2)
 
+    def _score_column(self, docs: DataFrame) -> Column:
+        model = once_per_worker(docs.sparkSession, lambda: self)
+
+        def score(texts: pa.Array) -> pa.Array:
+            return model().score_texts(texts)
+
+        return F.arrow_udf(score, "double")("text")
+
 
 def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from the texts of ``docs`` and from ``labels`` (doc_id, toxic 0 or 1). Other columns are ignored.
