@@ -12,5 +12,9 @@ MAX_FILES = 1 << 30
 def compacted(rows: DataFrame) -> DataFrame:
     """Store a shuffled result that may well be small in as few files as it needs, and not in one per partition."""
     with scratch.cached(rows) as measured:
-        everything = measured.select("*")
-        return scratch.stored(everything.coalesce(1 + min(estimated_bytes(everything) // MIN_FILE_BYTES, MAX_FILES)))
+        return stored_like(measured, measured.select("*"))
+
+
+def stored_like(rows: DataFrame, yardstick: DataFrame) -> DataFrame:
+    """Store ``rows`` in no more files than ``yardstick``, whose size is known, has megabytes."""
+    return scratch.stored(rows.coalesce(1 + min(estimated_bytes(yardstick) // MIN_FILE_BYTES, MAX_FILES)))
