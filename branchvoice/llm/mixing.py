@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from branchvoice.llm.selection import row_key, take_copies
+from branchvoice.llm.storing import compacted
 from branchvoice.llm.words import word_count
 from branchvoice.operators.numbering import number_rows
 from branchvoice.operators.partitioning import shuffle_partitions
@@ -115,8 +116,9 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     count, words = claimants.agg(F.count("*"), F.coalesce(F.sum("target"), F.lit(0.0))).first()
     block_words = max(1, min(recipe.block_words, round(words) // (MIN_BLOCKS_PER_SOURCE * max(count, 1))))
     seats = apportion(claimants, round(round(words) / block_words))
-    blocks = seats.withColumn("shard", F.expr(f"seat DIV {recipe.blocks_per_shard}"))
-    return Mix(scratch.stored(_lay_out(sizes, sources, recipe.seed)), blocks, block_words, recipe.max_epochs)
+    # Stored, or Spark would take the blocks to be as few as the sources they came from, and broadcast them.
+    blocks = compacted(seats.withColumn("shard", F.expr(f"seat DIV {recipe.blocks_per_shard}")))
+    return Mix(compacted(_lay_out(sizes, sources, recipe.seed)), blocks, block_words, recipe.max_epochs)
 
 
 def apportion(sources: DataFrame, seats: int) -> DataFrame:
