@@ -7,6 +7,7 @@ import pyarrow.compute as pc
 from branchvoice.llm.arrays import places, runs
 
 SENTENCE_MARKS = [ord(mark) for mark in ".!?"]
+WORD_SEPARATORS = [ord(mark) for mark in ",;:/—"]
 MIN_SPELLED_LETTERS = 4
 TEXTS_AT_ONCE = 32
 # Longer words and sentences are cut into several, which bounds the size of a training example.
@@ -16,8 +17,8 @@ WORD_LETTERS, SENTENCE_WORDS = 32, 24
 def split_sentences(texts: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
     """For each sentence the index of its text, and its lower-case words.
 
-    Digits and symbols inside words are dropped and spelled-out words are joined: ``f.o-o*l`` and ``f o o l`` are
-    both ``fool``. Inserted letters are left to the kernel.
+    Digits and most symbols inside words are dropped and spelled-out words are joined: ``f.o-o*l`` and ``f o o l``
+    are both ``fool``. Inserted letters are left to the kernel.
     """
     owners, sentences = [np.empty(0, np.int64)], [pa.array([], pa.list_(pa.string()))]
     for first in range(0, len(texts), TEXTS_AT_ONCE):
@@ -31,7 +32,8 @@ def split_sentences(texts: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
 def _sentences(text: str) -> tuple[np.ndarray, pa.ListArray]:
     """Where each sentence starts, and its words."""
     chars = np.frombuffer(text.encode("utf-32-le"), "<U1")
-    codes, is_space = chars.view("<u4"), np.char.isspace(chars)
+    codes = chars.view("<u4")
+    is_space = np.char.isspace(chars) | np.isin(codes, WORD_SEPARATORS, kind="sort")
     letters = np.flatnonzero(np.char.isalpha(chars))
     breaks = np.flatnonzero((codes == ord("\n")) | is_space & np.isin(np.roll(codes, 1), SENTENCE_MARKS, kind="sort"))
 

@@ -51,7 +51,7 @@ def test_kernel_equals_its_definition():
 
 
 def test_sentences_undo_gaps_and_lose_no_letter():
-    texts = ["You F.o-o*l! A f o o l, a b\nend", None, "12 ...", "x" * 70, "ab " * 30]
+    texts = ["You,F.o-o*l! A f o o l, a b\nend", None, "12 ...", "x" * 70, "ab " * 30]
     owners, sentences = split_sentences(pa.array(texts))
     assert list(zip(owners, sentences.to_pylist())) == [
         (0, ["you", "fool"]),
