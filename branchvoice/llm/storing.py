@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from branchvoice.operators.partitioning import estimated_bytes
 from branchvoice.sources import scratch
 
-MIN_FILE_BYTES = 1 << 20
+MIN_FILE_BYTES = 8 << 20
 MAX_FILES = 1 << 30
 
 
@@ -16,5 +16,5 @@ def compacted(rows: DataFrame) -> DataFrame:
 
 
 def stored_like(rows: DataFrame, yardstick: DataFrame) -> DataFrame:
-    """Store ``rows`` in no more files than ``yardstick``, whose size is known, has megabytes."""
+    """Store ``rows`` in no more files than ``yardstick``, whose size is known, would need."""
     return scratch.stored(rows.coalesce(1 + min(estimated_bytes(yardstick) // MIN_FILE_BYTES, MAX_FILES)))
