@@ -122,7 +122,7 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
 
 
 def apportion(sources: DataFrame, seats: int) -> DataFrame:
-    """Hand out ``seats`` among (origin, target) by highest quotients: seat, origin and the origin's own block number."""
+    """Hand out ``seats`` among (origin, target) by highest quotients: seat, origin and its own block number."""
     count, total = sources.agg(F.count("*"), F.sum("target")).first()
     # The method rounds all shares at one common scale, each by at most a half, which bounds what a source can win.
     most = F.ceil(F.col("target") * ((seats + count / 2) / (total or 1)))

@@ -12,9 +12,6 @@ MAX_FILES = 1 << 30
 def compacted(rows: DataFrame) -> DataFrame:
     """Store a shuffled result that may well be small in as few files as it needs, and not in one per partition."""
     with scratch.cached(rows) as measured:
-        return stored_like(measured, measured.select("*"))
-
-
-def stored_like(rows: DataFrame, yardstick: DataFrame) -> DataFrame:
-    """Store ``rows`` in no more files than ``yardstick``, whose size is known, would need."""
-    return scratch.stored(rows.coalesce(1 + min(estimated_bytes(yardstick) // MIN_FILE_BYTES, MAX_FILES)))
+        # Only a plan that is made after the cache was filled knows the true size.
+        size = estimated_bytes(measured.select("*"))
+        return scratch.stored(measured.coalesce(1 + min(size // MIN_FILE_BYTES, MAX_FILES)))

@@ -40,14 +40,14 @@ CUTOFFS = np.linspace(0, 2, 21)
 class Training:
     """The classifier sees at most ``max_documents`` labelled documents of each class, chosen by a hash of their id.
 
-    Each of ``rounds`` fits collects up to ``max_sentences`` of their toxic sentences, as many of the most suspicious
-    clean ones and as many random clean ones. Later rounds choose by the previous fit, and so learn from its mistakes.
+    Each of the ``fits`` collects up to ``max_sentences`` of their toxic sentences, as many of the most suspicious
+    clean ones and as many random clean ones. Later fits choose by the previous one, and so learn from its mistakes.
     """
 
     max_documents: int = 6000
     max_sentences: int = 6000
     landmarks: int = 448
-    rounds: int = 2
+    fits: int = 2
     cost: float = 1.0
     kernel: SubsequenceKernel = SubsequenceKernel()
     seed: int = 42
@@ -95,7 +95,7 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     """
     sentences = compacted(_sample_sentences(docs, labels, training))
     svm, ranked = None, _rank_by_cues(sentences)
-    for _ in range(training.rounds):
+    for _ in range(training.fits):
         toxic, clean = _examples(compacted(ranked), training)
         if not toxic.num_rows or not clean.num_rows:
             break
