@@ -18,6 +18,8 @@ def take_copies(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
 
     All columns are kept, whatever their names. The texts are shuffled once, by a key that copies do not share.
     """
-    chosen = docs.select(key.alias("row"), F.struct("*").alias("document")).join(wanted, "row")
+    # As text, the keys have one type on both sides. A cast between structs would cost the window a second shuffle.
+    keyed = docs.select(key.cast("string").alias("row"), F.struct("*").alias("document"))
+    chosen = keyed.join(wanted.select(F.col("row").cast("string"), "copies"), "row")
     once = chosen.withColumn("twin", F.row_number().over(Window.partitionBy("row").orderBy("row"))).filter("twin = 1")
     return once.select(F.inline(F.array_repeat("document", F.col("copies").cast("int"))))

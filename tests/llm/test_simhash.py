@@ -7,8 +7,9 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from branchvoice.llm import queries, simhash
+from branchvoice.llm import queries, simhash, tables
 from branchvoice.llm.components import connected_components
+from tests.compare import shuffled_columns
 from tests.llm.corpus import (
     frame,
     least_ids,
@@ -61,6 +62,13 @@ def test_one_document_of_each_group_stays(spark, records):
     assert Counter((row.doc_id, plain_fingerprint(row.text)) for row in kept.collect()) == Counter(leaders)
 
 
+def test_dropping_duplicates_shuffles_the_texts_once(spark, small_dir, setting):
+    with setting("spark.sql.autoBroadcastJoinThreshold", "-1"), setting("spark.sql.adaptive.enabled", "false"):
+        kept = simhash.drop_near_duplicates(tables.read(spark, small_dir, "documents"))
+        shuffled = shuffled_columns(kept._jdf.queryExecution().executedPlan())
+    assert sum("document" in columns or "text" in columns for columns in shuffled) == 1
+
+
 @pytest.mark.parametrize("distance, segments, max_cell", [(2, 2, None), (2, 2, 3), (3, 2, 3), (5, 3, None), (1, 4, 2)])
 def test_every_close_pair_is_found(spark, distance, segments, max_cell):
     chance = random.Random(distance)
