@@ -67,7 +67,8 @@ def test_descent_and_audit_make_up_for_a_poor_start(spark):
 
     with pytest.warns(UserWarning, match="recall"):
         start = recall(max_steps=0)
-    assert start + 0.1 < recall(target_recall=0, max_steps=2)
+    missed_after_two_steps = 1 - recall(target_recall=0, max_steps=2)
+    assert missed_after_two_steps < 0.9 * (1 - start)
     assert 0.98 <= recall() <= 1
 
 
