@@ -1,8 +1,8 @@
 """Near-duplicate vectors by NN-descent (Dong, Charikar and Li, 2011).
 
 Equal vectors are folded into one node. Every node keeps a list of its nearest known neighbours, first guessed from
-random projections. Each step then compares the neighbours of neighbours and keeps the best. An audit against brute
-force decides whether to go on, and at the end the entries above the threshold are the links.
+random projections and from random partners. Each step then compares the neighbours of neighbours and keeps the best.
+An audit against brute force decides whether to go on, and at the end the entries above the threshold are the links.
 
 A node with more links than the longest list holds has them counted exactly instead, without ever listing pairs.
 """
@@ -98,8 +98,11 @@ def _descend(nodes: DataFrame, threshold: float, descent: Descent) -> tuple[Data
     def guesses(draw: int) -> DataFrame:
         trees = range(draw * descent.trees, (draw + 1) * descent.trees)
         coded = nodes.mapInArrow(partial(project, trees, descent.seed), f"{nodes.schema.toDDL()}, tree long, code long")
+        # Neighbours of neighbours hardly ever cross a projection's first hyperplanes. Random partners lead across them.
+        shuffled = nodes.withColumns({"tree": F.lit(-1), "code": F.xxhash64("node", F.lit(descent.seed), F.lit(draw))})
         order = ["tree", "block", "code", "node"]
-        return coded.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(lists.compare_windows, GRAPH)
+        ordered = coded.union(shuffled).repartitionByRange(*order).sortWithinPartitions(*order)
+        return ordered.mapInArrow(lists.compare_windows, GRAPH)
 
     def merged(entries: DataFrame) -> DataFrame:
         return compacted(entries.repartition("node").sortWithinPartitions("node").mapInArrow(lists.merge, GRAPH))
