@@ -21,9 +21,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     In each step every task contracts the links it holds to stars, and then links to a centre that has itself found a
     smaller node are moved there. Links are dealt by their larger end, so a large component stays spread over all tasks.
     """
-    stars = links.toDF("node", "root").mapInArrow(_contract, STARS)
+    stars = contracted(links.toDF("node", "root"))
     while True:
-        stars = compacted(stars.repartition("node").sortWithinPartitions("node").mapInArrow(_contract, STARS))
+        stars = compacted(contracted(stars.repartition("node")))
         claims = stars.select(F.explode(F.array("node", "root")).alias("root"), F.col("root").alias("claim"))
         claimed = claims.groupBy("root").agg(F.min("claim").alias("smallest"), F.max("claim").alias("largest"))
         unsettled = compacted(claimed.filter("smallest < largest").drop("largest"))
@@ -33,6 +33,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         stars = moved.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
+def contracted(links: DataFrame) -> DataFrame:
+    """The (node, root) links of each partition as stars, a bounded number at a time.
+
+    The sort fixes which links are taken together, so a task that is run again yields the stars that were lost.
+    """
+    return links.sortWithinPartitions("node").mapInArrow(_contract, STARS)
+
+
 def local_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect the same nodes as the given ones: from each node to the smallest that it can reach."""
     nodes, ends = np.unique(np.stack([left, right]), return_inverse=True)
