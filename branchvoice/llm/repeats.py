@@ -73,11 +73,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, max_bucket: int = 2048
 
 def _segments_with_company(texts: DataFrame, min_bytes: int, max_bucket: int) -> DataFrame:
     """For each doc, the segments whose anchor is not theirs alone, and whether that anchor is common."""
-    anchors = texts.select("doc", "data").mapInArrow(partial(_list_anchors, min_bytes), ANCHORS)
     # Only a batch's first use of an anchor has to meet those of other batches. The later ones may go anywhere.
     seen_before = F.col("extent").bitwiseAND(SEEN_IN_BATCH) > 0
     route = F.when(seen_before, F.xxhash64("doc", "extent")).otherwise(F.col("anchor"))
-    met = anchors.repartition(route).sortWithinPartitions("anchor")
+    met = _anchors(texts, min_bytes).repartition(route).sortWithinPartitions("anchor")
     shared = scratch.stored(met.mapInArrow(_keep_shared, ANCHORS).coalesce(partitions_for(texts)))
     counts = shared.groupBy("anchor").count()
     common = scratch.stored(counts.filter(F.col("count") > max_bucket))
@@ -86,6 +85,12 @@ def _segments_with_company(texts: DataFrame, min_bytes: int, max_bucket: int) ->
     return marked.groupBy("doc").agg(F.collect_list(segment).alias("segments"))
 
 
+def _anchors(texts: DataFrame, min_bytes: int) -> DataFrame:
+    """Flags, and so routes, follow from the batches. The sort gives a task that is run again the same batches."""
+    ordered = texts.select("doc", "data").sortWithinPartitions("doc", "data")
+    return ordered.mapInArrow(partial(_list_anchors, min_bytes), ANCHORS)
+
+
 def _segments(data: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
     """The anchor and the extent of each segment of a text."""
     anchors, extents = [np.empty(0, np.int64)], [np.empty(0, np.int64)]

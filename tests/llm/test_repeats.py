@@ -77,5 +77,16 @@ def test_short_repeats_over_two_letters_in_small_batches(spark, setting, length)
         assert removal(frame(spark, records), length, max_bucket=20) == Counter(plain_removal(records, length))
 
 
+def test_a_task_that_gets_its_rows_in_another_order_routes_them_alike(spark, setting):
+    rows = [(no, prose(no % 5, 40).encode()) for no in range(30)]
+
+    def anchors(arrived):
+        texts = spark.createDataFrame(arrived, "doc long, data binary").coalesce(1)
+        return sorted(repeats._anchors(texts, 100).collect())
+
+    with setting("spark.sql.execution.arrow.maxRecordsPerBatch", 7):
+        assert anchors(rows) == anchors(rows[::-1])
+
+
 def test_empty_table(spark):
     assert not removal(frame(spark, []), 100)
