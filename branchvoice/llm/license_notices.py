@@ -77,8 +77,14 @@ NAMES = (
     ),
 )
 
-NOTICES = (
+WORDED_NOTICES = (
     *STANDARD_TEXTS,
     *((name, GNU_HEADER.format(kind, version), f"GNU {kind} {version}") for name, kind, version in GNU_LICENSES),
     *((name, f"under {title}", required) for name, title, required in NAMES),
 )
+
+# The one-line tag of source files, for every license above that has an identifier of its own.
+IDENTIFIERS = sorted({name for name, _, _ in WORDED_NOTICES if not name.startswith("LicenseRef-")})
+TAGS = tuple((name, f"SPDX-License-Identifier: {name}", f"SPDX {name}") for name in IDENTIFIERS)
+
+NOTICES = (*WORDED_NOTICES, *TAGS)

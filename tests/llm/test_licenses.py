@@ -57,6 +57,12 @@ def test_edited_notice_has_partial_coverage_and_its_span():
     assert licenses.find_notices(f"😀 İ {notice}.", TEMPLATES) == [("LicenseRef-BSD", 4, 4 + len(notice), 19 / 21)]
 
 
+def test_tags_of_source_files_are_notices():
+    header = "// SPDX-License-Identifier: GPL-2.0-only\nint main;\n# SPDX-License-Identifier: BSD-3-Clause"
+    assert names(header) == ["GPL-2.0", "BSD-3-Clause"]
+    assert names("SPDX-License-Identifier: Zlib, as written by a student at MIT") == []
+
+
 def test_mentions_and_scattered_words_are_no_notices():
     assert names("She studied at MIT. Released under the Zlib License.") == []
     assert names(f"all {prose(1, 9)} rights {prose(2, 9)} reserved. Reserved rights: all") == []
