@@ -5,11 +5,15 @@ the columns of ``documents``; any others are left behind. Nulls, repeated rows a
 operators in :mod:`branchvoice.llm` define.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchvoice.llm import mixing, packing, privacy, simhash, tables, toxicity
-from branchvoice.sources import scratch
+from branchvoice.session import build_session
+from branchvoice.sources import files, scratch
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +61,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = scratch.stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn a corpus into training sequences, in one folder per length.")
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    options = parser.parse_args(arguments)
+    spark = build_session()
+    if files.exists(spark, options.output):
+        parser.error(f"{options.output} exists already")
+    packing.write_buckets(run(spark, options.corpus), options.output)
+
+
+if __name__ == "__main__":
+    main()

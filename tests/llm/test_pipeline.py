@@ -56,6 +56,16 @@ def test_every_copy_of_the_mix_is_packed_whole(outputs):
     assert dict(packed.agg(F.sum("length") / F.first("doc_tokens")).collect()) == copies
 
 
+def test_the_command_writes_buckets_and_spares_an_existing_folder(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    output = str(tmp_path / "sequences")
+    corpus_pipeline.main([small_dir, output])
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([small_dir, output])
+    sequences = spark.read.parquet(output).collect()
+    assert sequences and all(len(row.token_ids) == 4 * row.length == 4 << row.bucket for row in sequences)
+
+
 def test_run_on_an_empty_corpus(spark, tmp_path):
     frame(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
