@@ -4,7 +4,8 @@ Equal vectors are folded into one node. Every node keeps a list of its nearest k
 random projections and from random partners. Each step then compares the neighbours of neighbours and keeps the best.
 An audit against brute force decides whether to go on, and at the end the entries above the threshold are the links.
 
-A node with more links than the longest list holds has them counted exactly instead, without ever listing pairs.
+A node with more links than the longest list holds has them counted exactly instead, without ever listing pairs. It is
+compared with every node that could be linked with it, and the components that turn out to be linked are joined.
 """
 
 import math
@@ -25,6 +26,10 @@ from branchvoice.operators.partitioning import Salting, join_lookup
 
 MIN_GAIN = 0.002
 TILE = 512
+REACH_TILE = 2048
+# Widens a reach by more than the rounding error of an arc cosine near 1.
+ANGLE_MARGIN = 1e-6
+COUNT_KEY = ["crowd", "root", "node", "saturated"]
 
 
 @dataclass(frozen=True)
@@ -32,7 +37,7 @@ class Descent:
     """Steps go on until they hardly find new links and the audit's recall is at least ``target_recall``.
 
     The audit compares ``audit_size`` vectors, chosen by hash, with all others. While it falls short, every step
-    also draws ``trees`` new projections. After ``max_steps`` the search ends with a warning.
+    also draws ``trees`` new projections. The search ends after ``max_steps``. A result that falls short warns.
     """
 
     list_size: int = 8
@@ -47,7 +52,8 @@ class Descent:
 def near_duplicates(embeddings: DataFrame, threshold: float = 0.98, descent: Descent = Descent()) -> DataFrame:
     """Link the vectors of (vec_id, embedding, label) whose labels are equal and whose cosine reaches ``threshold``.
 
-    Returns for every row vec_id, n_links, component_id (the smallest id reachable), kept and the audit's recall.
+    Returns for every row vec_id, n_links, component_id (the smallest id reachable), kept and the audit's recall,
+    which is the mean share of their true links that the result counts for the audited vectors.
     A row links with nothing if its label is null, or its vector null, empty, zero or not finite throughout. Vectors of
     different dimensions are not compared. Repeated rows link with each other. A null id is never the smallest and never
     kept. Further columns are ignored.
@@ -57,7 +63,8 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.98, descent: Des
     rows = _keyed(embeddings)
     folded = [F.first("block").alias("block"), F.first("vector").alias("vector"), F.min("vec_id").alias("least_id")]
     nodes = compacted(rows.filter("usable").groupBy("node").agg(*folded, F.count("*").alias("copies")))
-    graph, recall = _descend(nodes.select("node", "block", "vector"), threshold, descent)
+    truth = _audit_truth(nodes, threshold, descent)
+    graph = _descend(nodes.select("node", "block", "vector"), truth, threshold, descent)
 
     roots = connected_components(graph.filter("cosine IS NULL").select("node", "other"))
     links = graph.filter(F.col("cosine") >= threshold)
@@ -66,10 +73,18 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.98, descent: Des
     placed = nodes.join(roots, "node", "left").join(crowding, "node", "left")
     placed = compacted(placed.withColumn("root", F.coalesce("root", "node")))
 
-    counts = _count_listed(links, placed).union(_count_crowded(placed, threshold))
+    counts = _count_listed(links, placed.filter("density IS NULL"))
+    if not placed.filter("density IS NOT NULL").isEmpty():
+        exact = compacted(_count_crowded(placed, threshold))
+        # A saturated node has all its links counted in its own crowd.
+        counts = counts.union(exact.filter("crowd = root OR NOT saturated").select("node", "links"))
+        placed = _join_components(placed, exact.filter("crowd != root").select("crowd", "root"))
     least = placed.groupBy("root").agg(F.min("least_id").alias("component_id"))
     named = join_lookup(placed.select("node", "root", "copies"), least, ["root"], "inner", ["node"])
-    outcome = compacted(named.join(counts.groupBy("node").agg(F.max("links").alias("links")), "node", "left"))
+    outcome = compacted(named.join(counts.groupBy("node").agg(F.sum("links").alias("links")), "node", "left"))
+    recall = _audit_counts(outcome, truth)
+    if recall < descent.target_recall:
+        warnings.warn(f"NN-descent ended with a recall of {recall:.3f}", stacklevel=2)
     result = join_lookup(rows.select("vec_id", "node"), outcome, ["node"], "left", ["vec_id"])
     component_id = F.coalesce("component_id", "vec_id")
     return result.select(
@@ -91,9 +106,8 @@ def _keyed(embeddings: DataFrame) -> DataFrame:
     return embeddings.withColumns(keys).select("vec_id", *keys)
 
 
-def _descend(nodes: DataFrame, threshold: float, descent: Descent) -> tuple[DataFrame, float]:
+def _descend(nodes: DataFrame, truth: DataFrame, threshold: float, descent: Descent) -> DataFrame:
     lists = Lists(threshold, descent.list_size, descent.max_list_size)
-    truth = _audit_truth(nodes, threshold, descent)
 
     def guesses(draw: int) -> DataFrame:
         trees = range(draw * descent.trees, (draw + 1) * descent.trees)
@@ -115,9 +129,7 @@ def _descend(nodes: DataFrame, threshold: float, descent: Descent) -> tuple[Data
         before, (links, recall) = links, _audit(graph, truth, lists)
         if links <= before * (1 + MIN_GAIN) and recall >= descent.target_recall:
             break
-    if recall < descent.target_recall:
-        warnings.warn(f"NN-descent ended after {descent.max_steps} steps with a recall of {recall:.3f}", stacklevel=3)
-    return graph, recall
+    return graph
 
 
 def _local_joins(graph: DataFrame, nodes: DataFrame, lists: Lists) -> DataFrame:
@@ -136,63 +148,91 @@ def _local_joins(graph: DataFrame, nodes: DataFrame, lists: Lists) -> DataFrame:
 
 
 def _audit_truth(nodes: DataFrame, threshold: float, descent: Descent) -> DataFrame:
-    """The true number of links of each audited node that has any, by brute force against all nodes."""
+    """For each audited node with links, how many nodes (due) and rows (due_rows) it is linked with, by brute force."""
     sample = nodes.orderBy(F.xxhash64(F.lit(descent.seed), "node")).limit(descent.audit_size).toArrow()
     audited = nodes.sparkSession.sparkContext.broadcast(sample)
 
     def count(batches: Batches) -> Batches:
-        asked, (ids, asked_blocks) = Vectors(audited.value["vector"]), columns(audited.value, "node", "block")
+        asked = Vectors(audited.value["vector"])
+        ids, asked_blocks, own_rows = columns(audited.value, "node", "block", "copies")
         for batch in batches:
-            vectors, blocks = Vectors(batch["vector"]), batch["block"].to_numpy()
+            vectors, (blocks, copies) = Vectors(batch["vector"]), columns(batch, "block", "copies")
+            weights = np.column_stack([np.ones_like(copies), copies])
             for block in np.intersect1d(blocks, asked_blocks):
                 queries, targets = np.flatnonzero(asked_blocks == block), np.flatnonzero(blocks == block)
-                hits = count_links(asked.matrix(queries), vectors.matrix(targets), np.ones_like(targets), threshold)
-                yield pa.record_batch([ids[queries], hits], ["node", "hits"])
+                hits = count_links(asked.matrix(queries), vectors.matrix(targets), weights[targets], threshold)
+                yield pa.record_batch([ids[queries], own_rows[queries], *hits.T], ["node", "copies", "hits", "rows"])
 
-    hits = nodes.mapInArrow(count, "node long, hits long").filter("hits > 0")
-    return compacted(hits.groupBy("node").agg((F.sum("hits") - 1).alias("due")).filter("due > 0"))
+    hits = nodes.mapInArrow(count, "node long, copies long, hits long, rows long").filter("hits > 0")
+    others = [(F.sum("hits") - 1).alias("due"), (F.sum("rows") - F.max("copies")).alias("due_rows")]
+    return compacted(hits.groupBy("node").agg(*others).filter("due > 0"))
 
 
 def _audit(graph: DataFrame, truth: DataFrame, lists: Lists) -> tuple[int, float]:
-    """The number of listed links, and the mean share that audited nodes list of the links they have room for."""
+    """The number of listed links, and the mean share of their links that audited nodes list.
+
+    Saturated nodes are left out: their links do not depend on the descent, and they would hide what the others miss.
+    """
     listed = graph.filter(F.col("cosine") >= lists.threshold).select("node", F.lit(1).alias("found"))
     both = listed.unionByName(truth, allowMissingColumns=True)
     per_node = both.groupBy("node").agg(F.count("found").alias("found"), F.max("due").alias("due"))
-    share = F.when(F.col("due") > 0, F.col("found") / F.least("due", F.lit(lists.max_size)))
+    share = F.when(F.col("found") < lists.max_size, F.col("found") / F.col("due"))
     links, recall = per_node.agg(F.sum("found"), F.avg(share)).first()
     return links or 0, 1.0 if recall is None else recall
 
 
-def _count_listed(links: DataFrame, placed: DataFrame) -> DataFrame:
-    """node and links: the rows behind the nodes that it lists or is listed by."""
+def _audit_counts(outcome: DataFrame, truth: DataFrame) -> float:
+    """The mean share of their true links that ``outcome`` counts for the audited nodes."""
+    share = F.coalesce("links", F.lit(0)) / F.col("due_rows")
+    return outcome.join(F.broadcast(truth), "node").agg(F.coalesce(F.avg(share), F.lit(1.0))).first()[0]
+
+
+def _join_components(placed: DataFrame, bridges: DataFrame) -> DataFrame:
+    """``placed`` with one root for all the components that ``bridges``, pairs of roots, connect."""
+    if bridges.isEmpty():
+        return placed
+    joined = compacted(connected_components(bridges.distinct()).toDF("root", "joint_root"))
+    moved = join_lookup(placed, joined, ["root"], "left", ["node"])
+    return moved.withColumn("root", F.coalesce("joint_root", "root")).drop("joint_root")
+
+
+def _count_listed(links: DataFrame, among: DataFrame) -> DataFrame:
+    """node and links, within ``among``: the rows behind the nodes that it lists or is listed by."""
+    links = links.join(among, "node", "left_semi")
+    copies = among.select(F.col("node").alias("other"), "copies")
     either_way = links.select("node", "other").union(links.select("other", "node")).distinct()
-    copies = placed.select(F.col("node").alias("other"), "copies")
     weighed = join_lookup(either_way, copies, ["other"], "inner", ["node"], keys_from=links)
-    return weighed.groupBy("node").agg(F.sum("copies").alias("links"))
+    return weighed.groupBy("node").agg(F.sum("copies").alias("links")).join(among, "node", "left_semi")
 
 
 def _count_crowded(placed: DataFrame, threshold: float) -> DataFrame:
-    """node and links, exactly, for the nodes whose longest list is saturated. Their links lie in their component.
+    """crowd, root, node, saturated and links: exact counts of all links that have a saturated node at either end.
 
-    Those within half the threshold's angle of the component's densest node form its *core*. They are all linked with
-    each other by the triangle inequality, so a tight crowd takes linear time. The rest is compared tile by tile.
+    A *crowd* is the saturated nodes of one component. Those within half the threshold's angle of its densest node form
+    its *core*. They are all linked with each other by the triangle inequality, so a tight crowd takes linear time.
+    The rest, and the *outskirts* (all other nodes within the crowd's reach), are compared with it tile by tile.
+    A member of the crowd gets the count of all its links, and a node of the outskirts that of its links into the crowd.
     """
-    crowded = placed.filter("density IS NOT NULL")
-    if crowded.isEmpty():
-        return crowded.select("node", "copies")
-    centres = crowded.groupBy("root").agg(F.max_by("vector", F.struct("density", "node")).alias("centre"))
-    near = F.arrow_udf(_cosines, "double")("vector", "centre") > math.sqrt((1 + threshold) / 2) + 1e-12
-    part = F.when(F.col("density").isNull(), "outskirts").when(near, "core").otherwise("rim")
-    members = join_lookup(placed, centres, ["root"], "inner", ["node"])
-    members = compacted(members.select("root", "node", "vector", "copies", part.alias("part")))
+    placed = placed.withColumn("saturated", F.col("density").isNotNull())
+    crowded, carried = placed.filter("saturated"), ["root", "node", "saturated", "vector", "copies"]
+    centres = compacted(crowded.groupBy("root").agg(F.max_by("vector", F.struct("density", "node")).alias("centre")))
+    cosine = F.arrow_udf(_cosines, "double")("vector", "centre").alias("cosine")
+    inside = compacted(join_lookup(crowded, centres, ["root"], "inner", ["node"]).select("block", *carried, cosine))
+
+    radius = F.acos(F.greatest(F.least(F.min("cosine"), F.lit(1.0)), F.lit(-1.0)))
+    reaches = inside.groupBy("block", "root").agg((radius + math.acos(threshold) + ANGLE_MARGIN).alias("reach"))
+    crowds = compacted(reaches.join(centres, "root").withColumnRenamed("centre", "vector"))
+    around = _within_reach(placed.select("block", *carried), crowds).withColumn("part", F.lit("outskirts"))
+    part = F.when(F.col("cosine") > math.sqrt((1 + threshold) / 2) + 1e-12, "core").otherwise("rim")
+    members = compacted(inside.select(F.col("root").alias("crowd"), *carried, part.alias("part")).unionByName(around))
 
     def tiles(name: str) -> Column:
         return F.ceil(F.count_if(F.col("part") == name) / TILE).alias(name)
 
     in_core, outside = F.col("part") == "core", F.col("part") == "outskirts"
     core_rows = F.sum(F.when(in_core, F.col("copies"))).alias("core_rows")
-    layouts = compacted(members.groupBy("root").agg(tiles("core"), tiles("rim"), tiles("outskirts"), core_rows))
-    laid_out = join_lookup(members, layouts, ["root"], "inner", ["node"])
+    layouts = compacted(members.groupBy("crowd").agg(tiles("core"), tiles("rim"), tiles("outskirts"), core_rows))
+    laid_out = join_lookup(members, layouts, ["crowd"], "inner", ["node"])
     core, rim, outskirts = F.col("core"), F.col("rim"), F.col("outskirts")
     tile = (
         F.when(in_core, F.pmod("node", core))
@@ -202,12 +242,51 @@ def _count_crowded(placed: DataFrame, threshold: float) -> DataFrame:
     first, end = F.when(in_core, core).otherwise(0), core + rim + F.when(outside, 0).otherwise(outskirts)
     partner = F.explode(F.sequence(first, end - 1)).alias("partner")
     visits = laid_out.filter(first < end).select("*", tile.alias("tile"), partner)
-    meeting = F.xxhash64("root", F.least("tile", "partner"), F.greatest("tile", "partner")).alias("meeting")
-    met = visits.select(meeting, "tile", "partner", "node", "vector", "copies")
+    meeting = F.xxhash64("crowd", F.least("tile", "partner"), F.greatest("tile", "partner")).alias("meeting")
+    met = visits.select(meeting, "tile", "partner", "crowd", *carried)
     ordered = met.repartition("meeting").sortWithinPartitions("meeting", "tile")
-    counted = ordered.mapInArrow(partial(_count_tiles, threshold), "node long, links long")
-    within_core = laid_out.filter(in_core).select("node", F.col("core_rows") - F.col("copies"))
-    return counted.union(within_core).groupBy("node").agg(F.sum("links").alias("links"))
+    within_core = laid_out.filter(in_core).select(*COUNT_KEY, (F.col("core_rows") - F.col("copies")).alias("links"))
+    counted = ordered.mapInArrow(partial(_count_tiles, threshold), within_core.schema)
+    return counted.union(within_core).filter("links > 0").groupBy(*COUNT_KEY).agg(F.sum("links").alias("links"))
+
+
+def _within_reach(nodes: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Each of ``nodes`` once for every crowd of its block, other than its own, whose centre is within ``reach`` of it.
+
+    By the triangle inequality, a node further away than the crowd's radius plus the threshold's angle has no link into
+    it. Tiles of nodes meet tiles of centres, so neither side has to fit into one task.
+    """
+    is_centre, carried = F.col("reach").isNotNull(), nodes.drop("block").schema
+    both = nodes.unionByName(crowds, allowMissingColumns=True)
+    layouts = both.groupBy("block").agg(
+        F.ceil(F.count_if(is_centre) / REACH_TILE).alias("centre_tiles"),
+        F.ceil(F.count_if(~is_centre) / REACH_TILE).alias("node_tiles"),
+    )
+    laid_out = join_lookup(both, compacted(layouts.filter("centre_tiles > 0")), ["block"], "inner", ["root", "node"])
+    partners = F.when(is_centre, F.col("node_tiles")).otherwise(F.col("centre_tiles"))
+    visits = laid_out.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+    of_centre = F.xxhash64("block", F.pmod("root", "centre_tiles"), "partner")
+    of_node = F.xxhash64("block", "partner", F.pmod("node", "node_tiles"))
+    met = visits.select(F.when(is_centre, of_centre).otherwise(of_node).alias("meeting"), "reach", *carried.names)
+    ordered = met.repartition("meeting").sortWithinPartitions("meeting")
+    reached = ordered.mapInArrow(_pick_reached, f"{carried.toDDL()}, crowd long")
+    return reached.filter("crowd != root OR NOT saturated")
+
+
+def _pick_reached(batches: Batches) -> Batches:
+    for table in whole_groups(batches, "meeting", VECTORS_AT_ONCE):
+        vectors, carried = Vectors(table["vector"]), table.drop_columns(["meeting", "reach"]).combine_chunks()
+        meeting, reach, root = columns(table, "meeting", "reach", "root")
+        least_cosine = np.where(reach < np.pi, np.cos(reach), -np.inf)
+        for first, size in zip(*runs(meeting)):
+            rows = np.arange(first, first + size)
+            nodes, centres = rows[np.isnan(reach[rows])], rows[~np.isnan(reach[rows])]
+            if len(nodes) and len(centres):
+                node, centre = np.nonzero(vectors.matrix(nodes) @ vectors.matrix(centres).T >= least_cosine[centres])
+                for start in range(0, len(node), VECTORS_AT_ONCE):
+                    some = slice(start, start + VECTORS_AT_ONCE)
+                    crowd = pa.array(root[centres[centre[some]]])
+                    yield from carried.take(nodes[node[some]]).append_column("crowd", crowd).to_batches()
 
 
 def _cosines(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -217,10 +296,11 @@ def _cosines(left: pa.Array, right: pa.Array) -> pa.Array:
 def _count_tiles(threshold: float, batches: Batches) -> Batches:
     for table in whole_groups(batches, "meeting", VECTORS_AT_ONCE):
         vectors = Vectors(table["vector"])
-        meeting, tile, partner, node, copies = columns(table, "meeting", "tile", "partner", "node", "copies")
+        meeting, tile, partner, copies = columns(table, "meeting", "tile", "partner", "copies")
         sides = {(meeting[at], tile[at]): np.arange(at, at + size) for at, size in zip(*runs(meeting, tile))}
         counts = np.zeros(table.num_rows, np.int64)
         for own in sides.values():
             if (others := sides.get((meeting[own[0]], partner[own[0]]))) is not None:
                 counts[own] = count_links(vectors.matrix(own), vectors.matrix(others), copies[others], threshold)
-        yield pa.record_batch([node, counts - copies * (tile == partner)], ["node", "links"])
+        links = pa.array(counts - copies * (tile == partner))
+        yield from table.select(COUNT_KEY).append_column("links", links).to_batches()

@@ -130,8 +130,11 @@ def project(trees: range, seed: int, batches: Batches) -> Batches:
 
 
 def count_links(queries: np.ndarray, targets: np.ndarray, weights: np.ndarray, threshold: float) -> np.ndarray:
-    """For each row of ``queries``, the total weight of the rows of ``targets`` that it is linked with."""
-    counts = np.zeros(len(queries), np.int64)
+    """For each row of ``queries``, the total weight of the rows of ``targets`` that it is linked with.
+
+    Several columns of ``weights`` give as many columns of totals.
+    """
+    counts = np.zeros((len(queries), *weights.shape[1:]), np.int64)
     for first in range(0, len(targets), WINDOW):
         counts += (queries @ targets[first : first + WINDOW].T >= threshold) @ weights[first : first + WINDOW]
     return counts

@@ -54,6 +54,26 @@ def test_pairs_chains_crowds_and_odd_rows_equal_brute_force(spark, setting):
     assert found[0].audited_recall >= 0.99
 
 
+def test_crowds_that_touch_in_one_pair_equal_brute_force(spark, monkeypatch):
+    chance, vectors = np.random.default_rng(3), []
+    for plane in np.linalg.qr(chance.standard_normal((32, 32)))[0][:12].reshape(6, 2, 32):
+        for angle, count in ((0, 400), (0.01, 1), (0.205, 1), (0.215, 400)):
+            vectors += cloud(chance, [np.cos(angle), np.sin(angle)] @ plane, count, 1e-4)
+    rows = [(no, vector, 0) for no, vector in enumerate(vectors + vectors[::100])]
+    # Small tiles, so that the centres fill several.
+    monkeypatch.setattr(embeddings, "REACH_TILE", 5, raising=False)
+    found, expected = embeddings.near_duplicates(table(spark, rows)).collect(), plain_result(rows)
+    assert (sum(row.kept for row in found), sum(row.n_links for row in found)) == (6, sum(row[1] for row in expected))
+    assert Counter(tuple(row[:4]) for row in found) == expected
+    assert found[0].audited_recall == 1
+
+
+def test_audit_sees_links_missed_beyond_the_longest_list(spark):
+    outcome = spark.createDataFrame([(1, 40), (2, None), (3, 7)], "node long, links long")
+    truth = spark.createDataFrame([(1, 80), (2, 1)], "node long, due_rows long")
+    assert embeddings._audit_counts(outcome, truth) == 0.25
+
+
 def test_descent_and_audit_make_up_for_a_poor_start(spark):
     chance = np.random.default_rng(2)
     centres = chance.standard_normal((3000, 16))
