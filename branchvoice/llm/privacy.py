@@ -33,8 +33,9 @@ BETWEEN_TERMS = r"[^\p{L}\p{M}\p{N}]+"
 class Policy:
     """From which disclosed share a term is cut to its initial, and from which it is removed. 1 is certain disclosure.
 
-    A term co-occurs with an entity if it lies within ``context_chars`` code points of it. It must do so in
-    ``min_texts`` different texts, because any word that occurs once would otherwise count as certain evidence.
+    A term is a suspect for an entity if it lies within ``context_chars`` code points of it in any document. What it
+    discloses is then counted over whole documents. The two must share ``min_texts`` different texts, because any word
+    that occurs once would otherwise count as certain evidence.
     """
 
     generalise_at: float = 0.9
@@ -46,8 +47,8 @@ class Policy:
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """``docs`` with sanitised text, and with the column spans, which says what was replaced in the original.
 
-    Entities become ``[EMAIL]`` and so on. A term that stands near an entity and discloses it becomes ``K*`` or
-    ``[REMOVED]`` throughout that document. Texts without an entity, null and empty ones among them, are neither
+    Entities become ``[EMAIL]`` and so on. A term that discloses an entity becomes ``K*`` or ``[REMOVED]`` throughout
+    every document that holds the entity. Texts without an entity, null and empty ones among them, are neither
     changed nor shuffled. Every row is returned, also repeated ones and those with a null id, and each counts as a
     document. Other columns are kept, except that one named spans is replaced.
     """
@@ -82,27 +83,44 @@ def find_entities(text: Column) -> Column:
 
 
 def _revealing_terms(docs: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
-    """row, term and the greatest share that the term discloses of an entity near it, where that is too much."""
-    contexts = scratch.stored(_contexts(exposed, policy.context_chars))
-    pairs = contexts.groupBy("entity", "term").agg(
-        F.count("*").alias("together"), F.count_distinct("row.content").alias("texts")
-    )
-    supported = compacted(pairs.filter(F.col("texts") >= policy.min_texts))
-    entities = _document_counts(exposed, F.transform("entities", _entity_key), "entity")
-    terms = _document_counts(docs, F.transform(F.regexp_extract_all("text", F.lit(TERM), 0), _term_key), "term")
-    counted = join_lookup(supported, entities, ["entity"], "inner", ["term"])
-    counted = join_lookup(counted, terms, ["term"], "inner", ["entity"], keys_from=supported)
-
-    information = F.log(docs.count() / F.col("entity_docs"))
-    mutual_information = information + F.log(F.col("together") / F.col("term_docs"))
-    shares = counted.select("entity", "term", F.try_divide(mutual_information, information).alias("share"))
-    risks = compacted(shares.filter(F.col("share") >= min(policy.generalise_at, policy.remove_at)))
-    near = join_lookup(contexts, risks, ["entity", "term"], "inner", ["row"])
-    return near.groupBy("row", "term").agg(F.max("share").alias("share"))
+    """row, term and the greatest share that the term discloses of an entity in that row, where that is too much."""
+    entity_keys, own_terms = F.array_distinct(F.transform("entities", _entity_key)), _term_keys(F.col("document.text"))
+    # A word that is written onto an entity becomes a term only once the entity is blanked out.
+    attached = F.array_except(_term_keys(_without_entities()), F.col("terms")).alias("attached")
+    keys = exposed.withColumn("terms", own_terms).select("row", entity_keys.alias("entity_keys"), "terms", attached)
+    keys = scratch.stored(keys)
+    entities = compacted(_document_counts(keys.select("entity_keys"), "entity"))
+    terms = _document_counts(docs.select(_term_keys(F.col("text"))).union(keys.select("attached")), "term")
+    information, too_much = F.log(docs.count() / F.col("entity_docs")), min(policy.generalise_at, policy.remove_at)
+
+    def share(together: Column, texts: Column) -> Column:
+        disclosed = F.try_divide(information + F.log(together / F.col("term_docs")), information)
+        return F.when(texts >= policy.min_texts, disclosed)
+
+    proposed = compacted(_contexts(exposed, policy.context_chars).distinct())
+    counted = join_lookup(proposed, entities, ["entity"], "inner", ["term"])
+    counted = join_lookup(counted, terms, ["term"], "inner", ["entity"], keys_from=proposed)
+    # A pair that stays harmless even if the rarer of the two never stands alone needs no counting.
+    at_most = F.least("entity_docs", "term_docs")
+    suspects = compacted(counted.filter(share(at_most, at_most) >= too_much))
+
+    meetings = compacted(_meetings(keys, suspects))
+    estimate = share(F.count("*"), F.count_distinct("row.content")).alias("share")
+    shares = meetings.groupBy(*suspects.columns).agg(estimate).select("entity", "term", "share")
+    risks = compacted(shares.filter(F.col("share") >= too_much))
+    revealing = join_lookup(meetings, risks, ["entity", "term"], "inner", ["row"])
+    return revealing.groupBy("row", "term").agg(F.max("share").alias("share"))
+
+
+def _meetings(keys: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``pairs`` with a column row, once for each document that holds both the entity and the term, wherever."""
+    terms = keys.select("row", F.explode(F.concat("terms", "attached")).alias("term"))
+    entities = keys.select("row", F.explode("entity_keys").alias("entity"))
+    return join_lookup(terms, pairs, ["term"], "inner", ["row"]).join(entities, ["row", "entity"], "left_semi")
 
 
 def _contexts(exposed: DataFrame, reach: int) -> DataFrame:
-    """row, entity and term, once for each document in which the term lies wholly within ``reach`` of the entity."""
+    """entity and term, once for each document in which the term lies wholly within ``reach`` of the entity."""
 
     def around(cut, entity: Column) -> Column:
         # The slice is one code point too wide on either side, so its first and last parts are empty or out of reach.
@@ -113,8 +131,8 @@ def _contexts(exposed: DataFrame, reach: int) -> DataFrame:
     padded = F.concat(F.lit(" "), _without_entities(), F.lit(" "))
     near = spans.with_slices(padded, lambda cut: F.flatten(F.transform("entities", lambda entity: around(cut, entity))))
     once = bind(F.sort_array(near), lambda own: F.filter(own, lambda pair, at: ~pair.eqNullSafe(F.get(own, at - 1))))
-    pairs = exposed.select("row", F.explode(once).alias("pair"))
-    return pairs.select("row", F.col("pair")[0].alias("entity"), F.col("pair")[1].alias("term"))
+    pairs = exposed.select(F.explode(once).alias("pair"))
+    return pairs.select(F.col("pair")[0].alias("entity"), F.col("pair")[1].alias("term"))
 
 
 def _revealing_spans(exposed: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
@@ -128,8 +146,8 @@ def _revealing_spans(exposed: DataFrame, revealing: DataFrame, policy: Policy) -
     return hits.groupBy("row").agg(F.collect_set(clue).alias("clues"))
 
 
-def _document_counts(docs: DataFrame, keys: Column, name: str) -> DataFrame:
-    each = docs.select(F.explode(F.array_distinct(keys)).alias(name))
+def _document_counts(distinct_keys: DataFrame, name: str) -> DataFrame:
+    each = distinct_keys.toDF("keys").select(F.explode("keys").alias(name))
     return each.groupBy(name).agg(F.count("*").alias(f"{name}_docs"))
 
 
@@ -161,6 +179,10 @@ def _term_key(term: Column) -> Column:
     return F.xxhash64(F.lower(term))
 
 
+def _term_keys(text: Column) -> Column:
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), 0), _term_key))
+
+
 def _digits(span: Column) -> Column:
     return F.regexp_replace(span["value"], "[^0-9]", "")
 
