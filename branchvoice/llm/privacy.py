@@ -26,6 +26,7 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9]){13,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 TERM = r"[\p{L}\p{M}\p{N}]+"
+CAPITALISED = r"^[\p{Lu}\p{Lt}][\p{L}\p{M}]+$"
 BETWEEN_TERMS = r"[^\p{L}\p{M}\p{N}]+"
 
 
@@ -34,14 +35,17 @@ class Policy:
     """From which disclosed share a term is cut to its initial, and from which it is removed. 1 is certain disclosure.
 
     A term is a suspect for an entity if it lies within ``context_chars`` code points of it in any document. What it
-    discloses is then counted over whole documents. The two must share ``min_texts`` different texts, because any word
-    that occurs once would otherwise count as certain evidence.
+    discloses is then counted over whole documents. Any word that occurs once would count as certain evidence, so the
+    share shrinks in proportion where the two have fewer than ``min_texts`` different texts in common. A capitalised
+    word among the ``name_words`` on either side of the entity looks like a name, which is worth ``name_prior`` texts.
     """
 
     generalise_at: float = 0.9
     remove_at: float = 0.99
     context_chars: int = 200
     min_texts: int = 2
+    name_words: int = 3
+    name_prior: float = 0.9
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -95,9 +99,11 @@ def _revealing_terms(docs: DataFrame, exposed: DataFrame, policy: Policy) -> Dat
 
     def share(together: Column, texts: Column) -> Column:
         disclosed = F.try_divide(information + F.log(together / F.col("term_docs")), information)
-        return F.when(texts >= policy.min_texts, disclosed)
+        support = texts + policy.name_prior * F.col("name_like")
+        return disclosed * F.when(support < policy.min_texts, support / policy.min_texts).otherwise(1.0)
 
-    proposed = compacted(_contexts(exposed, policy.context_chars).distinct())
+    contexts = _contexts(exposed, policy)
+    proposed = compacted(contexts.groupBy("entity", "term").agg(F.max("name_like").alias("name_like")))
     counted = join_lookup(proposed, entities, ["entity"], "inner", ["term"])
     counted = join_lookup(counted, terms, ["term"], "inner", ["entity"], keys_from=proposed)
     # A pair that stays harmless even if the rarer of the two never stands alone needs no counting.
@@ -119,20 +125,32 @@ def _meetings(keys: DataFrame, pairs: DataFrame) -> DataFrame:
     return join_lookup(terms, pairs, ["term"], "inner", ["row"]).join(entities, ["row", "entity"], "left_semi")
 
 
-def _contexts(exposed: DataFrame, reach: int) -> DataFrame:
-    """entity and term, once for each document in which the term lies wholly within ``reach`` of the entity."""
+def _contexts(exposed: DataFrame, policy: Policy) -> DataFrame:
+    """entity, term and name_like (1 or 0) for the terms that lie wholly within ``context_chars`` of an entity."""
+    reach = policy.context_chars
+
+    def names_beside(cut, entity: Column) -> Column:
+        before = F.reverse(F.split(cut(F.greatest(entity["start"] - reach, F.lit(0)), entity["end"]), BETWEEN_TERMS))
+        after = F.split(cut(entity["end"], entity["end"] + reach + 2), BETWEEN_TERMS)
+        # Both start within the blanked entity, and so with an empty part.
+        beside = F.concat(F.slice(before, 2, policy.name_words), F.slice(after, 2, policy.name_words))
+        return F.filter(beside, lambda term: term.rlike(CAPITALISED))
+
+    def keyed(terms: Column, key: Column, names: Column) -> Column:
+        return F.transform(terms, lambda own: F.array(key, _term_key(own), F.array_contains(names, own).cast("long")))
 
     def around(cut, entity: Column) -> Column:
         # The slice is one code point too wide on either side, so its first and last parts are empty or out of reach.
         wide = cut(F.greatest(entity["start"] - reach, F.lit(0)), entity["end"] + reach + 2)
         terms = bind(F.split(wide, BETWEEN_TERMS), lambda parts: F.slice(parts, 2, F.size(parts) - 2))
-        return bind(_entity_key(entity), lambda key: F.transform(terms, lambda term: F.array(key, _term_key(term))))
+        names = names_beside(cut, entity)
+        return bind(_entity_key(entity), lambda key: bind(names, lambda own: keyed(terms, key, own)))
 
     padded = F.concat(F.lit(" "), _without_entities(), F.lit(" "))
     near = spans.with_slices(padded, lambda cut: F.flatten(F.transform("entities", lambda entity: around(cut, entity))))
     once = bind(F.sort_array(near), lambda own: F.filter(own, lambda pair, at: ~pair.eqNullSafe(F.get(own, at - 1))))
     pairs = exposed.select(F.explode(once).alias("pair"))
-    return pairs.select(F.col("pair")[0].alias("entity"), F.col("pair")[1].alias("term"))
+    return pairs.select(*(F.col("pair")[at].alias(name) for at, name in enumerate(["entity", "term", "name_like"])))
 
 
 def _revealing_spans(exposed: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
