@@ -20,6 +20,8 @@ FOUND_IN_ARROW = pa.list_(
 )
 # A notice may take up this many times its template's words, for inserted names, years and the like.
 STRETCH = 1.4
+# Further words on each side, without which a short template would have no room for any insertion.
+SLACK = 4
 
 
 @dataclass(frozen=True)
@@ -44,21 +46,26 @@ class Template:
         return cls(name, words, musts, needed, tuple(seeds))
 
     def alignments(self, words: list[str], present: set[str]) -> Iterator[list[int]]:
-        """The aligned positions of each notice, sought in the stretch around a seed, where words are unique."""
+        """The aligned positions of each notice, sought in the stretches around a seed.
+
+        Wide stretches have room for insertions, and narrow ones keep words unique where notices follow each other.
+        """
         if not self.required <= present or sum(word in present for word in self.words) < self.needed:
             return
         wanted, seed_words = Counter(self.words), {self.words[seed] for seed in self.seeds}
         stretches = {
-            (max(0, at - int(STRETCH * seed)), at + 1 + int(STRETCH * (len(self.words) - 1 - seed)))
+            (max(0, at - int(STRETCH * seed) - slack), at + 1 + int(STRETCH * (len(self.words) - 1 - seed)) + slack)
             for at, word in enumerate(words)
             if word in seed_words
             for seed in self.seeds
             if self.words[seed] == word
+            for slack in range(SLACK + 1)
         }
         for start, end in stretches:
             if (Counter(words[start:end]) & wanted).total() >= self.needed:
                 aligned = [start + at for at, _ in align(words[start:end], self.words)]
-                if len(aligned) >= self.needed and self.required <= {words[at] for at in aligned}:
+                covered = len(aligned) >= self.needed and self.required <= {words[at] for at in aligned}
+                if covered and _closeness(self, aligned) >= 0:
                     yield aligned
 
 

@@ -57,6 +57,19 @@ def test_edited_notice_has_partial_coverage_and_its_span():
     assert licenses.find_notices(f"😀 İ {notice}.", TEMPLATES) == [("LicenseRef-BSD", 4, 4 + len(notice), 19 / 21)]
 
 
+@pytest.mark.parametrize(
+    "name, notice",
+    [
+        ("MIT", "under the terms of the MIT License"),
+        ("MIT", "under the MIT (Expat) License"),
+        ("CC0-1.0", "under the CC0 1.0"),
+    ],
+)
+def test_short_notices_have_room_for_inserted_words(name, notice):
+    assert licenses.find_notices(f"Distributed {notice}. See the file", TEMPLATES) == [(name, 12, 12 + len(notice), 1)]
+    assert names(f"{notice} {notice}") == [name, name]
+
+
 def test_tags_of_source_files_are_notices():
     header = "// SPDX-License-Identifier: GPL-2.0-only\nint main;\n# SPDX-License-Identifier: BSD-3-Clause"
     assert names(header) == ["GPL-2.0", "BSD-3-Clause"]
