@@ -1,5 +1,17 @@
 """The usual wordings of license notices, as (SPDX identifier, wording, the words that tell it from its relatives)."""
 
+from typing import NamedTuple
+
+
+class Notice(NamedTuple):
+    """Where ``wording`` is only a part of a standard text, ``whole`` is that text, and coverage refers to it."""
+
+    license: str
+    wording: str
+    required: str
+    whole: str = ""
+
+
 # The opening words of the standard headers and texts that the licenses themselves prescribe.
 STANDARD_TEXTS = (
     (
@@ -46,6 +58,79 @@ GNU_HEADER = (
     "Free Software Foundation, either version {} of the License"
 )
 
+# What follows the opening words.
+APACHE_BODY = (
+    "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software "
+    'distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, '
+    "either express or implied. See the License for the specific language governing permissions and limitations under "
+    "the License."
+)
+MIT_BODY = (
+    "and to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above "
+    "copyright notice and this permission notice shall be included in all copies or substantial portions of the "
+    'Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT '
+    "LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT "
+    "SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION "
+    "OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER "
+    "DEALINGS IN THE SOFTWARE."
+)
+ISC_BODY = (
+    'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING '
+    "ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, "
+    "DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR "
+    "PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION "
+    "WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."
+)
+MPL_BODY = (
+    "If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."
+)
+UNLICENSE_BODY = (
+    "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code "
+    "form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means. In jurisdictions "
+    "that recognize copyright laws, the author or authors of this software dedicate any and all copyright interest in "
+    "the software to the public domain. We make this dedication for the benefit of the public at large and to the "
+    "detriment of our heirs and successors. We intend this dedication to be an overt act of relinquishment in "
+    'perpetuity of all present and future rights to this software under copyright law. THE SOFTWARE IS PROVIDED "AS '
+    'IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF '
+    "MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE "
+    "FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, "
+    "OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE. For more information, "
+    "please refer to <https://unlicense.org/>"
+)
+BSD_CONDITIONS = (
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution."
+)
+BSD_ENDORSEMENT = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission."
+)
+BSD_DISCLAIMER = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED '
+    "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A "
+    "PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY "
+    "DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, "
+    "PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER "
+    "CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR "
+    "OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH "
+    "DAMAGE."
+)
+GNU_BODY = (
+    "or (at your option) any later version. This program is distributed in the hope that it will be useful, but "
+    "WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. "
+    "See the GNU {0} General Public License for more details. You should have received a copy of the GNU {0} General "
+    "Public License along with this program. If not, see <https://www.gnu.org/licenses/>."
+)
+BODIES = {
+    "Apache-2.0": APACHE_BODY,
+    "MIT": MIT_BODY,
+    "ISC": ISC_BODY,
+    "MPL-2.0": MPL_BODY,
+    "Unlicense": UNLICENSE_BODY,
+}
+
 # The Creative Commons licenses by their short and long names, and their versions in use.
 COMMONS_LICENSES = {
     "BY": "Attribution",
@@ -77,14 +162,38 @@ NAMES = (
     ),
 )
 
+
+def _standard_notices(name: str, opening: str, required: str) -> list[Notice]:
+    """The whole text that starts with ``opening``, and those parts of it that are also found by themselves."""
+    if name == "LicenseRef-BSD":
+        two, three = (f"{opening}: {BSD_CONDITIONS} {third} {BSD_DISCLAIMER}" for third in ("", BSD_ENDORSEMENT))
+        variants = [Notice("BSD-2-Clause", two, ""), Notice("BSD-3-Clause", three, "endorse")]
+        return [*variants, Notice(name, opening, required, two)]
+    if name not in BODIES:
+        return [Notice(name, opening, required)]
+    body, whole = BODIES[name], f"{opening} {BODIES[name]}"
+    return [Notice(name, whole, required), Notice(name, opening, required, whole), Notice(name, body, "", whole)]
+
+
+def _gnu_notices() -> list[Notice]:
+    """The whole headers, their openings and their bodies. A body names no version, so it tells only the family."""
+    notices, bodies = [], {}
+    for name, kind, version in GNU_LICENSES:
+        opening, body, required = GNU_HEADER.format(kind, version), GNU_BODY.format(kind), f"GNU {kind} {version}"
+        whole = f"This program is free software: {opening}, {body}"
+        notices += [Notice(name, whole, required), Notice(name, opening, required, whole)]
+        bodies[kind] = Notice(f"LicenseRef-{name.partition('-')[0]}", body, f"GNU {kind}", whole)
+    return [*notices, *bodies.values()]
+
+
 WORDED_NOTICES = (
-    *STANDARD_TEXTS,
-    *((name, GNU_HEADER.format(kind, version), f"GNU {kind} {version}") for name, kind, version in GNU_LICENSES),
+    *(notice for text in STANDARD_TEXTS for notice in _standard_notices(*text)),
+    *_gnu_notices(),
     *((name, f"under {title}", required) for name, title, required in NAMES),
 )
 
 # The one-line tag of source files, for every license above that has an identifier of its own.
-IDENTIFIERS = sorted({name for name, _, _ in WORDED_NOTICES if not name.startswith("LicenseRef-")})
+IDENTIFIERS = sorted({name for name, *_ in WORDED_NOTICES if not name.startswith("LicenseRef-")})
 TAGS = tuple((name, f"SPDX-License-Identifier: {name}", f"SPDX {name}") for name in IDENTIFIERS)
 
-NOTICES = (*WORDED_NOTICES, *TAGS)
+NOTICES = tuple(Notice(*notice) for notice in (*WORDED_NOTICES, *TAGS))

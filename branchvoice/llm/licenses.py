@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from branchvoice.llm.license_notices import NOTICES
+from branchvoice.llm.license_notices import NOTICES, Notice
 from branchvoice.llm.patience import align
 
 WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
@@ -33,9 +33,10 @@ class Template:
     required: frozenset[str]
     needed: int
     seeds: tuple[int, ...]
+    whole_words: int
 
     @classmethod
-    def of(cls, name: str, wording: str, required: str, min_coverage: float) -> "Template":
+    def of(cls, name: str, wording: str, required: str, whole: str, min_coverage: float) -> "Template":
         words, musts = _words(wording), frozenset(_words(required))
         if not words or not musts <= set(words) or not 0 < min_coverage <= 1:
             raise ValueError(f"{name} needs a wording that holds its required words, and a coverage from 0 to 1")
@@ -43,7 +44,7 @@ class Template:
         longest_first = sorted(range(len(words)), key=lambda at: -len(words[at]))
         key_word = max(sorted(musts), key=len, default=None)
         seeds = [at for at in longest_first if words[at] == key_word] or longest_first[: len(words) - needed + 1]
-        return cls(name, words, musts, needed, tuple(seeds))
+        return cls(name, words, musts, needed, tuple(seeds), len(_words(whole or wording)))
 
     def alignments(self, words: list[str], present: set[str]) -> Iterator[list[int]]:
         """The aligned positions of each notice, sought in the stretches around a seed.
@@ -69,14 +70,15 @@ class Template:
                     yield aligned
 
 
-def scan(docs: DataFrame, notices: Iterable[tuple[str, str, str]] = NOTICES, min_coverage: float = 0.8) -> DataFrame:
+def scan(docs: DataFrame, notices: Iterable[tuple[str, ...]] = NOTICES, min_coverage: float = 0.8) -> DataFrame:
     """``docs`` with the column notices: license, start, end (code points) and coverage of each notice, by start.
 
     ``notices`` are (license, wording, required words); coverage is the share of the wording's words that were aligned.
+    A fourth member may give the whole text of which the wording is a part, and coverage is then a share of that.
     Case and punctuation do not matter. Of overlapping finds the closest stays, then the first by name. A null or empty
     text has no notices. No row is moved, added or dropped, and a column named notices is replaced.
     """
-    templates = [Template.of(*notice, min_coverage) for notice in notices]
+    templates = [Template.of(*Notice(*notice), min_coverage) for notice in notices]
 
     def scan_all(texts: pa.Array) -> pa.Array:
         return pa.array([find_notices(text.as_py() or "", templates) for text in texts], FOUND_IN_ARROW)
@@ -96,7 +98,7 @@ def find_notices(text: str, templates: Sequence[Template]) -> list[tuple[str, in
         if taken.isdisjoint(covered):
             taken.update(covered)
             start, end = bounds[aligned[0]][0], bounds[aligned[-1]][1]
-            chosen.append((template.license, start, end, len(aligned) / len(template.words)))
+            chosen.append((template.license, start, end, len(aligned) / template.whole_words))
     return sorted(chosen, key=lambda notice: notice[1])
 
 

@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from branchvoice.llm import licenses, queries
+from branchvoice.llm import license_notices, licenses, queries
 from branchvoice.llm.license_notices import NOTICES
 from branchvoice.llm.patience import align, longest_rising
 from tests.llm.corpus import frame, odd_records, prose, read_records, record, with_clashing_columns
@@ -54,7 +54,7 @@ def test_edited_notice_has_partial_coverage_and_its_span():
         "Redistribution and use in source and also binary forms, with or without changes, are permitted provided that "
         "the conditions are met"
     )
-    assert licenses.find_notices(f"😀 İ {notice}.", TEMPLATES) == [("LicenseRef-BSD", 4, 4 + len(notice), 19 / 21)]
+    assert licenses.find_notices(f"😀 İ {notice}.", TEMPLATES) == [("LicenseRef-BSD", 4, 4 + len(notice), 19 / 186)]
 
 
 @pytest.mark.parametrize(
@@ -70,6 +70,27 @@ def test_short_notices_have_room_for_inserted_words(name, notice):
     assert names(f"{notice} {notice}") == [name, name]
 
 
+@pytest.mark.parametrize("name, third", [("BSD-2-Clause", ""), ("BSD-3-Clause", license_notices.BSD_ENDORSEMENT)])
+def test_whole_bsd_texts_are_told_apart_even_without_their_opening(name, third):
+    opening = (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met:"
+    )
+    body = f"{license_notices.BSD_CONDITIONS}\n{third}\n{license_notices.BSD_DISCLAIMER}"
+    assert licenses.find_notices(f"{opening} {body}", TEMPLATES) == [(name, 0, len(opening) + len(body), 1)]
+    # The company is made up for the test.
+    assert names(body.replace("the copyright holder", "Zembly Works")) == [name]
+
+
+@pytest.mark.parametrize("name", license_notices.BODIES)
+def test_opening_and_body_each_cover_their_part_of_the_whole_text(name):
+    opening = next(wording for own, wording, _ in license_notices.STANDARD_TEXTS if own == name)
+    body = license_notices.BODIES[name]
+    [first], [rest], [whole] = (licenses.find_notices(text, TEMPLATES) for text in (opening, body, f"{opening} {body}"))
+    assert first[0] == rest[0] == whole[0] == name
+    assert whole[3] == 1 == pytest.approx(first[3] + rest[3])
+
+
 def test_tags_of_source_files_are_notices():
     header = "// SPDX-License-Identifier: GPL-2.0-only\nint main;\n# SPDX-License-Identifier: BSD-3-Clause"
     assert names(header) == ["GPL-2.0", "BSD-3-Clause"]
