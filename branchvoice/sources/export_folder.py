@@ -6,7 +6,7 @@ from itertools import chain, groupby, islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from branchvoice import schemas
@@ -14,11 +14,14 @@ from branchvoice.functions.csv_fields import FIELD
 from branchvoice.functions.dates import RUN_ID
 from branchvoice.functions.export_names import DATASETS, dataset_of
 from branchvoice.functions.values import first_case
-from branchvoice.sources import csv_records, files
+from branchvoice.sources import csv_records, files, scratch
 
 cloudpickle.register_pickle_by_value(csv_records)
 
 RECORDS_PER_BATCH = 10_000
+# The first and the last line of a well-formed record that has several.
+OPENING_LINE = rf'\A(?:{FIELD},)*+"(?:[^"]++|"")*+\z'
+CLOSING_LINE = rf'\A(?:[^"]++|"")*+"(?:,{FIELD})*+\r?\z'
 
 
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,17 +41,18 @@ def read_csv_records(
     """``record_id``, ``file_name``, the file's first record as ``header``, and ``csv_text`` exactly as written.
 
     ``width`` gives the number of fields for a file's name; by default it is the header's. Quoted fields may span
-    lines, so each file's lines are put together in one task. Ids follow the order of the paths and lines.
+    lines, so a record that crosses the edge of a file split is put together with the split in which it starts.
+    Ids follow the order of the paths and lines.
     """
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lines = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
-        for (_, name, fields), own in groupby(lines, key=lambda line: line[:3]):
-            texts, header = csv_records.join_lines((line[3] for line in own), FIELD, fields), None
-            while some := list(islice(texts, RECORDS_PER_BATCH)):
-                header = header or some[0]
-                values = [pa.repeat(name, len(some)), pa.repeat(header, len(some)), pa.array(some)]
-                yield pa.record_batch(values, ["file_name", "header", "csv_text"])
+        for (path, piece, name, fields), own in groupby(lines, key=lambda line: line[:4]):
+            texts, starts_file = csv_records.join_lines((line[4] for line in own), FIELD, fields), piece == 0
+            while some := list(islice(texts, 1 if starts_file else RECORDS_PER_BATCH)):
+                values = [*(pa.repeat(value, len(some)) for value in (path, name, starts_file)), pa.array(some)]
+                yield pa.record_batch(values, ["file_path", "file_name", "starts_file", "csv_text"])
+                starts_file = False
 
     literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
@@ -57,11 +61,52 @@ def read_csv_records(
         file_name.alias("file_name"),
         (width(file_name) if width else F.lit(None)).cast("int").alias("width"),
         "value",
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("position"),
+    )
+    pieces = _in_pieces(scratch.stored(lines)).repartitionByRange("file_path", "piece")
+    ordered = pieces.sortWithinPartitions("file_path", "piece", "split", "position").drop("split", "position")
+    joined = ordered.mapInArrow(records, "file_path string, file_name string, starts_file boolean, csv_text string")
+    numbered = scratch.stored(joined.withColumn("record_id", F.monotonically_increasing_id()))
+    headers = numbered.where("starts_file").select("file_path", F.col("csv_text").alias("header"))
+    return numbered.join(F.broadcast(headers), "file_path").select("file_name", "header", "csv_text", "record_id")
+
+
+def _in_pieces(lines: DataFrame) -> DataFrame:
+    """``lines`` with their file's width and their ``piece``, a run of lines that is put together apart from all others.
+
+    Only lines with an odd number of quotes start or end a record of several lines. Parity alone would be thrown off by
+    one stray quote, so each split is cut where no record can be under way: after such a line that cannot start one, or
+    before one that cannot end one. The lines before the cut go with the previous piece.
+    """
+    line, position = F.col("value"), F.col("position")
+    odd = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+    opens = odd & line.rlike(OPENING_LINE)
+    splits = lines.groupBy("file_path", "split").agg(
+        F.max(F.when(odd, position)).alias("last_odd"),
+        F.max(F.when(opens, position)).alias("last_opening"),
+        F.min(F.when(odd & ~line.rlike(CLOSING_LINE), position).when(odd & ~opens, position + 1)).alias("first_break"),
+        F.min_by(F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))), position).alias("commas"),
+    )
+    in_file = Window.partitionBy("file_path").orderBy("split")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    left_open = F.last(F.col("last_odd") == F.coalesce("last_opening", F.lit(-1)), ignorenulls=True).over(earlier)
+    cuts = splits.withColumn("cut", F.when(left_open, F.col("first_break")).otherwise(0)).select(
+        "file_path",
+        "split",
+        "cut",
+        F.max(F.when(F.col("cut").isNotNull(), F.col("split"))).over(earlier).alias("previous"),
+        (F.first("commas").over(in_file) + 1).alias("header_width"),
+    )
+    return lines.join(F.broadcast(scratch.stored(cuts)), ["file_path", "split"]).select(
+        "file_path",
+        F.when(position >= F.col("cut"), F.col("split")).otherwise(F.col("previous")).alias("piece"),
+        "file_name",
+        F.coalesce("width", "header_width").alias("width"),
+        "value",
+        "split",
+        "position",
     )
-    by_file = lines.repartitionByRange("file_path").sortWithinPartitions("file_path", "position").drop("position")
-    joined = by_file.mapInArrow(records, "file_name string, header string, csv_text string")
-    return joined.withColumn("record_id", F.monotonically_increasing_id())
 
 
 def read_json_exports(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,16 +1,18 @@
 import csv
 import itertools
 import json
+import random
 from pathlib import Path
 
 import pytest
 
 from branchvoice import schemas
+from branchvoice.functions.csv_fields import FIELD
 from branchvoice.operators import exports
 from branchvoice.plans import clean, ingest
-from branchvoice.sources import scratch
+from branchvoice.sources import csv_records, scratch
 from branchvoice.sources.cleaned import CleanedFolder, read_address_object
-from branchvoice.sources.export_folder import read_export_folder, read_json_exports
+from branchvoice.sources.export_folder import read_csv_records, read_export_folder, read_json_exports
 from branchvoice.sources.files import MissingInput
 from branchvoice.sources.inputs import InputTables
 from branchvoice.sources.snapshots import Snapshots
@@ -102,6 +104,24 @@ def test_a_folder_gives_the_same_rows_and_quarantine_as_a_table(spark, tmp_path,
     assert exports.malformed_records(found, "branches").count() == 5
 
 
+@pytest.mark.parametrize("split_bytes", [61, 700])
+def test_one_file_is_put_together_by_several_tasks_as_if_by_one(spark, tmp_path, setting, split_bytes):
+    # The records are made up for the test, and some are corrupted on purpose.
+    kinds = ["a,b,c", 'a,"b\n\nb",c', '"\n","\n","\n"', 'a,"b""\r\n""b",c\r', 'a,b"b,c', 'a,"b', '"', '",c', ""]
+    texts = ["x,y,z", *random.Random(1).choices(kinds, k=500), 'a,"' + "long\n" * 60 + '",c', "a,b,c"]
+    content = "\n".join(texts)
+    (tmp_path / "one.csv").write_bytes(content.encode())
+    with (
+        setting("spark.sql.files.maxPartitionBytes", split_bytes),
+        setting("spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        found = sorted(read_csv_records(spark, [str(tmp_path / "one.csv")]).collect(), key=lambda row: row.record_id)
+    assert [row.csv_text for row in found] == list(csv_records.join_lines(content.split("\n"), FIELD, None))
+    assert {row.header for row in found} == {"x,y,z"}
+    # The upper bits of an id tell the task that made it.
+    assert len({row.record_id >> 33 for row in found}) > 3
+
+
 def test_json_exports_are_read_from_a_folder(spark, tmp_path):
     reviews = [{name: review(n, review_text="Très\nbien")[name] for name in schemas.REVIEW_FIELDS} for n in range(2)]
     for status in ("final", "progress"):
