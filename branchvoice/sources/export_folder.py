@@ -14,6 +14,7 @@ from branchvoice.functions.csv_fields import FIELD
 from branchvoice.functions.dates import RUN_ID
 from branchvoice.functions.export_names import DATASETS, dataset_of
 from branchvoice.functions.values import first_case
+from branchvoice.operators.partitioning import spread_for_sort
 from branchvoice.sources import csv_records, files, scratch
 
 cloudpickle.register_pickle_by_value(csv_records)
@@ -64,7 +65,8 @@ def read_csv_records(
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
     )
-    pieces = _in_pieces(scratch.stored(lines)).repartitionByRange("file_path", "piece")
+    kept = scratch.stored(lines)
+    pieces = spread_for_sort(_in_pieces(kept), kept.count(), "file_path", "piece", by_range=True)
     ordered = pieces.sortWithinPartitions("file_path", "piece", "split", "position").drop("split", "position")
     joined = ordered.mapInArrow(records, "file_path string, file_name string, starts_file boolean, csv_text string")
     numbered = scratch.stored(joined.withColumn("record_id", F.monotonically_increasing_id()))
