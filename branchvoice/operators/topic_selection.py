@@ -62,12 +62,12 @@ def completion_perplexity(model: topics.TopicModel, corpus: DataFrame) -> DataFr
         F.array_join(F.slice(tokens, 1, read), " ").alias("first_half"),
         F.array_join(F.slice(tokens, read + 1, read), " ").alias("processed_text"),
     )
-    shown = halves.select("first_half", terms.known_terms(model.vocabulary)).toDF("processed_text", "hidden")
+    shown = halves.select("first_half", terms.term_numbers(model.vocabulary)).toDF("processed_text", "hidden")
 
     shares = [[weight / sum(topic) for weight in topic] for topic in model.term_weights()]
-    by_term = constant(dict(zip(model.vocabulary, zip(*shares))), "map<string,array<double>>")
+    by_term = constant(list(zip(*shares)), "array<array<double>>")
     predictions = model.with_mixture(shown).select("mixture", F.explode_outer("hidden").alias("term"))
-    by_topic = F.zip_with("mixture", by_term[F.col("term")], lambda topic, term: topic * term)
+    by_topic = F.zip_with("mixture", F.get(by_term, "term"), lambda topic, term: topic * term)
     probability = F.aggregate(by_topic, F.lit(0.0), lambda total, part: total + part)
     perplexity = F.exp(-F.avg(F.log(probability)))
     return predictions.agg(F.count("term").alias("held_out_terms"), perplexity.alias("perplexity"))
