@@ -13,7 +13,7 @@ anchor that is common even so, such as one in a boilerplate line, are dealt out
 """
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -37,6 +37,7 @@ SHARED_IN_BATCH, SEEN_IN_BATCH = 1, 2
 POSITION_BITS = 32
 HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 BYTES_AT_ONCE = 1 << 16
+BYTES_PER_SLAB = 1 << 15
 ROWS_AT_ONCE = 1 << 13
 
 ANCHORS = "anchor long, doc long, extent long"
@@ -91,20 +92,41 @@ def _anchors(texts: DataFrame, min_bytes: int) -> DataFrame:
     return ordered.mapInArrow(partial(_list_anchors, min_bytes), ANCHORS)
 
 
-def _segments(data: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The anchor and the extent of each segment of a text."""
-    anchors, extents = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    for first in range(0, len(data) - min_bytes + 1, BYTES_AT_ONCE):
-        leading, least = _window_hashes(data[first : first + BYTES_AT_ONCE + min_bytes - 1], min_bytes)
-        starts, lengths = runs(least)
-        parts = 1 + ((lengths - 1) >> WINDOW_BITS)
+def _segments(texts: Iterable[bytes], min_bytes: int) -> tuple[np.ndarray, ...]:
+    """The anchor, the extent and the number of the text of each segment of some ``texts``."""
+    found = [np.empty((3, 0), np.int64)]
+    for slab in _slabs(texts, min_bytes):
+        numbers, firsts, pieces = zip(*slab)
+        leading, least = _window_hashes(b"".join(pieces), min_bytes)
+        bounds = np.cumsum([0, *map(len, pieces)])
+        # Windows that reach from one piece into the next form runs of their own, which are dropped.
+        ends, continues = bounds[1:] - min_bytes + 1, np.ones(len(least), bool)
+        continues[ends - 1] = continues[bounds[1:-1] - 1] = False
+        starts = np.flatnonzero(np.append(True, (least[:-1] != least[1:]) | ~continues[:-1]))
+        parts = 1 + ((np.diff(starts, append=len(least)) - 1) >> WINDOW_BITS)
         starts = np.repeat(starts, parts) + (places(parts) << WINDOW_BITS)
-        last = np.append(starts[1:], len(least)) - starts - 1
+        last, piece = np.diff(starts, append=len(least)) - 1, np.searchsorted(bounds, starts, "right") - 1
         # An anchor that stays the least after it has left the window occurs twice, so the segment may repeat itself.
-        twice = np.logical_or.reduceat(np.append(leading[:-1] == least[1:], False), starts)
-        anchors.append(least[starts])
-        extents.append(((first + starts) << WINDOW_BITS | last) << FLAG_BITS | SHARED_IN_BATCH * twice)
-    return np.concatenate(anchors), np.concatenate(extents)
+        twice = np.logical_or.reduceat(np.append(leading[:-1] == least[1:], False) & continues, starts)
+        in_text = starts + (firsts - bounds[:-1])[piece]
+        extents = (in_text << WINDOW_BITS | last) << FLAG_BITS | SHARED_IN_BATCH * twice
+        found.append(np.stack([least[starts], extents, np.take(numbers, piece)]).compress(starts < ends[piece], 1))
+    return tuple(np.concatenate(found, axis=1))
+
+
+def _slabs(texts: Iterable[bytes], min_bytes: int) -> Iterator[list[tuple[int, int, bytes]]]:
+    """Pieces (number of the text, start, bytes) to hash together. Long texts are cut, and short ones share a slab."""
+    slab, size = [], 0
+    for number, data in enumerate(texts):
+        for first in range(0, len(data) - min_bytes + 1, BYTES_AT_ONCE):
+            piece = data[first : first + BYTES_AT_ONCE + min_bytes - 1]
+            slab.append((number, first, piece))
+            size += len(piece)
+            if size >= BYTES_PER_SLAB:
+                yield slab
+                slab, size = [], 0
+    if slab:
+        yield slab
 
 
 def _window_hashes(data: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -122,9 +144,8 @@ def _window_hashes(data: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray]
 
 def _list_anchors(min_bytes: int, batches: Batches) -> Batches:
     for batch in batches:
-        each = [_segments(data.as_py(), min_bytes) for data in batch["data"]]
-        anchors, extents = map(np.concatenate, zip(*each))
-        owners = np.repeat(batch["doc"].to_numpy(), [len(own) for own, _ in each])
+        anchors, extents, numbers = _segments((data.as_py() for data in batch["data"]), min_bytes)
+        owners = batch["doc"].to_numpy()[numbers]
         order = np.argsort(anchors)
         _, uses = runs(anchors[order])
         extents[order] |= SHARED_IN_BATCH * np.repeat(uses > 1, uses) | SEEN_IN_BATCH * (places(uses) > 0)
@@ -173,8 +194,8 @@ def _listed_segments(batch: pa.RecordBatch, min_bytes: int) -> Iterator[tuple[in
         if rows[no] or has_next[no]:
             # Rows with one id share a list, so this row's own part of it has to be worked out again.
             shared = {anchor: is_common for _, anchor, is_common in listed}
-            every = zip(*(values.tolist() for values in _segments(data, min_bytes)))
-            listed = [(extent, anchor, shared[anchor]) for anchor, extent in every if anchor in shared]
+            every = zip(*(values.tolist() for values in _segments([data], min_bytes)))
+            listed = [(extent, anchor, shared[anchor]) for anchor, extent, _ in every if anchor in shared]
         yield int(docs[no]), int(rows[no]), data, listed
 
 

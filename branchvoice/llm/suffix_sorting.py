@@ -6,7 +6,7 @@ have long common prefixes, and a blind trie orders each with one full comparison
 
 import numpy as np
 
-from branchvoice.llm.arrays import runs
+from branchvoice.llm.arrays import places, runs
 
 SHALLOW_DEPTH = 48
 KEY_BYTES = 8
@@ -22,25 +22,59 @@ def sort_suffixes(data: bytes, starts: np.ndarray, buckets: np.ndarray, depth: i
     differs[runs(buckets[order])[0]] = True
     shallow = min(SHALLOW_DEPTH, depth - depth % KEY_BYTES)
     _multikey_quicksort(data, starts, order, differs, shallow)
+    _sort_deep(data, starts, order, differs, shallow, depth)
+    return order, differs
+
+
+def _sort_deep(
+    data: bytes, starts: np.ndarray, order: np.ndarray, differs: np.ndarray, shallow: int, depth: int
+) -> None:
+    """Finish the groups that agree up to ``shallow``, in place.
+
+    Most are copies, pairs or in order already. Comparing neighbours settles all those at once, and the rest get a trie.
+    """
+    later = np.flatnonzero(~differs)
+    signs = _compare(data, starts[order[later - 1]], starts[order[later]], shallow, depth)
+    bounds = np.append(np.flatnonzero(differs), len(order))
+    unordered = np.unique(np.searchsorted(bounds, later[signs < 0]))
+    heads, sizes = bounds[unordered - 1], bounds[unordered] - bounds[unordered - 1]
+    differs[later] = signs != 0
+    pairs = heads[sizes == 2]
+    order[pairs], order[pairs + 1] = order[pairs + 1], order[pairs]
 
-    _, sizes = runs(np.cumsum(differs))
-    deep = np.flatnonzero(np.repeat(sizes > 1, sizes))
+    heads, sizes = heads[sizes > 2], sizes[sizes > 2]
+    deep = np.repeat(heads, sizes) + places(sizes)
     members, tails = order[deep].tolist(), (starts[order[deep]] + shallow).tolist()
     ordered, leaders, done = [], [], 0
-    for size in sizes[sizes > 1].tolist():
+    for size in sizes.tolist():
         keys = [int.from_bytes(data[tail : tail + depth - shallow]) for tail in tails[done : done + size]]
         for equal in _blind_trie(keys, members[done : done + size]):
             leaders.append(len(ordered))
             ordered += equal
         done += size
-    order[deep] = ordered
+    order[deep], differs[deep] = ordered, False
     differs[deep[leaders]] = True
-    return order, differs
+
+
+def _compare(data: bytes, firsts: np.ndarray, seconds: np.ndarray, shallow: int, depth: int) -> np.ndarray:
+    """For pairs of suffixes that agree up to ``shallow``: 1, 0 or -1 as the second is greater, equal or less."""
+    keys_at, signs, tied = _keys(data), np.zeros(len(firsts), np.int8), np.arange(len(firsts))
+    for offset in range(shallow, depth, KEY_BYTES):
+        keys = keys_at[min(offset, depth - KEY_BYTES) :]
+        first, second = keys[firsts[tied]].astype(np.uint64), keys[seconds[tied]].astype(np.uint64)
+        signs[tied[second > first]], signs[tied[second < first]] = 1, -1
+        tied = tied[second == first]
+    return signs
+
+
+def _keys(data: bytes) -> np.ndarray:
+    """The bytes from each position on, as a number that sorts as they do."""
+    return np.ndarray(max(0, len(data) - KEY_BYTES + 1), ">u8", data, strides=(1,))
 
 
 def _multikey_quicksort(data: bytes, starts: np.ndarray, order: np.ndarray, differs: np.ndarray, limit: int) -> None:
     """Refine all groups at once, in place. Each splits three ways around a pivot, and its middle part goes deeper."""
-    keys_at = np.ndarray(max(0, len(data) - KEY_BYTES + 1), ">u8", data, strides=(1,))
+    keys_at = _keys(data)
     slots, depths, chance = np.arange(len(order)), np.zeros(len(order), np.int64), np.random.default_rng(0)
     while True:
         alone = differs[slots] & np.append(differs[slots[1:]], True)

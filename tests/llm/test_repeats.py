@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from branchvoice.llm import queries, repeats
+from branchvoice.llm import queries, repeats, suffix_sorting
 from branchvoice.llm.suffix_sorting import sort_suffixes
 from tests.llm.corpus import frame, odd_records, prose, read_records, record, with_clashing_columns
 
@@ -90,3 +90,23 @@ def test_a_task_that_gets_its_rows_in_another_order_routes_them_alike(spark, set
 
 def test_empty_table(spark):
     assert not removal(frame(spark, []), 100)
+
+
+def test_only_unordered_groups_of_three_or_more_need_a_trie(monkeypatch):
+    built, build = [], suffix_sorting._blind_trie
+    monkeypatch.setattr(suffix_sorting, "_blind_trie", lambda keys, own: built.append(own) or build(keys, own))
+    endings = {"a": "xxxx", "b": "yx", "c": "xxy", "d": "yxy"}
+    windows = [(start * 99 + end).encode() for start, ends in endings.items() for end in ends]
+    order, differs = sort_suffixes(b"".join(windows), np.arange(12) * 100, np.zeros(12), 100)
+    assert order.tolist() == sorted(range(12), key=windows.__getitem__)
+    assert np.flatnonzero(differs).tolist() == [0, 4, 5, 6, 8, 9, 10]
+    assert built == [[9, 10, 11]]
+
+
+def test_short_texts_are_hashed_together_and_keep_their_own_segments(monkeypatch):
+    texts = [prose(no, no).encode() for no in range(60)] + [b"x" * size for size in (100, 0, 400, 99, 101, 70_000, 100)]
+    alone = [(*found[:2], no) for no, text in enumerate(texts) for found in zip(*repeats._segments([text], 100))]
+    calls, hashes = [], repeats._window_hashes
+    monkeypatch.setattr(repeats, "_window_hashes", lambda *given: calls.append(given) or hashes(*given))
+    assert list(zip(*repeats._segments(texts, 100))) == alone
+    assert len(calls) == 2
