@@ -44,8 +44,8 @@ def address_map(branches: DataFrame, places: DataFrame) -> DataFrame:
 
 def correct_addresses(reviews: DataFrame, addresses: DataFrame) -> DataFrame:
     """Replace ``branch_address`` where the map knows one, noting that in ``address_mapped`` and ``address_changed``."""
-    mapped = F.col("address").isNotNull()
-    joined = join_lookup(reviews, addresses.where(is_filled(F.col("address"))), ["branch_url"], "left", ["review_id"])
+    mapped, known = F.col("address").isNotNull(), addresses.where(is_filled(F.col("address")))
+    joined = join_lookup(reviews, known, ["branch_url"], "left", ["review_id"], wide=True)
     corrections = {
         "address_mapped": mapped,
         "address_changed": mapped & ~F.col("address").eqNullSafe(F.col("branch_address")),

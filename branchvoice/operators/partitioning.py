@@ -80,11 +80,14 @@ class Salting:
     slices: dict[int, int]
 
     @classmethod
-    def measure(cls, rows: DataFrame, key: Sequence[str]) -> "Salting":
-        """Count the rows per key, and slice every key that would fill a good part of a shuffle partition."""
+    def measure(cls, rows: DataFrame, key: Sequence[str], partitions: int | None = None) -> "Salting":
+        """Count the rows per key, and slice every key that would fill a good part of one of the ``partitions``.
+
+        By default these are the session's shuffle partitions.
+        """
         counts = rows.select(F.xxhash64(*key).alias("hash")).rollup("hash").count()
         largest = dict(counts.orderBy(F.desc("count"), "hash").limit(MAX_HOT_KEYS + 1).collect())
-        total, partitions = largest.pop(None, 0), shuffle_partitions(rows.sparkSession)
+        total, partitions = largest.pop(None, 0), partitions or shuffle_partitions(rows.sparkSession)
         slice_rows = max(1.0, total / max(SLICES_PER_PARTITION * partitions, MIN_SLICES))
         hot_above = max(1.0, HOT_SHARE_OF_PARTITION * total / partitions)
         return cls(key, {hashed: math.ceil(n / slice_rows) for hashed, n in largest.items() if n > hot_above})
@@ -119,13 +122,20 @@ def join_lookup(
     how: str,
     row_id: Sequence[str],
     keys_from: DataFrame | None = None,
+    wide: bool = False,
 ) -> DataFrame:
     """An inner or left join of many ``rows`` with skewed keys to a ``lookup`` table of any size.
 
     A lookup within the session's broadcast limit is broadcast. Otherwise the join is a shuffle in which hot keys
     are salted by the columns ``row_id``. They are found in ``keys_from``, if that is cheaper to read than ``rows``.
+    ``wide`` rows, such as those with texts, get enough partitions that what a task sorts does not grow with them.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(key), how)
-    salting = Salting.measure(rows if keys_from is None else keys_from, key)
-    return salting.split(rows, row_id).join(salting.replicate(lookup), salting.join_key, how).drop(SALT)
+    keys = rows if keys_from is None else keys_from
+    tasks, partitions = math.ceil(keys.count() / ROWS_PER_SORT) if wide else 0, shuffle_partitions(rows.sparkSession)
+    salting = Salting.measure(keys, key, max(tasks, partitions))
+    left, right = salting.split(rows, row_id), salting.replicate(lookup)
+    if tasks > partitions:
+        left, right = (side.repartition(tasks, *salting.join_key) for side in (left, right))
+    return left.join(right, salting.join_key, how).drop(SALT)

@@ -5,6 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from branchvoice.operators import partitioning
+from branchvoice.operators.enrichment import correct_addresses
 from branchvoice.operators.numbering import number_by_id
 from branchvoice.sources.export_folder import read_csv_records
 
@@ -30,3 +31,16 @@ def test_more_csv_lines_get_more_tasks_and_keep_their_order(spark, setting, monk
     assert [row.csv_text for row in found] == [line for own in lines.values() for line in own]
     # The upper bits of a record's id number the task that sorted it.
     assert max(Counter(row.record_id >> 33 for row in found).values()) <= 200
+
+
+def test_addresses_are_corrected_in_tasks_of_bounded_size(spark, setting, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_SORT", 500)
+    url = "CASE id % 5 WHEN 0 THEN '7' WHEN 1 THEN NULL ELSE string(id % 1000) END AS branch_url"
+    reviews = spark.range(6000).selectExpr("id AS review_id", url, "'old' AS branch_address")
+    addresses = spark.range(900).selectExpr("string(id) AS branch_url", "concat('new ', id) AS address")
+    with setting(*ONE_PARTITION), setting("spark.sql.autoBroadcastJoinThreshold", "-1"):
+        found = correct_addresses(reviews, addresses).withColumn("task", F.spark_partition_id()).collect()
+    known = dict(addresses.collect())
+    assert sorted(row.review_id for row in found) == list(range(6000))
+    assert all(row.branch_address == known.get(row.branch_url, "old") for row in found)
+    assert max(Counter(row.task for row in found).values()) <= 1000
